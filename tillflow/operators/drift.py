@@ -167,12 +167,11 @@ def psi(
         ),
     )
     counts = binned.groupBy(*keys, "side", "bin").agg(F.count(F.lit(1)).alias("k"))
-    sides = spark.createDataFrame([(s,) for s in currents], "side string")
     totals = counts.groupBy(*keys, "side").agg(F.sum("k").alias("total"))
     share = counts.join(totals, [*keys, "side"]).withColumn("share", F.col("k") / F.col("total"))
     b = share.where(F.col("side") == baseline).select(*keys, "bin", F.col("share").alias("b"))
     c = share.where(F.col("side") != baseline).select(*keys, "side", "bin", F.col("share").alias("c"))
-    grid = key_rows.crossJoin(F.broadcast(sides))
+    grid = key_rows.withColumn("side", F.explode(F.array(*[F.lit(s) for s in currents])))
     bins = (
         b.select(*keys, "bin")
         .join(grid, keys)

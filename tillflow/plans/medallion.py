@@ -141,39 +141,62 @@ def partition_stats(lake: Lake, name: str = "clickstream", part: str = "event_da
 
 
 # ------------------------------------------------------------------ silver
-def publish_split(lake: Lake, split: DataFrame, batch: str | None = None) -> dict[str, dict]:
-    """Write the tagged order lines once, partitioned by reason, and publish
-    each partition as its own table (valid lines have no reason)."""
+def publish_by_reason(
+    lake: Lake,
+    tagged: DataFrame,
+    layer: str,
+    store: str,
+    tables: dict[str, tuple[str | None, ...]],
+    batch: str | None = None,
+) -> dict[str, dict]:
+    """Write rows once, partitioned by ``reason``, and publish groups of
+    reason partitions as tables.
+
+    ``tables`` maps a table name to the reasons it holds (None for rows
+    without a reason).  The write happens once; each table's marker lists
+    its non-empty partitions, with the store folder as base path so a
+    quarantine table keeps its ``reason`` column.  A table with no rows is
+    published as an empty version.
+    """
     token = lake._token()
-    rel = f"v-{token}"
-    obs = Observation(f"split_{token[-8:]}")
-    observed = split.drop("status").observe(
+    rel = f"{layer}/{store}/v-{token}"
+    obs = Observation(f"{store}_{token[-8:]}")
+    reasons = sorted({r for rs in tables.values() for r in rs}, key=lambda r: (r is not None, r or ""))
+    name_of = {r: f"r{i}" for i, r in enumerate(reasons)}
+    observed = tagged.observe(
         obs,
         *[
-            F.count_if(F.col("reason").isNull() if value is None else F.col("reason") == value).alias(table)
-            for table, value in SPLIT_REASON_TABLES.items()
+            F.count_if(F.col("reason").isNull() if r is None else F.col("reason") == r).alias(name_of[r])
+            for r in reasons
         ],
     )
-    folder = lake.table_dir("silver", "order_lines")
-    observed.write.mode("errorifexists").partitionBy("reason").parquet(f"{folder}/{rel}")
+    observed.write.mode("errorifexists").partitionBy("reason").parquet(f"{lake.root}/{rel}")
     counts = obs.get
     markers = {}
-    for table, value in SPLIT_REASON_TABLES.items():
-        rows = int(counts[table])
-        if rows == 0:
-            empty = split.drop("status").where(F.lit(False))
-            if value is None:
+    for table, held in tables.items():
+        present = [r for r in held if int(counts[name_of[r]]) > 0]
+        rows = sum(int(counts[name_of[r]]) for r in held)
+        if not present:
+            empty = tagged.where(F.lit(False))
+            if held == (None,):
                 empty = empty.drop("reason")
-            markers[table] = lake.publish(empty, "silver", table, batch=batch)
+            markers[table] = lake.publish(empty, layer, table, batch=batch)
             continue
-        part = "__HIVE_DEFAULT_PARTITION__" if value is None else value
-        extra = {"base": f"silver/order_lines/{rel}"} if value is not None else None
-        markers[table] = lake.point(
-            "silver", table, f"silver/order_lines/{rel}/reason={part}", rows=rows, batch=batch, extra=extra
-        )
+        paths = [f"{rel}/reason={'__HIVE_DEFAULT_PARTITION__' if r is None else r}" for r in present]
+        extra = {"paths": paths}
+        if held != (None,):
+            extra["base"] = rel
+        markers[table] = lake.point(layer, table, paths[0], rows=rows, batch=batch, extra=extra)
     return markers
 
 
+def publish_split(lake: Lake, split: DataFrame, batch: str | None = None) -> dict[str, dict]:
+    """Publish valid lines as ``silver.fact_orders`` and orphan lines as
+    ``silver.orders_quarantine`` from one write."""
+    tables = {t: (r,) for t, r in SPLIT_REASON_TABLES.items()}
+    return publish_by_reason(lake, split.drop("status"), "silver", "order_lines", tables, batch)
+
+
 def read_split(lake: Lake) -> DataFrame:
     """Valid and quarantined lines with ``status`` and ``reason``."""
     valid = lake.read("silver", "fact_orders").select(*ORDER_COLUMNS).withColumns(

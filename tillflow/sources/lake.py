@@ -219,15 +219,16 @@ class Lake:
         """Read the version a marker names (a marker may name one partition
         of a larger write, with ``base`` keeping its partition column)."""
         base = marker.get("base")
+        paths = marker.get("paths") or [marker["path"]]
         return self._read_path(
-            f"{self.root}/{marker['path']}", base=f"{self.root}/{base}" if base else None
+            *[f"{self.root}/{p}" for p in paths], base=f"{self.root}/{base}" if base else None
         )
 
-    def _read_path(self, path: str, base: str | None = None) -> DataFrame:
+    def _read_path(self, *paths: str, base: str | None = None) -> DataFrame:
         reader = self.spark.read
         if base:
             reader = reader.option("basePath", base)
-        df = reader.parquet(path)
+        df = reader.parquet(*paths)
         fixed = []
         changed = False
         for field in df.schema.fields:
@@ -241,7 +242,7 @@ class Lake:
             reader = self.spark.read.schema(T.StructType(fixed))
             if base:
                 reader = reader.option("basePath", base)
-            df = reader.parquet(path)
+            df = reader.parquet(*paths)
         return df
 
     def tables(self, layer: str) -> list[str]:
