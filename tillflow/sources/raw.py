@@ -30,6 +30,21 @@ class RawSource:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
+    def stream_path(self, name: str) -> str:
+        """Path a file stream can watch for this table.
+
+        A landing folder is watched as is; a single exported file is matched
+        by a glob naming exactly that file (stream sources need a folder or a
+        pattern).
+        """
+        path = self.path(name)
+        jvm = self.spark._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        if fs.exists(p) and fs.getFileStatus(p).isDirectory():
+            return path
+        return f"{path[:-1]}[{path[-1]}]"
+
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 

@@ -1,0 +1,110 @@
+"""Per-user session state for streaming sessionization.
+
+State per user holds the sessions that may still change: for each, its
+whole-second start and end, its first and last event time (microseconds)
+and the ids of its events (so re-sent copies count once).  A new event joins
+every session within ``gap`` seconds of it, merging them; sessions ending
+more than ``gap`` before the watermark can no longer change and are dropped
+from state.  Each call emits the sessions it changed, so a downstream table
+keeps the latest version of each session.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import types as T
+
+# Ship this module's code with the task so executors need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+GAP_SECONDS = 1800
+
+OUTPUT = T.StructType(
+    [
+        T.StructField("user_id", T.LongType()),
+        T.StructField("session_start", T.TimestampType()),
+        T.StructField("session_end", T.TimestampType()),
+        T.StructField("events", T.LongType()),
+    ]
+)
+
+STATE = T.StructType(
+    [
+        T.StructField("start_sec", T.ArrayType(T.LongType())),
+        T.StructField("end_sec", T.ArrayType(T.LongType())),
+        T.StructField("first_us", T.ArrayType(T.LongType())),
+        T.StructField("last_us", T.ArrayType(T.LongType())),
+        T.StructField("ids", T.ArrayType(T.ArrayType(T.LongType()))),
+    ]
+)
+
+
+def _load(state) -> list[dict]:
+    if not state.exists:
+        return []
+    start, end, first, last, ids = state.get
+    return [
+        {"s": int(a), "e": int(b), "f": int(c), "l": int(d), "ids": set(int(x) for x in i), "changed": False}
+        for a, b, c, d, i in zip(start, end, first, last, ids)
+    ]
+
+
+def _merge(sessions: list[dict], sec: int, us: int, event_id: int, gap: int) -> list[dict]:
+    near = [s for s in sessions if s["s"] - gap <= sec <= s["e"] + gap]
+    rest = [s for s in sessions if not (s["s"] - gap <= sec <= s["e"] + gap)]
+    merged = {"s": sec, "e": sec, "f": us, "l": us, "ids": {event_id}, "changed": True}
+    for s in near:
+        merged["s"] = min(merged["s"], s["s"])
+        merged["e"] = max(merged["e"], s["e"])
+        merged["f"] = min(merged["f"], s["f"])
+        merged["l"] = max(merged["l"], s["l"])
+        merged["ids"] |= s["ids"]
+    rest.append(merged)
+    return rest
+
+
+def update_sessions(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """``applyInPandasWithState`` function, keyed by user_id."""
+    (user,) = key
+    if state.hasTimedOut:
+        state.remove()
+        return
+    sessions = _load(state)
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        pdf = pdf.sort_values(["_us", "event_id"])
+        for sec, us, eid in zip(pdf["_sec"].to_numpy(), pdf["_us"].to_numpy(), pdf["event_id"].to_numpy()):
+            sessions = _merge(sessions, int(sec), int(us), int(eid), GAP_SECONDS)
+    changed = [s for s in sessions if s["changed"]]
+    if changed:
+        yield pd.DataFrame(
+            {
+                "user_id": np.full(len(changed), user, dtype="int64"),
+                "session_start": pd.to_datetime([s["f"] for s in changed], unit="us", utc=True),
+                "session_end": pd.to_datetime([s["l"] for s in changed], unit="us", utc=True),
+                "events": np.array([len(s["ids"]) for s in changed], dtype="int64"),
+            }
+        )
+    watermark = state.getCurrentWatermarkMs()
+    horizon = watermark // 1000 - GAP_SECONDS if watermark > 0 else None
+    live = [s for s in sessions if horizon is None or s["e"] >= horizon]
+    if not live:
+        state.remove()
+        return
+    live.sort(key=lambda s: s["s"])
+    state.update(
+        (
+            [s["s"] for s in live],
+            [s["e"] for s in live],
+            [s["f"] for s in live],
+            [s["l"] for s in live],
+            [sorted(s["ids"]) for s in live],
+        )
+    )
+    state.setTimeoutTimestamp((max(s["e"] for s in live) + GAP_SECONDS + 1) * 1000)
