@@ -44,6 +44,11 @@ def sf001():
     return data_dir("sf0.01")
 
 
+@pytest.fixture
+def sf0001():
+    return data_dir("sf0.001")
+
+
 @pytest.fixture
 def odd():
     path = os.path.join(os.path.dirname(DATA_ROOT.rstrip("/")), "odd")

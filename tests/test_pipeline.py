@@ -20,7 +20,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[1] for c in CASES])
-@pytest.mark.parametrize("which", ["sf001", "odd"])
+@pytest.mark.parametrize("which", ["sf0001", "odd"])
 def test_job_matches_reference_sql(spark, request, which, job, sql):
     folder = request.getfixturevalue(which)
     got = spark_rows(job(spark, folder))

@@ -485,3 +485,83 @@ def reconcile_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     bad = markers["orders_quarantine"]["rows"]
     schema = "bronze_raw_total bigint, silver_good_orders bigint, silver_quarantined bigint, silver_total_reconciled bigint"
     return spark.createDataFrame([(raw_total, good, bad, good + bad)], schema)
+
+
+# ------------------------------------------------------------------ compaction
+COMPACT_TARGET_BYTES = 512 * 1024 * 1024
+
+
+def file_stats(df: DataFrame, parts: list[str]) -> DataFrame:
+    """Files, bytes and rows per partition value, from ``_metadata``."""
+    keys = [F.col(p) for p in parts]
+    per_file = df.groupBy(*keys, F.col("_metadata.file_path").alias("_f"), F.col("_metadata.file_size").alias("_b")).agg(
+        F.count(F.lit(1)).alias("_r")
+    )
+    return per_file.groupBy(*parts).agg(
+        F.count(F.lit(1)).alias("files"), F.sum("_b").alias("bytes"), F.sum("_r").alias("rows")
+    )
+
+
+def compact_table(
+    lake: Lake, layer: str, name: str, parts: list[str], target_bytes: int = COMPACT_TARGET_BYTES
+) -> dict:
+    """Rewrite a published table into about ``target_bytes`` files per
+    partition, as a new version, when any partition has more files than it
+    needs; otherwise do nothing.
+
+    Each partition gets ceil(bytes / target) files (at least one).  Rows are
+    spread over a partition's files by a hash of all columns, which is
+    deterministic, so a retried task writes the same rows.  Partitioning is
+    kept and rows are unchanged.
+    """
+    before = lake.read(layer, name)
+    stats = file_stats(before, parts).collect()
+    rows_before = sum(int(s["rows"]) for s in stats)
+    want = {tuple(s[p] for p in parts): max(1, -(-int(s["bytes"]) // target_bytes)) for s in stats}
+    needs = any(int(s["files"]) > want[tuple(s[p] for p in parts)] for s in stats)
+    if not needs:
+        return {"table_name": name, "rewritten_files": 0, "added_files": 0, "rewritten_bytes": 0,
+                "rows_before": rows_before, "rows_after": rows_before}
+    cols = [c for c in before.columns]
+    slots = max(want.values())
+    if parts:
+        spread = lake.spark.createDataFrame(
+            [(*k, v) for k, v in want.items()],
+            T.StructType([before.schema[p] for p in parts] + [T.StructField("_n", T.LongType())]),
+        )
+        slotted = before.join(F.broadcast(spread), parts).withColumn(
+            "_slot", F.pmod(F.xxhash64(*cols), F.col("_n"))
+        )
+        out = slotted.repartition(len(want) * slots, *parts, "_slot").drop("_n", "_slot")
+    else:
+        out = before.repartition(slots)
+    marker = lake.publish(out.select(*cols), layer, name, partition_by=parts)
+    after = file_stats(lake.read(layer, name), parts).agg(F.sum("files").alias("f"), F.sum("rows").alias("r")).collect()[0]
+    return {
+        "table_name": name,
+        "rewritten_files": sum(int(s["files"]) for s in stats),
+        "added_files": int(after["f"]),
+        "rewritten_bytes": sum(int(s["bytes"]) for s in stats),
+        "rows_before": rows_before,
+        "rows_after": int(after["r"]) if marker else rows_before,
+    }
+
+
+COMPACTION_SCHEMA = (
+    "table_name string, rewritten_files bigint, added_files bigint, rewritten_bytes bigint, "
+    "rows_before bigint, rows_after bigint"
+)
+
+
+def gold_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the gold marts as written by the daily job, then compact them."""
+    lake = lake_for(spark, data_dir, "gold_compaction")
+    raw = RawSource(spark, data_dir)
+    publish_daily_sales(lake, daily_sales_frame(raw))
+    lake.publish(customer_360_frame(raw), "gold", "customer_360")
+    reports = [
+        compact_table(lake, "gold", "daily_sales", ["event_month"]),
+        compact_table(lake, "gold", "customer_360", []),
+    ]
+    cols = ["table_name", "rewritten_files", "added_files", "rewritten_bytes", "rows_before", "rows_after"]
+    return spark.createDataFrame([tuple(r[c] for c in cols) for r in reports], COMPACTION_SCHEMA)

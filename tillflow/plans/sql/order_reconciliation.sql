@@ -5,7 +5,7 @@ tagged AS (
     FROM purchases p LEFT JOIN known k ON p.customer_id = k.customer_id
 )
 SELECT count(*)::BIGINT AS bronze_raw_total,
-       count_if(ok)::BIGINT AS silver_good_orders,
-       count_if(NOT ok)::BIGINT AS silver_quarantined,
-       (count_if(ok) + count_if(NOT ok))::BIGINT AS silver_total_reconciled
+       count(*) FILTER (WHERE ok)::BIGINT AS silver_good_orders,
+       count(*) FILTER (WHERE NOT ok)::BIGINT AS silver_quarantined,
+       (count(*) FILTER (WHERE ok) + count(*) FILTER (WHERE NOT ok))::BIGINT AS silver_total_reconciled
 FROM tagged
