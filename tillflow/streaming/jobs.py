@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillflow.functions import clean_code, clean_event_type, utc_date
+from tillflow.functions import clean_code, clean_event_type, utc_date, utc_hour
 from tillflow.sources.lake import Lake
 from tillflow.sources.schemas import SCHEMAS
 from tillflow.streaming import session_state
@@ -160,32 +160,101 @@ def read_dedup(lake: Lake) -> DataFrame:
 
 
 # ------------------------------------------------------------- hourly traffic
+def _hour_rows(df: DataFrame) -> DataFrame:
+    return df.select(
+        "event_id",
+        "event_ts",
+        utc_hour("event_ts").alias("window_start"),
+        clean_event_type("event_type").alias("event_type"),
+        F.coalesce((F.col("is_bot") == F.lit(False)).cast("long"), F.lit(0)).alias("_human"),
+    )
+
+
+def hourly_sink(lake: Lake):
+    """``foreachBatch`` writer keeping hourly counts exact under re-emitted events.
+
+    Each micro-batch holds the current earliest copy of every event it
+    touched.  The event rows are stored per batch; the counts stored per
+    batch are deltas: the new version of each event minus its previous
+    version (looked up only within the batch's own event-time span, since
+    copies share the event time).  Summing the deltas gives exact counts,
+    and a replayed batch rewrites its own partitions.
+    """
+    events_path = lake.batch_dir("silver", "hourly_traffic_events")
+    counts_path = lake.batch_dir("gold", "hourly_traffic")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        cur = _hour_rows(batch).persist()
+        try:
+            span = cur.agg(F.min("event_ts").alias("lo"), F.max("event_ts").alias("hi")).collect()[0]
+            if span["lo"] is None:
+                return
+            plus = cur.select("window_start", "event_type", F.lit(1).cast("long").alias("events"), F.col("_human").alias("human_events"))
+            deltas = plus
+            if lake._exists(events_path):
+                old = (
+                    batch.sparkSession.read.parquet(events_path)
+                    .where((F.col("_batch") < batch_id) & F.col("event_ts").between(span["lo"], span["hi"]))
+                    .join(cur.select("event_id"), "event_id", "left_semi")
+                )
+                old = latest_per_key(old, ["event_id"], [F.col("_batch").desc()])
+                minus = old.select(
+                    "window_start", "event_type", F.lit(-1).cast("long").alias("events"),
+                    (-F.col("_human")).alias("human_events"),
+                )
+                deltas = plus.unionByName(minus)
+            summed = deltas.groupBy("window_start", "event_type").agg(
+                F.sum("events").alias("events"), F.sum("human_events").alias("human_events")
+            )
+            for df, path in ((cur, events_path), (summed, counts_path)):
+                (
+                    df.withColumn("_batch", F.lit(batch_id).cast("long"))
+                    .write.mode("overwrite")
+                    .option("partitionOverwriteMode", "dynamic")
+                    .partitionBy("_batch")
+                    .parquet(path)
+                )
+        finally:
+            cur.unpersist()
+
+    return write
+
+
 def hourly_traffic(spark: SparkSession, source: str, lake: Lake, files_per_batch: int | None = None,
                    once: bool = True) -> StreamingQuery:
     """Hourly counts per event type of deduplicated on-time events.
 
-    Copies of an event agree on time, type and bot flag, so any surviving
-    copy counts the same.  Hours are dropped from state once the watermark
-    passes their end.
+    Events are deduplicated exactly as in :func:`dedup_late` (earliest
+    on-time copy, state bounded by the watermark); copies may disagree on
+    their bot flag, so the earliest copy decides.  See :func:`hourly_sink`
+    for how the counts stay exact across batches.
     """
     clicks = on_time(read_stream(spark, source, "clickstream", files_per_batch))
-    counts = (
+    firsts = (
         clicks.withWatermark("event_ts", LATE_DELAY)
-        .dropDuplicatesWithinWatermark(["event_id"])
-        .groupBy(F.window("event_ts", "1 hour").alias("w"), clean_event_type("event_type").alias("event_type"))
-        .agg(
-            F.count(F.lit(1)).alias("events"),
-            F.count_if(F.col("is_bot") == F.lit(False)).alias("human_events"),
-        )
-        .select(F.col("w.start").alias("window_start"), "event_type", "events", "human_events")
+        .groupBy("event_id", "event_ts")
+        .agg(F.min_by(F.struct("received_ts", "event_type", "is_bot"), "received_ts").alias("c"))
+        .select("event_id", "event_ts", "c.event_type", "c.is_bot")
     )
-    return start_batches(counts, lake, "gold", "hourly_traffic", once=once)
+    writer = (
+        firsts.writeStream.outputMode("update")
+        .foreachBatch(hourly_sink(lake))
+        .option("checkpointLocation", checkpoint_of(lake, "hourly_traffic"))
+    )
+    if once:
+        writer = writer.trigger(availableNow=True)
+    query = writer.start()
+    if once:
+        run_to_end(query)
+    return query
 
 
 def read_hourly_traffic(lake: Lake) -> DataFrame:
     rows = read_batches(lake, "gold", "hourly_traffic")
-    return latest_per_key(rows, ["window_start", "event_type"], [F.col("_batch").desc()]).select(
-        "window_start", "event_type", "events", "human_events"
+    return (
+        rows.groupBy("window_start", "event_type")
+        .agg(F.sum("events").alias("events"), F.sum("human_events").alias("human_events"))
+        .where(F.col("events") > 0)
     )
 
 
