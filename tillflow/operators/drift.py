@@ -14,8 +14,11 @@ side of (c - b) * ln(c / b).  PSI is NULL when either side has no rows.
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,10 +51,17 @@ def exact_quantiles(
     keys = list(keys)
     spark = df.sparkSession
     vals = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("v"))
-    counts = vals.groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("c"))
+    counts = vals.groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("c")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _exact_from_counts(spark, df, keys, counts, tenths)
+    finally:
+        counts.unpersist()
+
+
+def _exact_from_counts(spark, df, keys, counts, tenths) -> dict[tuple, list[float]]:
     qs = [i / QUANTILE_RANGES for i in range(1, QUANTILE_RANGES)]
-    edge_rows = vals.groupBy(*keys).agg(
-        F.percentile_approx("v", qs, APPROX_ACCURACY).alias("edges"), F.count(F.lit(1)).alias("n")
+    edge_rows = counts.groupBy(*keys).agg(
+        F.percentile_approx("v", qs, APPROX_ACCURACY).alias("edges"), F.sum("c").alias("n")
     ).collect()
     if not edge_rows:
         return {}
@@ -148,59 +158,64 @@ def psi(
 
     ``values`` has ``keys``, ``side`` and ``value``.  One output row per key
     seen in the input and per side in ``currents``: keys, ``side``, ``edges``
-    and ``psi``.  Bin counts are one grouped aggregate over all sides at once;
-    the edges (nine per key at most) are broadcast.
+    and ``psi``.  The input is persisted for the few passes it needs (edges,
+    then one grouped count of bins over all sides at once); the edges (nine
+    per key at most) are broadcast, and the result (keys x sides rows) is
+    computed before the input is released.
     """
     keys = list(keys)
     spark = values.sparkSession
-    base = values.where(F.col("side") == baseline)
-    quant = (exact_quantiles if exact else approx_quantiles)(base, keys)
-    key_rows = values.select(*keys).distinct()
-    edges = edges_frame(values, keys, quant)
-    key_edges = key_rows.join(F.broadcast(edges), keys, "left").withColumn(
-        "edges", F.coalesce("edges", F.array().cast("array<double>"))
-    )
-    binned = values.join(F.broadcast(key_edges), keys).withColumn(
-        "bin",
-        F.when(F.col("value").isNull(), F.lit(-1)).otherwise(
-            F.size(F.filter("edges", lambda e: e < F.col("value").cast("double")))
-        ),
-    )
-    counts = binned.groupBy(*keys, "side", "bin").agg(F.count(F.lit(1)).alias("k"))
-    totals = counts.groupBy(*keys, "side").agg(F.sum("k").alias("total"))
-    share = counts.join(totals, [*keys, "side"]).withColumn("share", F.col("k") / F.col("total"))
-    b = share.where(F.col("side") == baseline).select(*keys, "bin", F.col("share").alias("b"))
-    c = share.where(F.col("side") != baseline).select(*keys, "side", "bin", F.col("share").alias("c"))
-    grid = key_rows.withColumn("side", F.explode(F.array(*[F.lit(s) for s in currents])))
-    bins = (
-        b.select(*keys, "bin")
-        .join(grid, keys)
-        .unionByName(c.select(*keys, "side", "bin"))
-        .distinct()
-    )
-    floor = F.lit(SHARE_FLOOR)
-    terms = (
-        bins.join(b, [*keys, "bin"], "left")
-        .join(c, [*keys, "side", "bin"], "left")
-        .withColumn("bb", F.greatest(F.coalesce("b", F.lit(0.0)), floor))
-        .withColumn("cc", F.greatest(F.coalesce("c", F.lit(0.0)), floor))
-        .withColumn("term", (F.col("cc") - F.col("bb")) * F.log(F.col("cc") / F.col("bb")))
+    values = values.select(*keys, "side", F.col("value").cast("double").alias("value")).persist(
+        StorageLevel.MEMORY_AND_DISK
     )
-    summed = terms.groupBy(*keys, "side").agg(F.sum("term").alias("psi_sum"))
-    has = totals.select(*keys, "side", F.lit(True).alias("_has"))
-    has_base = totals.where(F.col("side") == baseline).select(*keys, F.lit(True).alias("_has_base"))
-    return (
-        grid.join(summed, [*keys, "side"], "left")
-        .join(has, [*keys, "side"], "left")
-        .join(has_base, keys, "left")
-        .join(F.broadcast(key_edges), keys, "left")
-        .select(
-            *keys,
-            "side",
-            "edges",
-            F.when(F.col("_has") & F.col("_has_base"), F.coalesce("psi_sum", F.lit(0.0))).alias("psi"),
+    try:
+        base = values.where(F.col("side") == baseline)
+        quant = (exact_quantiles if exact else approx_quantiles)(base, keys)
+        edges = edges_frame(values, keys, quant)
+        counts = (
+            values.join(F.broadcast(edges), keys, "left")
+            .withColumn("edges", F.coalesce("edges", F.array().cast("array<double>")))
+            .withColumn(
+                "bin",
+                F.when(F.col("value").isNull(), F.lit(-1)).otherwise(
+                    F.size(F.filter("edges", lambda e: e < F.col("value")))
+                ),
+            )
+            .groupBy(*keys, "side", "bin")
+            .agg(F.count(F.lit(1)).alias("k"))
+            .collect()
         )
+    finally:
+        values.unpersist()
+    # Bin counts are bounded (keys x sides x 11 bins); the formula runs here.
+    table: dict[tuple, dict[str, dict[int, int]]] = {}
+    for r in counts:
+        key = tuple(r[k] for k in keys)
+        table.setdefault(key, {}).setdefault(r["side"], {})[int(r["bin"])] = int(r["k"])
+    rows = []
+    for key, sides in table.items():
+        base_counts = sides.get(baseline, {})
+        b_total = sum(base_counts.values())
+        for side in currents:
+            cur = sides.get(side, {})
+            c_total = sum(cur.values())
+            value = None
+            if b_total and c_total:
+                value = 0.0
+                for bin_ in set(base_counts) | set(cur):
+                    b = max(base_counts.get(bin_, 0) / b_total, SHARE_FLOOR)
+                    c = max(cur.get(bin_, 0) / c_total, SHARE_FLOOR)
+                    value += (c - b) * math.log(c / b)
+            rows.append((*key, side, sorted(set(quant.get(key, []))), value))
+    schema = T.StructType(
+        _key_schema(values, keys)
+        + [
+            T.StructField("side", T.StringType()),
+            T.StructField("edges", T.ArrayType(T.DoubleType())),
+            T.StructField("psi", T.DoubleType()),
+        ]
     )
+    return spark.createDataFrame(rows, schema)
 
 
 def drift_bands(history: DataFrame) -> DataFrame:

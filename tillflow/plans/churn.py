@@ -103,14 +103,18 @@ class ChurnJob:
         return attributions(test, self.trees(), C.FEATURES)
 
 
-def _fingerprint(train: DataFrame, params: dict) -> str:
-    cols = ["customer_id", *C.FEATURES, "churned"]
+ROWS_PER_TRAINING_TASK = 50_000
+
+
+def _fingerprint(train: DataFrame, params: dict, label: str = "churned") -> tuple[str, int]:
+    """Digest of the training rows and parameters, and the row count."""
+    cols = [c for c in train.columns if c not in ("side",)]
     digest = train.agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.pmod(F.xxhash64(*cols), F.lit(2_147_483_647))).alias("h"),
     ).collect()[0]
-    text = json.dumps({"n": digest["n"], "h": digest["h"], **params}, sort_keys=True)
-    return hashlib.sha256(text.encode()).hexdigest()[:16]
+    text = json.dumps({"n": digest["n"], "h": digest["h"], "label": label, **params}, sort_keys=True)
+    return hashlib.sha256(text.encode()).hexdigest()[:16], int(digest["n"])
 
 
 def fit_or_load(
@@ -118,13 +122,16 @@ def fit_or_load(
 ) -> tuple[PipelineModel, str]:
     """Load the model saved for these training rows and parameters, or fit
     and save one.  The saved folder is published only after the save ends."""
-    fp = _fingerprint(train, params)
+    fp, n = _fingerprint(train, params)
     table = f"{name}-{fp}"
     marker = lake.current("models", table)
     if marker is not None:
         path = f"{lake.root}/{marker['path']}"
         return PipelineModel.load(path), path
-    model = C.churn_pipeline(rounds=rounds, seed=seed).fit(train)
+    # Boosting runs several jobs per round; size tasks to the data so a
+    # small training set does not pay for many near-empty tasks each time.
+    tasks = max(1, -(-n // ROWS_PER_TRAINING_TASK))
+    model = C.churn_pipeline(rounds=rounds, seed=seed).fit(train.repartition(tasks))
     rel = f"models/{table}/m-{lake._token()}"
     path = f"{lake.root}/{rel}"
     model.write().save(path)

@@ -10,10 +10,8 @@ from pyspark.sql import functions as F
 
 from tillflow.operators import drift as D
 from tillflow.operators.churn import FEATURES
-from tillflow.operators.cleaning import dim_customer
-from tillflow.operators.orders import customer_360
 from tillflow.plans.churn import append_drift
-from tillflow.plans.medallion import LOAD_TS, valid_order_lines
+from tillflow.plans.medallion import valid_order_lines
 from tillflow.sources.lake import Lake, lake_for
 from tillflow.sources.raw import RawSource
 
@@ -23,21 +21,20 @@ MONITOR_RUN_TS = dt.datetime(2026, 1, 1, tzinfo=UTC)
 ALERT_AT = dt.datetime(2025, 12, 15, tzinfo=UTC)
 
 
-def yearly_features(raw: RawSource, year: int) -> DataFrame:
-    """Customer RFM features from valid lines of one calendar year, as of the
-    first day of the next year."""
-    valid = valid_order_lines(raw).where(F.year("event_date") == year)
-    return customer_360(valid, dim_customer(raw.customers, LOAD_TS), dt.date(year + 1, 1, 1))
-
-
 def feature_values(raw: RawSource) -> DataFrame:
-    """Long (feature, side, value) rows: 2024 as baseline, 2025 as current."""
-    base = yearly_features(raw, 2024).withColumn("side", F.lit("baseline"))
-    cur = yearly_features(raw, 2025).withColumn("side", F.lit("current"))
-    both = base.unionByName(cur)
-    return both.select("side", *[F.col(f).cast("double").alias(f) for f in FEATURES]).unpivot(
-        ["side"], list(FEATURES), "feature", "value"
+    """Long (feature, side, value) rows of customer RFM features: lines of
+    2024 as of 2025-01-01 are the baseline, lines of 2025 as of 2026-01-01
+    the current side.  Both years come from one grouped pass."""
+    valid = valid_order_lines(raw).where(F.year("event_date").isin(2024, 2025))
+    yearly = valid.groupBy("customer_id", F.year("event_date").alias("_yr")).agg(
+        F.datediff(F.make_date(F.col("_yr") + 1, F.lit(1), F.lit(1)), F.max("event_date"))
+        .cast("double")
+        .alias("recency_days"),
+        F.count(F.lit(1)).cast("double").alias("frequency"),
+        F.sum("total").cast("double").alias("monetary"),
     )
+    side = F.when(F.col("_yr") == 2024, F.lit("baseline")).otherwise(F.lit("current"))
+    return yearly.select(side.alias("side"), *FEATURES).unpivot(["side"], list(FEATURES), "feature", "value")
 
 
 def feature_psi(spark: SparkSession, data_dir: str) -> DataFrame:

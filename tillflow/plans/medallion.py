@@ -52,10 +52,21 @@ ORDER_COLUMNS = (
 
 # ------------------------------------------------------------------ bronze
 def bronze_frame(raw: RawSource, name: str, batch: str, ingest_ts: dt.datetime) -> DataFrame:
-    """A raw table with lineage columns (and the day partition column)."""
+    """A raw table with lineage columns (and the day partition column).
+
+    Day-partitioned sources are written straight from their input splits
+    when there are enough of them: exports arrive in time order, so each
+    split covers a few days and writes a few files, with no shuffle.  When
+    the read has fewer tasks than the cluster has cores (a few files, hence
+    a bounded volume), rows are first hash-partitioned by day over all cores
+    so the day files are written in parallel, one file per day.
+    """
     df = stamp_lineage(raw.table(name), batch, ingest_ts)
     if name in DAY_PARTITIONED:
         df = df.withColumn("event_day", utc_date(DAY_PARTITIONED[name]))
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores, "event_day")
     return df
 
 
