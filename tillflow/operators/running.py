@@ -13,6 +13,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def epoch_micros(df: DataFrame, ts: str) -> F.Column:
+    """Microseconds since the epoch; naive local times are read as wall
+    clock (no zone applied), so the result never depends on the session."""
+    if isinstance(df.schema[ts].dataType, T.TimestampNTZType):
+        return F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', `{ts}`)")
+    return F.unix_micros(F.col(ts))
 
 
 def prior_totals(
@@ -36,7 +45,7 @@ def prior_totals(
         F.lit(None).cast(df.schema[ts].dataType).alias("prior_ts"),
     )
     df = df.where(F.col(key).isNotNull())
-    micros = F.unix_micros(F.col(ts).cast("timestamp"))
+    micros = epoch_micros(df, ts)
     bucket = F.floor(micros / F.lit(bucket_seconds * 1_000_000)).cast("long")
     base = df.withColumn("_b", bucket)
     # Rows sharing a time are not earlier than each other: aggregate per time first.

@@ -21,6 +21,7 @@ from tillflow.operators.quality import with_usd_rate
 from tillflow.operators.ranking import ranking_metrics
 from tillflow.operators.running import prior_totals
 from tillflow.operators.sessions import click_sessions, session_summary as summarize_sessions
+from tillflow.plans.churn import ROWS_PER_TRAINING_TASK
 from tillflow.plans.medallion import LOAD_TS, valid_order_lines
 from tillflow.sources.lake import Lake, lake_for
 from tillflow.sources.raw import RawSource
@@ -153,9 +154,7 @@ def fraud_features(payments: DataFrame, rates: DataFrame) -> DataFrame:
     )
     hist = prior_totals(usd, "customer_id", "paid_at_local", ["_usd"])
     prior_avg = F.try_divide(F.col("prior__usd"), F.col("prior_count"))
-    gap_hours = (
-        F.unix_micros(F.col("paid_at_local").cast("timestamp")) - F.unix_micros(F.col("prior_ts").cast("timestamp"))
-    ) / F.lit(3.6e9)
+    gap_hours = F.expr("timestampdiff(MICROSECOND, prior_ts, paid_at_local)") / F.lit(3.6e9)
     return hist.select(
         "payment_id",
         "paid_at_local",
@@ -173,7 +172,9 @@ def fraud_features(payments: DataFrame, rates: DataFrame) -> DataFrame:
     )
 
 
-def fraud_pipeline(rounds: int = 60, depth: int = 5) -> Pipeline:
+def fraud_pipeline(rounds: int = 40, depth: int = 3) -> Pipeline:
+    """Shallow boosted trees: fraud is rare (about 1 in 90 payments), and
+    shallow trees generalize better from few positives than deep ones."""
     indexers = [
         StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in FRAUD_CATEGORICAL
     ]
@@ -194,7 +195,8 @@ def fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
     split = F.lit(FRAUD_SPLIT).cast("timestamp_ntz")
     train = feats.where(F.col("paid_at_local") < split)
     test = feats.where(F.col("paid_at_local") >= split)
-    model = fraud_pipeline().fit(train)
+    n = train.count()
+    model = fraud_pipeline().fit(train.repartition(max(1, -(-n // ROWS_PER_TRAINING_TASK))))
     rel = f"models/fraud/m-{lake._token()}"
     model.write().save(f"{lake.root}/{rel}")
     lake.point("models", "fraud", rel)
