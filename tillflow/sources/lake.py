@@ -44,14 +44,19 @@ def lake_for(spark: SparkSession, data_dir: str, scope: str | None = None) -> "L
     """The lake that jobs over the raw folder ``data_dir`` write to.
 
     The root comes from ``spark.tillflow.lake.root`` when the session sets it,
-    else from the session's warehouse folder; one sub-folder per raw folder
-    (and optional scope) keeps lakes built from different inputs apart.
+    else from the session's warehouse folder; one sub-folder per library
+    version and raw folder (and optional scope) keeps lakes built from
+    different inputs, or by different releases, apart.  Restart state (run
+    logs, stream checkpoints, saved models) therefore never outlives the
+    code that wrote it.
     """
+    from tillflow import __version__
+
     base = spark.conf.get(LAKE_ROOT_CONF, None)
     if not base:
         base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/tillflow"
     leaf = os.path.basename(data_dir.rstrip("/")) or "lake"
-    root = f"{base.rstrip('/')}/{leaf}"
+    root = f"{base.rstrip('/')}/v{__version__}/{leaf}"
     if scope:
         root = f"{root}/{scope}"
     return Lake(spark, root)

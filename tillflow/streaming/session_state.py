@@ -2,8 +2,9 @@
 
 State per user holds the sessions that may still change: for each, its
 whole-second start and end, its first and last event time (microseconds)
-and the ids of its events (so re-sent copies count once).  A new event joins
-every session within ``gap`` seconds of it, merging them; sessions ending
+and the ids of its events (so re-sent copies count once).  New events and
+open sessions are merged in one sorted sweep: an event within ``gap``
+seconds of a session joins it, and sessions it bridges merge; sessions ending
 more than ``gap`` before the watermark can no longer change and are dropped
 from state.  Each call emits the sessions it changed, so a downstream table
 keeps the latest version of each session.
@@ -23,6 +24,8 @@ from pyspark.sql import types as T
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 GAP_SECONDS = 1800
+# Rows more than this late are dropped before the state step.
+DELAY_SECONDS = 3600
 
 OUTPUT = T.StructType(
     [
@@ -54,18 +57,30 @@ def _load(state) -> list[dict]:
     ]
 
 
-def _merge(sessions: list[dict], sec: int, us: int, event_id: int, gap: int) -> list[dict]:
-    near = [s for s in sessions if s["s"] - gap <= sec <= s["e"] + gap]
-    rest = [s for s in sessions if not (s["s"] - gap <= sec <= s["e"] + gap)]
-    merged = {"s": sec, "e": sec, "f": us, "l": us, "ids": {event_id}, "changed": True}
-    for s in near:
-        merged["s"] = min(merged["s"], s["s"])
-        merged["e"] = max(merged["e"], s["e"])
-        merged["f"] = min(merged["f"], s["f"])
-        merged["l"] = max(merged["l"], s["l"])
-        merged["ids"] |= s["ids"]
-    rest.append(merged)
-    return rest
+def _sweep(sessions: list[dict], gap: int) -> list[dict]:
+    """Merge sessions and single events into maximal sessions.
+
+    Items are sorted by start; an item joins the current session when it
+    starts at most ``gap`` seconds after the current end.  Sorting once makes
+    a batch cost O(n log n) per user however many sessions are open.
+    """
+    sessions.sort(key=lambda x: (x["s"], x["e"]))
+    out: list[dict] = []
+    for item in sessions:
+        if out and item["s"] <= out[-1]["e"] + gap:
+            cur = out[-1]
+            cur["e"] = max(cur["e"], item["e"])
+            cur["f"] = min(cur["f"], item["f"])
+            cur["l"] = max(cur["l"], item["l"])
+            if len(item["ids"]) > len(cur["ids"]):
+                item["ids"] |= cur["ids"]
+                cur["ids"] = item["ids"]
+            else:
+                cur["ids"] |= item["ids"]
+            cur["changed"] = cur["changed"] or item["changed"]
+        else:
+            out.append(item)
+    return out
 
 
 def update_sessions(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
@@ -78,9 +93,9 @@ def update_sessions(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.
     for pdf in batches:
         if pdf.empty:
             continue
-        pdf = pdf.sort_values(["_us", "event_id"])
         for sec, us, eid in zip(pdf["_sec"].to_numpy(), pdf["_us"].to_numpy(), pdf["event_id"].to_numpy()):
-            sessions = _merge(sessions, int(sec), int(us), int(eid), GAP_SECONDS)
+            sessions.append({"s": int(sec), "e": int(sec), "f": int(us), "l": int(us), "ids": {int(eid)}, "changed": True})
+    sessions = _sweep(sessions, GAP_SECONDS)
     changed = [s for s in sessions if s["changed"]]
     if changed:
         yield pd.DataFrame(
@@ -91,9 +106,14 @@ def update_sessions(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.
                 "events": np.array([len(s["ids"]) for s in changed], dtype="int64"),
             }
         )
-    watermark = state.getCurrentWatermarkMs()
-    horizon = watermark // 1000 - GAP_SECONDS if watermark > 0 else None
-    live = [s for s in sessions if horizon is None or s["e"] >= horizon]
+    # A session can still change only if a future on-time event can fall
+    # within the gap of it.  Such an event is at most the delay older than
+    # the latest arrival, hence than this user's latest event, and never
+    # older than the watermark; either bound alone is safe, so take the later.
+    watermark = state.getCurrentWatermarkMs() // 1000
+    latest = max(s["e"] for s in sessions) if sessions else 0
+    horizon = max(watermark, latest - DELAY_SECONDS) - GAP_SECONDS
+    live = [s for s in sessions if s["e"] >= horizon]
     if not live:
         state.remove()
         return
