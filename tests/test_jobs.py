@@ -6,14 +6,12 @@ import math
 import os
 import tempfile
 
-import duckdb
-import pytest
 from pyspark.sql import functions as F
 
 from tests.frames import assert_same_rows, duck, duck_rows, spark_rows
 from tillflow.operators import churn as C
 from tillflow.operators import drift as D
-from tillflow.plans import analytics, churn, drift, medallion, streams
+from tillflow.plans import analytics, churn, drift, medallion
 from tillflow.plans.sql import reference_sql
 from tillflow.sources.lake import Lake
 from tillflow.sources.raw import RAW_TABLES, RawSource
@@ -118,7 +116,7 @@ def test_attributions_add_up_to_log_odds(spark, sf0001):
 def test_fraud_model_ranks_fraud(spark, sf001):
     out = analytics.fraud_model(spark, sf001)
     split_rows = RawSource(spark, sf001).payments.dropDuplicates(["payment_id"]).where(
-        F.col("paid_at_local") >= F.lit(dt.datetime(2025, 7, 1)).cast("timestamp_ntz")
+        F.col("paid_at_local") >= F.lit("2025-07-01 00:00:00").cast("timestamp_ntz")
     )
     assert out.count() == split_rows.count()
     from tillflow.operators.ranking import ranking_metrics

@@ -7,8 +7,6 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillflow.functions import band, normalize_name
 from tillflow.operators import drift as D

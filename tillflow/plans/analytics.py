@@ -192,7 +192,7 @@ def fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = lake_for(spark, data_dir, "fraud")
     lake.publish(fraud_features(raw.payments, raw.fx_rates), "gold", "payment_features")
     feats = lake.read("gold", "payment_features")
-    split = F.lit(FRAUD_SPLIT).cast("timestamp_ntz")
+    split = F.lit(FRAUD_SPLIT.isoformat(sep=" ")).cast("timestamp_ntz")
     train = feats.where(F.col("paid_at_local") < split)
     test = feats.where(F.col("paid_at_local") >= split)
     n = train.count()

@@ -15,7 +15,6 @@ import json
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillflow.functions import stand_in_score
 from tillflow.operators import churn as C
