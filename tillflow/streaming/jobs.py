@@ -291,18 +291,11 @@ def sessions(spark: SparkSession, source: str, lake: Lake, files_per_batch: int
 
 
 def read_sessions(lake: Lake) -> DataFrame:
-    """Current sessions: a session re-emitted after growing or merging
-    supersedes the rows it contains.  Per user, rows sorted by start (then
-    longest, newest first) are kept only when they end after every earlier
-    row; a superseded row always lies inside its successor."""
+    """Current sessions: the latest version per (user, first event time),
+    without sessions whose latest version is a tombstone (merged away)."""
     rows = read_batches(lake, "silver", "click_sessions_stream")
-    order = [F.col("session_start").asc(), F.col("session_end").desc(), F.col("_batch").desc(), F.col("events").desc()]
-    w = Window.partitionBy("user_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        rows.withColumn("_reach", F.max("session_end").over(w))
-        .where(F.col("_reach").isNull() | (F.col("session_end") > F.col("_reach")))
-        .select("user_id", "session_start", "session_end", "events")
-    )
+    latest = latest_per_key(rows, ["user_id", "session_start"], [F.col("_batch").desc()])
+    return latest.where(~F.col("deleted")).select("user_id", "session_start", "session_end", "events")
 
 
 # --------------------------------------------------------------- daily sales

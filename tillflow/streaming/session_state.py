@@ -6,8 +6,9 @@ and the ids of its events (so re-sent copies count once).  New events and
 open sessions are merged in one sorted sweep: an event within ``gap``
 seconds of a session joins it, and sessions it bridges merge; sessions ending
 more than ``gap`` before the watermark can no longer change and are dropped
-from state.  Each call emits the sessions it changed, so a downstream table
-keeps the latest version of each session.
+from state.  Each call emits the sessions it changed, keyed by user and
+first event time, plus a tombstone for every earlier-emitted session it
+merged into another, so a downstream table resolves versions per key.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ OUTPUT = T.StructType(
         T.StructField("session_start", T.TimestampType()),
         T.StructField("session_end", T.TimestampType()),
         T.StructField("events", T.LongType()),
+        T.StructField("deleted", T.BooleanType()),
     ]
 )
 
@@ -52,7 +54,8 @@ def _load(state) -> list[dict]:
         return []
     start, end, first, last, ids = state.get
     return [
-        {"s": int(a), "e": int(b), "f": int(c), "l": int(d), "ids": set(int(x) for x in i), "changed": False}
+        {"s": int(a), "e": int(b), "f": int(c), "l": int(d), "ids": set(int(x) for x in i), "changed": False,
+         "was": {int(c)}}
         for a, b, c, d, i in zip(start, end, first, last, ids)
     ]
 
@@ -78,6 +81,7 @@ def _sweep(sessions: list[dict], gap: int) -> list[dict]:
             else:
                 cur["ids"] |= item["ids"]
             cur["changed"] = cur["changed"] or item["changed"]
+            cur["was"] = cur.get("was", set()) | item.get("was", set())
         else:
             out.append(item)
     return out
@@ -94,16 +98,22 @@ def update_sessions(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.
         if pdf.empty:
             continue
         for sec, us, eid in zip(pdf["_sec"].to_numpy(), pdf["_us"].to_numpy(), pdf["event_id"].to_numpy()):
-            sessions.append({"s": int(sec), "e": int(sec), "f": int(us), "l": int(us), "ids": {int(eid)}, "changed": True})
+            sessions.append({"s": int(sec), "e": int(sec), "f": int(us), "l": int(us), "ids": {int(eid)}, "changed": True,
+                             "was": set()})
     sessions = _sweep(sessions, GAP_SECONDS)
     changed = [s for s in sessions if s["changed"]]
-    if changed:
+    # Sessions emitted earlier under another start were merged away: emit a
+    # tombstone for each, so readers can resolve versions by (user, start).
+    gone = sorted({f for s in changed for f in s["was"] if f != s["f"]})
+    if changed or gone:
+        starts = [s["f"] for s in changed] + gone
         yield pd.DataFrame(
             {
-                "user_id": np.full(len(changed), user, dtype="int64"),
-                "session_start": pd.to_datetime([s["f"] for s in changed], unit="us", utc=True),
-                "session_end": pd.to_datetime([s["l"] for s in changed], unit="us", utc=True),
-                "events": np.array([len(s["ids"]) for s in changed], dtype="int64"),
+                "user_id": np.full(len(starts), user, dtype="int64"),
+                "session_start": pd.to_datetime(starts, unit="us", utc=True),
+                "session_end": pd.to_datetime([s["l"] for s in changed] + gone, unit="us", utc=True),
+                "events": np.array([len(s["ids"]) for s in changed] + [0] * len(gone), dtype="int64"),
+                "deleted": np.array([False] * len(changed) + [True] * len(gone), dtype=bool),
             }
         )
     # A session can still change only if a future on-time event can fall
