@@ -15,6 +15,7 @@ sessions still open when the input ends, which append mode would hold back.
 
 from __future__ import annotations
 
+import contextlib
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -43,6 +44,25 @@ def checkpoint_of(lake: Lake, name: str) -> str:
     return f"{lake.root}/_streams/{name}/checkpoint"
 
 
+STREAM_PARTITIONS_CONF = "spark.tillflow.stream.partitions"
+
+
+@contextlib.contextmanager
+def state_partitions(spark: SparkSession):
+    """Start a stream with its state spread over a cluster-sized number of
+    partitions (``spark.tillflow.stream.partitions``, else twice the default
+    parallelism).  The number is fixed in the checkpoint when a stream first
+    starts, so it should follow the cluster, not the batch-job shuffle
+    setting; the session's own setting is restored afterwards."""
+    wanted = spark.conf.get(STREAM_PARTITIONS_CONF, None) or str(2 * spark.sparkContext.defaultParallelism)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", wanted)
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an available-now query and surface its failure, if any."""
     query.awaitTermination()
@@ -78,7 +98,8 @@ def start_batches(
     )
     if once:
         writer = writer.trigger(availableNow=True)
-    query = writer.start()
+    with state_partitions(stream.sparkSession):
+        query = writer.start()
     if once:
         run_to_end(query)
     return query
@@ -115,7 +136,8 @@ def click_ingest(spark: SparkSession, source: str, lake: Lake, files_per_batch:
     )
     if once:
         writer = writer.trigger(availableNow=True)
-    query = writer.start()
+    with state_partitions(spark):
+        query = writer.start()
     if once:
         run_to_end(query)
     return query
@@ -243,7 +265,8 @@ def hourly_traffic(spark: SparkSession, source: str, lake: Lake, files_per_batch
     )
     if once:
         writer = writer.trigger(availableNow=True)
-    query = writer.start()
+    with state_partitions(spark):
+        query = writer.start()
     if once:
         run_to_end(query)
     return query
