@@ -529,3 +529,46 @@ def top_viewed_products(clicks: DataFrame, k: int = 20) -> DataFrame:
 
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_viewed_products(RawSource(spark, data_dir).clickstream)
+
+
+# ------------------------------------------------------------ payment retries
+def retry_recovery_of(payments: DataFrame) -> DataFrame:
+    """Orders whose payment was declined, and how many a later capture saved.
+
+    Per order (payments deduplicated by id): its first declined attempt (by
+    local payment time, then payment id) fixes the month and method; the
+    order is recovered when a captured attempt follows that decline.  Per
+    (month, method): declined orders, recovered orders, recovery rate and
+    mean minutes from the first decline to the first capture after it.
+    Keyed by order, so one busy account spreads over many keys.
+    """
+    pays = unique_payments(payments)
+    declined = F.col("status") == "declined"
+    first = pays.groupBy("order_id").agg(
+        F.min(F.when(declined, F.struct("paid_at_local", "payment_id", "method"))).alias("_d")
+    ).where(F.col("_d").isNotNull()).select(
+        "order_id", F.col("_d.paid_at_local").alias("_declined_at"), F.col("_d.method").alias("method")
+    )
+    captures = pays.where(F.col("status") == "captured").select("order_id", F.col("paid_at_local").alias("_cap"))
+    recovered = (
+        captures.join(first.select("order_id", "_declined_at"), "order_id")
+        .where(F.col("_cap") > F.col("_declined_at"))
+        .groupBy("order_id")
+        .agg(F.min("_cap").alias("_recovered_at"))
+    )
+    minutes = F.expr("timestampdiff(MICROSECOND, _declined_at, _recovered_at)") / F.lit(6e7)
+    return (
+        first.join(recovered, "order_id", "left")
+        .groupBy(F.trunc(F.to_date("_declined_at"), "month").alias("month"), "method")
+        .agg(
+            F.count(F.lit(1)).alias("declined_orders"),
+            F.count("_recovered_at").alias("recovered_orders"),
+            F.avg(minutes).alias("avg_minutes_to_recovery"),
+        )
+        .withColumn("recovery_rate", F.col("recovered_orders") / F.col("declined_orders"))
+        .select("month", "method", "declined_orders", "recovered_orders", "recovery_rate", "avg_minutes_to_recovery")
+    )
+
+
+def payment_retry_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retry_recovery_of(RawSource(spark, data_dir).payments)
