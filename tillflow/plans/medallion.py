@@ -284,8 +284,6 @@ def run_daily(
     def rows_of(markers: dict[str, dict], layer: str) -> dict:
         return {f"{layer}.{t}": m["rows"] for t, m in markers.items()}
 
-    steps = []
-
     def bronze():
         return {f"bronze.{t}": n for t, n in ingest_bronze(raw, lake, batch, run_ts)}
 
@@ -374,7 +372,8 @@ def layer_inventory(lake: Lake, layer: str) -> DataFrame:
 
 
 # ---------------------------------------------------------- query entry points
-def _schema_counts(rows: list[tuple[str, int]], spark: SparkSession) -> DataFrame:
+def source_counts(rows: list[tuple[str, int]], spark: SparkSession) -> DataFrame:
+    """The (source, rows) report of a bronze load."""
     schema = T.StructType([T.StructField("source", T.StringType()), T.StructField("rows", T.LongType())])
     return spark.createDataFrame(rows, schema)
 
@@ -383,7 +382,7 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every raw source to bronze with lineage; rows per source."""
     lake = lake_for(spark, data_dir, "bronze_ingest")
     counts = ingest_bronze(RawSource(spark, data_dir), lake, DEFAULT_BATCH)
-    return _schema_counts(counts, spark)
+    return source_counts(counts, spark)
 
 
 def bronze_load_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -533,8 +532,8 @@ def compact_table(
     if not needs:
         return {"table_name": name, "rewritten_files": 0, "added_files": 0, "rewritten_bytes": 0,
                 "rows_before": rows_before, "rows_after": rows_before}
-    cols = [c for c in before.columns]
-    slots = max(want.values())
+    cols = list(before.columns)
+    files = sum(want.values())
     if parts:
         spread = lake.spark.createDataFrame(
             [(*k, v) for k, v in want.items()],
@@ -543,10 +542,10 @@ def compact_table(
         slotted = before.join(F.broadcast(spread), parts).withColumn(
             "_slot", F.pmod(F.xxhash64(*cols), F.col("_n"))
         )
-        out = slotted.repartition(len(want) * slots, *parts, "_slot").drop("_n", "_slot")
+        out = slotted.repartition(files, *parts, "_slot").drop("_n", "_slot")
     else:
-        out = before.repartition(slots)
-    marker = lake.publish(out.select(*cols), layer, name, partition_by=parts)
+        out = before.repartition(files)
+    lake.publish(out.select(*cols), layer, name, partition_by=parts)
     after = file_stats(lake.read(layer, name), parts).agg(F.sum("files").alias("f"), F.sum("rows").alias("r")).collect()[0]
     return {
         "table_name": name,
@@ -554,7 +553,7 @@ def compact_table(
         "added_files": int(after["f"]),
         "rewritten_bytes": sum(int(s["bytes"]) for s in stats),
         "rows_before": rows_before,
-        "rows_after": int(after["r"]) if marker else rows_before,
+        "rows_after": int(after["r"]),
     }
 
 
