@@ -57,7 +57,12 @@ def scd2_apply(dim: DataFrame, updates: DataFrame, key: str = "customer_id") ->
     not newer than the open version are already applied, which makes a rerun
     with the same feed a no-op.  Closed versions pass through untouched.
     """
-    changes = change_rows(updates, key)
+    return apply_changes(dim, change_rows(updates, key), key)
+
+
+def apply_changes(dim: DataFrame, changes: DataFrame, key: str = "customer_id") -> DataFrame:
+    """:func:`scd2_apply` for a feed already normalized and reduced to one
+    row per key and ``changed_at`` (see :func:`change_rows`)."""
     open_rows = dim.where(F.col("is_current"))
     closed = dim.where(~F.col("is_current") | F.col("is_current").isNull())
 
@@ -121,6 +126,17 @@ def scd2_apply(dim: DataFrame, updates: DataFrame, key: str = "customer_id") ->
     return versions.unionByName(closed.select(*CUSTOMER_DIM_COLUMNS))
 
 
+def apply_changes_to_touched(dim: DataFrame, changes: DataFrame, key: str = "customer_id") -> DataFrame:
+    """:func:`apply_changes` for a small feed (a daily merge): only versions
+    of keys in the feed are re-sequenced; all other rows pass through
+    without a shuffle (the feed's keys are joined, and broadcast by the
+    planner when small)."""
+    keys = changes.select(key).distinct()
+    touched = dim.join(keys, key, "left_semi")
+    rest = dim.join(keys, key, "left_anti")
+    return rest.select(*CUSTOMER_DIM_COLUMNS).unionByName(apply_changes(touched, changes, key))
+
+
 def scd2_close_parity(
     dim: DataFrame, updates: DataFrame, at: dt.datetime, key: str = "customer_id"
 ) -> DataFrame:

@@ -6,6 +6,7 @@ import datetime as dt
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import StringIndexer, VectorAssembler
@@ -16,7 +17,7 @@ from pyspark.sql import types as T
 
 from tillflow.functions import clean_code, clean_event_type, utc_date
 from tillflow.operators.cleaning import dim_customer, dim_product
-from tillflow.operators.history import change_audit, scd2_apply
+from tillflow.operators.history import apply_changes_to_touched, change_audit, change_rows
 from tillflow.operators.quality import with_usd_rate
 from tillflow.operators.ranking import ranking_metrics
 from tillflow.operators.running import prior_totals
@@ -447,13 +448,19 @@ def customer_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_history(lake: Lake, dim: DataFrame, updates: DataFrame) -> DataFrame:
     """Apply the change feed one UTC day at a time, publishing the dimension
     after each day; each day reads the previous day's published table, so
-    lineage never grows with the number of days."""
+    lineage never grows with the number of days.  The feed is normalized
+    and reduced once and kept for the loop (it is small next to the facts),
+    and each day re-sequences only the keys that changed that day."""
     lake.publish(dim, "silver", "dim_customer")
-    days = [r["d"] for r in updates.select(utc_date("changed_at").alias("d")).distinct().orderBy("d").collect()]
-    for day in days:
-        current = lake.read("silver", "dim_customer")
-        todays = updates.where(utc_date("changed_at") == F.lit(day))
-        lake.publish(scd2_apply(current, todays), "silver", "dim_customer", batch=str(day))
+    changes = change_rows(updates).withColumn("_day", utc_date("changed_at")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        days = [r["_day"] for r in changes.select("_day").distinct().orderBy("_day").collect()]
+        for day in days:
+            current = lake.read("silver", "dim_customer")
+            todays = changes.where(F.col("_day") == F.lit(day)).drop("_day")
+            lake.publish(apply_changes_to_touched(current, todays), "silver", "dim_customer", batch=str(day))
+    finally:
+        changes.unpersist()
     return lake.read("silver", "dim_customer")
 
 
