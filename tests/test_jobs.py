@@ -253,3 +253,46 @@ def test_payment_upserts_replay_safely(spark, sf0001):
     again = jobs.read_payments(lake)
     assert first.select("payment_id").distinct().count() == first.count()
     assert first.exceptAll(again).count() == 0 and again.exceptAll(first).count() == 0
+
+
+def test_cutoff_features_ignore_later_lines(spark, sf0001):
+    valid = medallion.valid_order_lines(RawSource(spark, sf0001))
+    cutoff = dt.date(2025, 7, 1)
+    full = C.cutoff_features(valid, cutoff)
+    # Later lines are duplicated and given odd totals: features must not move.
+    later = valid.where(F.col("event_date") >= F.lit(cutoff)).withColumn("total", F.lit(1e9))
+    noisy = C.cutoff_features(valid.unionByName(later), cutoff)
+    a = full.drop("churned")
+    b = noisy.drop("churned")
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_change_audit_counts_opened_versions(spark, sf0001):
+    audit = {}
+    for r in analytics.customer_change_audit(spark, sf0001).collect():
+        audit[r.kind] = audit.get(r.kind, 0) + r.changes
+    raw = RawSource(spark, sf0001)
+    base = medallion.dim_customer(raw.customers, medallion.LOAD_TS)
+    hist = medallion.scd2_apply(base, raw.customer_updates)
+    opened = hist.count() - base.count()
+    assert sum(audit.get(k, 0) for k in ("new_key", "email", "name", "email_and_name")) == opened
+
+
+def test_stream_daily_sales_resumes_and_equals_batch(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    lines = RawSource(spark, sf0001).purchases
+    for i in range(3):
+        lines.where(F.pmod(F.col("order_id"), F.lit(3)) == i).coalesce(1).write.parquet(os.path.join(folder, f"part-{i}"))
+    landing = os.path.join(folder, "arrived")
+    lake = fresh_lake(spark)
+    import glob
+    import shutil
+
+    os.makedirs(landing)
+    for i in range(3):
+        for f in glob.glob(os.path.join(folder, f"part-{i}", "*.parquet")):
+            shutil.copy(f, os.path.join(landing, f"{i}-{os.path.basename(f)}"))
+        jobs.daily_sales_stream(spark, landing, lake, files_per_batch=1)
+    got = spark_rows(jobs.read_daily_sales_stream(lake))
+    want = duck_rows(duck(sf0001), reference_sql("daily_currency_sales"))
+    assert_same_rows(got, want)
