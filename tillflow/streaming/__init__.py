@@ -1,0 +1,2 @@
+"""Structured Streaming jobs over arriving raw files, with checkpointed,
+restartable progress and idempotent micro-batch sinks."""
