@@ -296,3 +296,15 @@ def test_stream_daily_sales_resumes_and_equals_batch(spark, sf0001):
     got = spark_rows(jobs.read_daily_sales_stream(lake))
     want = duck_rows(duck(sf0001), reference_sql("daily_currency_sales"))
     assert_same_rows(got, want)
+
+
+def test_churn_run_logs_metrics_and_drift_once(spark, sf0001):
+    churn.churn_training_run(spark, sf0001)
+    churn.churn_training_run(spark, sf0001)
+    lake = churn.ChurnJob(spark, sf0001).lake
+    runs = lake.spark.read.parquet(lake.batch_dir("monitoring", "churn_runs"))
+    per_metric = runs.groupBy("run_id", "metric").count().where("count > 1").count()
+    assert per_metric == 0 and runs.select("metric").distinct().count() == 8
+    history = lake.read("monitoring", "drift_history").where("job = 'churn_train_test'")
+    assert set(r.feature for r in history.collect()) == set(C.FEATURES)
+    assert history.where("psi is null").count() == 0
