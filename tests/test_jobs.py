@@ -308,3 +308,26 @@ def test_churn_run_logs_metrics_and_drift_once(spark, sf0001):
     history = lake.read("monitoring", "drift_history").where("job = 'churn_train_test'")
     assert set(r.feature for r in history.collect()) == set(C.FEATURES)
     assert history.where("psi is null").count() == 0
+
+
+def test_load_history_rerun_and_preview(spark, sf0001):
+    first = spark_rows(medallion.bronze_load_history(spark, sf0001))
+    again = spark_rows(medallion.bronze_load_history(spark, sf0001))
+    assert_same_rows(again, first)
+    assert {(r[0], r[1]) for r in first} == {(t, b) for t in ("customers", "purchases", "clickstream") for b in ("b1", "b2")}
+
+    from tillflow.plans import reporting
+
+    preview = reporting.data_preview(spark, sf0001).collect()
+    dim = medallion.dim_customer(RawSource(spark, sf0001).customers, medallion.LOAD_TS)
+    keys = {(r.customer_id, r.name, r.email, r.is_current, r.valid_from) for r in dim.collect()}
+    assert len(preview) == min(10, len(keys)) and len(set(preview)) == len(preview)
+    assert all(tuple(r) in keys for r in preview)
+
+
+def test_layer_inventory_matches_daily_run(spark, sf0001):
+    counts = {(r.layer, r.table_name): r.rows for r in medallion.medallion_daily_run(spark, sf0001).collect()}
+    lake = medallion.lake_for(spark, sf0001, "medallion")
+    for layer in ("bronze", "silver", "gold"):
+        listed = {r.table_name: r.rows for r in medallion.layer_inventory(lake, layer).collect()}
+        assert listed == {t: n for (l, t), n in counts.items() if l == layer}
