@@ -331,3 +331,11 @@ def test_layer_inventory_matches_daily_run(spark, sf0001):
     for layer in ("bronze", "silver", "gold"):
         listed = {r.table_name: r.rows for r in medallion.layer_inventory(lake, layer).collect()}
         assert listed == {t: n for (l, t), n in counts.items() if l == layer}
+
+
+def test_stream_ingest_rerun_adds_nothing(spark, sf0001):
+    from tillflow.plans import streams
+
+    first = streams.stream_click_ingest(spark, sf0001).count()
+    again = streams.stream_click_ingest(spark, sf0001).count()
+    assert first == again == RawSource(spark, sf0001).clickstream.count()
