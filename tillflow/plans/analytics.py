@@ -516,3 +516,33 @@ def retry_recovery_of(payments: DataFrame) -> DataFrame:
 
 def payment_retry_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return retry_recovery_of(RawSource(spark, data_dir).payments)
+
+
+# ------------------------------------------------------------ traffic sources
+UTM_SOURCE = r"[?&]utm_source=([^&#]*)"
+
+
+def source_conversion_of(sessions: DataFrame) -> DataFrame:
+    """Sessions and purchasing sessions per traffic source.
+
+    A session's source is the ``utm_source`` parameter of its landing page
+    (its first event's URL); no parameter is ``(direct)`` and a missing URL
+    is ``(unknown)``.  One grouped pass over the session rows.
+    """
+    first = F.min(F.struct("event_ts", "event_id", "received_ts", "page_url")).alias("_first")
+    per_session = sessions.groupBy("user_id", "session_no").agg(
+        first,
+        F.max((clean_event_type("event_type") == "purchase").cast("int")).alias("_bought"),
+    )
+    url = F.col("_first.page_url")
+    found = F.regexp_extract(url, UTM_SOURCE, 1)
+    source = F.when(url.isNull(), "(unknown)").when(found == "", "(direct)").otherwise(found)
+    return (
+        per_session.groupBy(source.alias("source"))
+        .agg(F.count(F.lit(1)).alias("sessions"), F.sum("_bought").cast("long").alias("purchase_sessions"))
+        .withColumn("conversion_rate", F.col("purchase_sessions") / F.col("sessions"))
+    )
+
+
+def traffic_source_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    return source_conversion_of(click_sessions(RawSource(spark, data_dir).clickstream))
