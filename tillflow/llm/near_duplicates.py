@@ -290,7 +290,8 @@ def near_duplicates(
             "hashes": [s.tobytes() for s in shingle_sets(texts, words)],
         }
 
-    full = slim.join(placed, "id").mapInArrow(
+    # Texts are always shuffled to their families: a plan that holds at any size.
+    full = slim.join(placed.hint("merge"), "id").mapInArrow(
         per_batch(full_sets, ["key", "low", "high", "id", "text"], full_schema), full_schema
     )
     exact = _grouped(full).mapInArrow(lambda batches: _exact_links(batches, percent), "a long, b long")
@@ -313,4 +314,4 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     columns, and keeps rows that have no id."""
     found = near_duplicates(docs, id_col, text_col, **options)
     extra = found.where(~F.col("kept")).select(F.col(id_col).alias("_extra")).distinct()
-    return docs.join(extra, docs[id_col] == extra["_extra"], "left_anti")
+    return docs.join(extra.hint("merge"), docs[id_col] == extra["_extra"], "left_anti")
