@@ -155,7 +155,7 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", **options) -> DataF
         .where("_times > 0")
     )
     return (
-        docs.join(times, docs[id_col].eqNullSafe(times["_id"]))
+        docs.join(times.hint("merge"), docs[id_col].eqNullSafe(times["_id"]))
         .withColumn("_time", F.explode(F.sequence(F.lit(1), F.col("_times"))))
         .select(*[docs[c] for c in docs.columns])
     )

@@ -33,7 +33,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from two thirds of the labelled ones."""
     docs, held_out = _table(spark, folder, "documents"), _fold("doc_id", 3) == 1
     labels = _table(spark, folder, "labels").where(~held_out).select("doc_id", "toxic")
-    model = toxicity.learn_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.learn_toxicity(docs.select("doc_id", "text").join(labels.hint("merge"), "doc_id"))
     return toxicity.score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 

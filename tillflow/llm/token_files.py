@@ -9,6 +9,8 @@ that cross blocks with a prefix scan over the blocks' last separators.
 from __future__ import annotations
 
 import os
+import re
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,34 +21,64 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 BLOCK_TOKENS = 4_000_000
-CACHED_WORDS = 250_000
+CACHED_WORDS = 700_000
+_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,:;!?]*)")
+# Byte-level vocabularies write a printable Latin-1 byte as its own character and
+# number the others from 256 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_OTHERS = [b for b in range(256) if b not in _PRINTABLE]
+_BYTE_LEVEL = {b: b if b in _PRINTABLE else 256 + _OTHERS.index(b) for b in range(256)}
 
 
 class WordTokens:
     """Token ids of whole texts by a ``tokenizers`` file whose tokens never cross
-    a space, so that each distinct word is encoded once."""
+    a space, so that each distinct word is encoded once.
+
+    Where the tokenizer also ignores case and parts letters from punctuation,
+    plain words go straight to its model, without its general text rules.
+    """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[str, bytes] = {}
+        probes = ["Probe", "the,", "WORDS...", "a!?", "Él", "größe.", "àÿ"]
+        self.plain = all(self._plain(p) == self._packed(self.tokenizer.encode(p, add_special_tokens=False).ids) for p in probes)
+
+    @staticmethod
+    def _packed(ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _plain(self, word: str) -> bytes | None:
+        """Ids of Latin letters and the punctuation after them; None for others."""
+        parts = _PLAIN_WORD.fullmatch(word)
+        if parts is None:
+            return None
+        letters = parts[1].lower()
+        ids = self.known.get(letters)
+        if ids is None:
+            spelled = letters if letters.isascii() else letters.encode().decode("latin-1").translate(_BYTE_LEVEL)
+            ids = self.known[letters] = self._packed([t.id for t in self.tokenizer.model.tokenize(spelled)])
+        return ids + self._packed([t.id for t in self.tokenizer.model.tokenize(parts[2])]) if parts[2] else ids
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Per text its ids as 32-bit little-endian integers; NULL has none."""
         split = [(t or "").split(" ") for t in texts]
-        fresh: set[str] = set()
-        for words in split:
-            fresh.update(words)
-        fresh.difference_update(self.known)
+        words = set().union(*split)
+        fresh = words.difference(self.known)
         if len(self.known) + len(fresh) > CACHED_WORDS:
             self.known.clear()
-            fresh = {w for words in split for w in words}
-        new = list(fresh)
-        for at in range(0, len(new), 50_000):
-            part = new[at : at + 50_000]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+            fresh = words
+        rest = []
+        for word in fresh:
+            ids = self._plain(word) if self.plain else None
+            if ids is None:
+                rest.append(word)
+            else:
+                self.known[word] = ids
+        for word, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
+            self.known[word] = self._packed(found.ids)
+        return [b"".join(map(self.known.__getitem__, own)) for own in split]
 
 
 def scan_separators(
@@ -86,7 +118,7 @@ def scan_separators(
         blocks.repartition("path", "first")
         .mapInArrow(search, schema)
         # Where the block's first document starts: after the last separator before it.
-        .withColumn("before", F.coalesce(F.max(F.element_at("ends", -1)).over(earlier), F.lit(0)))
+        .withColumn("before", F.coalesce(F.max(F.try_element_at("ends", F.lit(-1))).over(earlier), F.lit(0)))
         .withColumn("bounds", F.concat(F.array("before"), "ends"))
         # What follows a file's last separator is a document that has not ended.
         .withColumn("open", last_block & (F.element_at("bounds", -1) < F.col("tokens")))

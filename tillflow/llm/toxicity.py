@@ -8,7 +8,7 @@ dictionaries.  The gain is by how many bytes the toxic dictionary does better.
 A logistic model over a text's largest gains, fitted to the labelled texts, is
 the calibrated threshold.
 
-Windows are widened before compression: each byte becomes four fixed
+Windows are widened before compression: each byte becomes two fixed
 pseudo-random ones, so that even a short word is worth referring to the
 dictionary for and letter frequencies play no part.
 """
@@ -36,7 +36,7 @@ CALIBRATION_ROWS = 20_000
 WINDOW_BYTES = 48
 CACHED_WINDOWS = 200_000
 
-_WIDE = np.random.default_rng(5).integers(0, 256, (256, 4), dtype=np.uint8)
+_WIDE = np.random.default_rng(5).integers(0, 256, (256, 2), dtype=np.uint8)
 
 
 @dataclass(frozen=True)
@@ -150,7 +150,7 @@ class _Gains:
 
     def features(self, texts: pa.Array) -> np.ndarray:
         """Per text: largest gain, mean of the three largest, and how many gains
-        are at least 10 and 16.
+        are at least 3 and 5.
 
         A window that shares no four bytes with the toxic dictionary has nothing
         to gain and is not compressed.
@@ -183,7 +183,7 @@ class _Gains:
         for row, own in enumerate(gains):
             if own:
                 top = sorted(own, reverse=True)[:3]
-                found[row] = top[0], sum(top) / 3, sum(g >= 10 for g in own), sum(g >= 16 for g in own)
+                found[row] = top[0], sum(top) / 3, sum(g >= 3 for g in own), sum(g >= 5 for g in own)
         found[:, 2:] = np.log1p(found[:, 2:])
         return found
 
