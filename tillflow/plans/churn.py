@@ -201,14 +201,14 @@ def churn_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile, churn probability and the feature raising the churn log-odds
-    most (largest attribution) for every customer of the mart."""
+    """Profile, churn probability and the feature that moves the churn log-odds
+    most, up or down, for every customer of the mart."""
     job = ChurnJob(spark, data_dir)
     rows = job.rows()
     attr = attributions(rows, job.trees(), C.FEATURES)
     top = attr.groupBy("customer_id").agg(
-        F.max_by("feature", "attribution").alias("top_driver"),
-        F.max("attribution").alias("top_driver_log_odds"),
+        F.max_by("feature", F.abs("attribution")).alias("top_driver"),
+        F.max_by("attribution", F.abs("attribution")).alias("top_driver_log_odds"),
     )
     scored = job.scored(rows).select("customer_id", "churn_probability")
     return (

@@ -54,26 +54,17 @@ ORDER_COLUMNS = (
 def bronze_frame(raw: RawSource, name: str, batch: str, ingest_ts: dt.datetime) -> DataFrame:
     """A raw table with lineage columns (and the day partition column).
 
-    Day-partitioned sources are written straight from their input splits
-    when there are enough of them: exports arrive in time order, so each
-    split covers a few days and writes a few files, with no shuffle.  When
-    the read has fewer tasks than the cluster has cores (a few files, hence
-    a bounded volume), rows are first hash-partitioned by day over all cores
-    so the day files are written in parallel, one file per day.
+    Rows of day-partitioned sources are rebalanced by day before the write:
+    Spark gives a large day several tasks and several small days one, so files
+    have a useful size whatever order the rows arrived in.
     """
     df = stamp_lineage(raw.table(name), batch, ingest_ts)
     if name in DAY_PARTITIONED:
         df = df.withColumn("event_day", utc_date(DAY_PARTITIONED[name]))
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores, "event_day")
+        df = df.hint("rebalance", "event_day")
     return df
 
 
-def bronze_partitions(name: str) -> list[str]:
-    return ["_ingest_batch"] + (["event_day"] if name in DAY_PARTITIONED else [])
-
-
 def ingest_bronze(
     raw: RawSource,
     lake: Lake,
@@ -83,17 +74,15 @@ def ingest_bronze(
 ) -> list[tuple[str, int]]:
     """Load each raw table into bronze under ``batch``; return row counts.
 
-    Every row is kept as exported.  Rerunning a batch replaces only its own
-    partitions; another batch id appends.  ``ingest_ts`` is fixed once for
+    Every row is kept as exported.  Rerunning a batch replaces all of that
+    batch and nothing else; another batch id appends.  ``ingest_ts`` is fixed once for
     the whole run.
     """
     ingest_ts = ingest_ts or dt.datetime.now(UTC)
     counts = []
     for name in tables:
-        rows = lake.write_batch(
-            bronze_frame(raw, name, batch, ingest_ts), "bronze", name, bronze_partitions(name)
-        )
-        lake.point("bronze", name, f"bronze/{name}/data", rows=rows, batch=batch)
+        days = ["event_day"] if name in DAY_PARTITIONED else []
+        rows = lake.write_load(bronze_frame(raw, name, batch, ingest_ts), "bronze", name, batch, days)
         counts.append((name, rows))
     return counts
 
@@ -222,12 +211,12 @@ def read_split(lake: Lake) -> DataFrame:
 # ------------------------------------------------------------- the daily run
 class RunLog:
     """Finished stages of one batch run, kept in the lake so a restarted run
-    skips them.  Each entry names the markers the stage published."""
+    skips them.  Each entry names the markers the stage published.  Entries
+    belong to the raw files they were made from: changed input starts anew."""
 
-    def __init__(self, lake: Lake, batch: str):
+    def __init__(self, lake: Lake, batch: str, inputs: str):
         self.lake = lake
-        self.batch = batch
-        self.folder = f"{lake.root}/_runs/{batch}"
+        self.folder = f"{lake.root}/_runs/{batch}/{inputs}"
 
     def done(self, stage: str) -> dict | None:
         path = f"{self.folder}/{stage}.json"
@@ -251,6 +240,20 @@ DAILY_STAGES = (
 )
 
 
+def next_dimension(lake: Lake, export: DataFrame, batch: str, run_ts: dt.datetime) -> DataFrame:
+    """The customer dimension after a batch's customer export.
+
+    The first batch starts it.  Later exports are changes as of ``run_ts`` to the
+    history that earlier batches left, so closed versions stay.
+    """
+    fresh = dim_customer(export, run_ts)
+    earlier = lake.current("silver", "dim_customer", before_batch=batch)
+    if earlier is None:
+        return fresh
+    feed = fresh.select("customer_id", "name", "email", "country", F.lit(run_ts).alias("changed_at"))
+    return scd2_apply(lake.read_marker("silver", "dim_customer", earlier), feed)
+
+
 def run_daily(
     raw: RawSource,
     lake: Lake,
@@ -264,11 +267,19 @@ def run_daily(
     Every stage publishes its tables only when complete and records itself in
     the run log.  Started again with the same batch id, the run skips finished
     stages, so a stop at any point followed by a restart ends with the same
-    tables and counts as an uninterrupted run.  ``stop_after`` ends the run
-    after the named stage (used to exercise restarts).
+    tables and counts as an uninterrupted run.  Changed raw files are processed
+    again.  A second run on the same lake is refused while one is going on.
+    ``stop_after`` ends the run after the named stage (used to exercise restarts).
     """
+    with lake.lock("daily-run"):
+        return _run_stages(raw, lake, batch, run_ts, as_of, stop_after)
+
+
+def _run_stages(
+    raw: RawSource, lake: Lake, batch: str, run_ts: dt.datetime, as_of: dt.date, stop_after: str | None
+) -> DataFrame:
     spark = lake.spark
-    log = RunLog(lake, batch)
+    log = RunLog(lake, batch, raw.signature())
     counts: dict[tuple[str, str], int] = {}
 
     def stage(name: str, build) -> dict:
@@ -289,7 +300,7 @@ def run_daily(
 
     def dim_cust():
         src = read_bronze(lake, "customers", batch)
-        return rows_of({"dim_customer": lake.publish(dim_customer(src, run_ts), "silver", "dim_customer", batch=batch)}, "silver")
+        return rows_of({"dim_customer": lake.publish(next_dimension(lake, src, batch, run_ts), "silver", "dim_customer", batch=batch)}, "silver")
 
     def dim_prod():
         src = read_bronze(lake, "products", batch)
@@ -469,9 +480,8 @@ def medallion_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layer_inventory_query(spark: SparkSession, data_dir: str, layer: str = "silver") -> DataFrame:
-    """Tables of one layer of the daily run's lake (the run is resumed first,
-    which is free when it has already finished)."""
-    lake = lake_for(spark, data_dir, "medallion")
+    """Tables of one layer after a daily run, which has a lake of its own."""
+    lake = lake_for(spark, data_dir, "layer_inventory")
     run_daily(RawSource(spark, data_dir), lake, "b1", LOAD_TS, AS_OF)
     return layer_inventory(lake, layer)
 

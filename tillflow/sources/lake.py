@@ -1,12 +1,13 @@
 """Lake tables on a shared file system, published atomically.
 
 A lake is a root folder holding one folder per layer (bronze, silver, gold)
-and one folder per table.  Two kinds of table live there:
+and one folder per table.  Three kinds of table live there:
 
-* **Batch tables** (bronze) keep every load as a partition keyed by the batch
-  id.  A load is written with dynamic partition overwrite, so rerunning a batch
-  replaces exactly that batch and another batch appends.  Spark stages the new
-  partitions and moves them in only when the job commits.
+* **Load tables** (bronze) keep the latest load of every batch in a folder of its
+  own.  A marker lists the loads, so rerunning a batch replaces all of that batch
+  at once and another batch appends.
+* **Batch tables** (run logs and histories) keep rows in partitions keyed by run
+  and are written with dynamic partition overwrite.
 * **Published tables** (silver and gold) are rebuilt as a whole.  Each build is
   written to a fresh version folder; only after the write has committed does a
   small marker file under ``_published/`` name it.  Readers take the newest
@@ -20,11 +21,14 @@ write (hdfs://, s3a://, file:) works.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
+import threading
 import time
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -33,10 +37,14 @@ from pyspark.sql import types as T
 # Partition columns whose type must not be guessed from folder names.
 PARTITION_TYPES = {
     "_ingest_batch": T.StringType(),
+    "load": T.StringType(),
     "event_day": T.DateType(),
     "event_month": T.DateType(),
 }
 
+# Seconds without renewal after which a lock counts as left behind.
+LOCK_SECONDS = 60
+
 LAKE_ROOT_CONF = "spark.tillflow.lake.root"
 
 
@@ -45,8 +53,8 @@ def lake_for(spark: SparkSession, data_dir: str, scope: str | None = None) -> "L
 
     The root comes from ``spark.tillflow.lake.root`` when the session sets it,
     else from the session's warehouse folder; one sub-folder per library
-    version and raw folder (and optional scope) keeps lakes built from
-    different inputs, or by different releases, apart.  Restart state (run
+    version and full path of the raw folder (and optional scope) keeps lakes
+    built from different inputs, or by different releases, apart.  Restart state (run
     logs, stream checkpoints, saved models) therefore never outlives the
     code that wrote it.
     """
@@ -55,7 +63,8 @@ def lake_for(spark: SparkSession, data_dir: str, scope: str | None = None) -> "L
     base = spark.conf.get(LAKE_ROOT_CONF, None)
     if not base:
         base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/tillflow"
-    leaf = os.path.basename(data_dir.rstrip("/")) or "lake"
+    source = data_dir.rstrip("/")
+    leaf = f"{os.path.basename(source) or 'lake'}-{hashlib.sha256(source.encode()).hexdigest()[:12]}"
     root = f"{base.rstrip('/')}/v{__version__}/{leaf}"
     if scope:
         root = f"{root}/{scope}"
@@ -109,6 +118,40 @@ class Lake:
         finally:
             stream.close()
 
+    @contextmanager
+    def lock(self, name: str) -> Iterator[None]:
+        """Hold ``name`` for one run at a time, or raise ``RuntimeError``.
+
+        The holder creates a file exclusively and renews its time while it runs.
+        A lock that has not been renewed for LOCK_SECONDS was left by a run that
+        died, and is taken over.
+        """
+        path = self._jpath(f"{self.root}/_locks/{name}")
+        fs = self._fs(self.root)
+        if fs.exists(path):
+            age = time.time() - fs.getFileStatus(path).getModificationTime() / 1000
+            if age < LOCK_SECONDS:
+                raise RuntimeError(f"{name} is already running on {self.root}; its lock is {age:.0f} s old")
+            fs.rename(path, self._jpath(f"{self.root}/_locks/left-{uuid.uuid4().hex}"))
+        try:
+            fs.create(path, False).close()
+        except Exception as e:
+            raise RuntimeError(f"{name} is just being started on {self.root}") from e
+        done = threading.Event()
+
+        def renew() -> None:
+            while not done.wait(LOCK_SECONDS / 6):
+                fs.setTimes(path, int(time.time() * 1000), -1)
+
+        keeper = threading.Thread(target=renew, daemon=True)
+        keeper.start()
+        try:
+            yield
+        finally:
+            done.set()
+            keeper.join()
+            fs.delete(path, False)
+
     # ------------------------------------------------------ published tables
     def publish(
         self,
@@ -161,13 +204,19 @@ class Lake:
         )
         return marker
 
-    def current(self, layer: str, name: str) -> dict | None:
-        """The newest marker of a published table, or None."""
+    def current(self, layer: str, name: str, before_batch: str | None = None) -> dict | None:
+        """The newest marker of a published table, or None.  With
+        ``before_batch``, the newest that other batches published before it."""
         folder = f"{self.table_dir(layer, name)}/_published"
         names = sorted(n for n, is_dir in self._list(folder) if n.endswith(".json"))
-        if not names:
-            return None
-        return json.loads(self._read_text(f"{folder}/{names[-1]}"))
+        if before_batch is None:
+            return json.loads(self._read_text(f"{folder}/{names[-1]}")) if names else None
+        found = None
+        for marker in (json.loads(self._read_text(f"{folder}/{n}")) for n in names):
+            if marker["batch"] == before_batch:
+                break
+            found = marker
+        return found
 
     def current_path(self, layer: str, name: str) -> str | None:
         marker = self.current(layer, name)
@@ -200,6 +249,32 @@ class Lake:
         )
         return int(obs.get["rows"])
 
+    def write_load(self, df: DataFrame, layer: str, name: str, batch: str, partition_by: Iterable[str] = ()) -> int:
+        """Make ``df`` the whole of ``batch`` in a table that keeps all batches.
+
+        The load is written to a folder of its own.  Only then does a new marker
+        name it in place of the batch's earlier load, whatever days or rows that
+        had.  Returns the load's row count; the marker has the table's.
+        """
+        token = self._token()
+        base = f"{layer}/{name}/loads"
+        rel = f"{base}/load={token}"
+        obs = Observation(f"rows_{layer}_{name}_{token[-8:]}")
+        observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+        observed.write.partitionBy(*partition_by).parquet(f"{self.root}/{rel}")
+        rows = int(obs.get["rows"])
+        if not rows:  # an empty partitioned write has no file to read a schema from
+            rel = f"{rel}-empty"
+            df.limit(0).write.parquet(f"{self.root}/{rel}")
+        loads = dict((self.current(layer, name) or {}).get("loads", {}))
+        loads[batch] = {"path": rel, "rows": rows}
+        filled = [x["path"] for x in loads.values() if x["rows"]]
+        self.point(
+            layer, name, rel, rows=sum(x["rows"] for x in loads.values()), batch=batch, token=token,
+            extra={"loads": loads, "paths": filled or [rel], "base": base},
+        )
+        return rows
+
     # --------------------------------------------------------------- reading
     def exists(self, layer: str, name: str) -> bool:
         return self.current(layer, name) is not None or self._exists(self.batch_dir(layer, name))
@@ -225,9 +300,10 @@ class Lake:
         of a larger write, with ``base`` keeping its partition column)."""
         base = marker.get("base")
         paths = marker.get("paths") or [marker["path"]]
-        return self._read_path(
+        df = self._read_path(
             *[f"{self.root}/{p}" for p in paths], base=f"{self.root}/{base}" if base else None
         )
+        return df.drop("load") if "loads" in marker else df
 
     def _read_path(self, *paths: str, base: str | None = None) -> DataFrame:
         reader = self.spark.read

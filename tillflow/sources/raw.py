@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 # The seven raw exports the ingest job receives, in load order.
@@ -45,6 +47,19 @@ class RawSource:
             return path
         return f"{path[:-1]}[{path[-1]}]"
 
+    def signature(self) -> str:
+        """A short digest that changes when a raw file is added, removed or
+        rewritten (by path, length and modification time)."""
+        conf = self.spark._jsc.hadoopConfiguration()
+        files = []
+        for name in RAW_TABLES:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(name))
+            found = path.getFileSystem(conf).listFiles(path, True)
+            while found.hasNext():
+                file = found.next()
+                files.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+        return hashlib.sha256("\n".join(sorted(files)).encode()).hexdigest()[:16]
+
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
