@@ -1,7 +1,7 @@
 """Token ids of texts, and token counts from flat files without an index.
 
-A flat token file is a row of 32-bit little-endian ids in which a separator id
-ends every document.  :func:`scan_separators` cuts files into blocks, searches
+A flat token file is a row of little-endian ids, of 16 or 32 bits each, in which a
+separator id ends every document.  :func:`scan_separators` cuts files into blocks, searches
 each block for separators with one vectorised comparison, and finds documents
 that cross blocks with a prefix scan over the blocks' last separators.
 """
@@ -82,7 +82,7 @@ class WordTokens:
 
 
 def scan_separators(
-    spark: SparkSession, folder: str, separator: int, block_tokens: int = BLOCK_TOKENS
+    spark: SparkSession, folder: str, separator: int, block_tokens: int = BLOCK_TOKENS, id_bytes: int = 4
 ) -> DataFrame:
     """One row per document of the flat token files under ``folder``: ``file``,
     ``start`` (first token in the file), ``n_tokens`` (separator included) and
@@ -94,7 +94,7 @@ def scan_separators(
     not read.
     """
     files = (
-        spark.read.format("binaryFile").load(folder).select("path", (F.col("length") / 4).cast("long").alias("tokens"))
+        spark.read.format("binaryFile").load(folder).select("path", (F.col("length") / id_bytes).cast("long").alias("tokens"))
     )
     blocks = files.where("tokens > 0").select(
         "path", "tokens", F.explode(F.sequence(F.lit(0), F.col("tokens") - 1, F.lit(block_tokens))).alias("first")
@@ -106,8 +106,8 @@ def scan_separators(
             for path, tokens, first in zip(*(batch[c].to_pylist() for c in ("path", "tokens", "first"))):
                 system, name = pyarrow.fs.FileSystem.from_uri(path)
                 with system.open_input_file(name) as file:
-                    data = file.read_at(4 * min(block_tokens, tokens - first), 4 * first)
-                ends = np.flatnonzero(np.frombuffer(data, "<u4") == separator) + (first + 1)
+                    data = file.read_at(id_bytes * min(block_tokens, tokens - first), id_bytes * first)
+                ends = np.flatnonzero(np.frombuffer(data, f"<u{id_bytes}") == separator) + (first + 1)
                 yield pa.RecordBatch.from_pydict(
                     {"path": [path], "tokens": [tokens], "first": [first], "ends": pa.array([ends], pa.list_(pa.int64()))}
                 )
