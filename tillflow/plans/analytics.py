@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillflow.functions import clean_code, clean_event_type, utc_date
 from tillflow.operators.cleaning import dim_customer, dim_product
 from tillflow.operators.forecast import demand_forecast_of
-from tillflow.operators.history import apply_changes_to_touched, change_audit, change_rows
+from tillflow.operators.history import apply_changes_to_touched, change_audit, change_rows, scd2_apply
 from tillflow.operators.quality import with_usd_rate
 from tillflow.operators.ranking import ranking_metrics
 from tillflow.operators.running import prior_totals
@@ -546,3 +546,48 @@ def source_conversion_of(sessions: DataFrame) -> DataFrame:
 
 def traffic_source_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     return source_conversion_of(click_sessions(RawSource(spark, data_dir).clickstream))
+
+
+def basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products bought together: baskets with both, with each, and the lift over
+    chance, for every pair of products that share a valid order.
+
+    An order's distinct products meet only each other, so the join grows with the
+    number of orders.
+    """
+    baskets = valid_order_lines(RawSource(spark, data_dir)).select("order_id", "product_id").distinct()
+    sizes = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
+    total = baskets.select("order_id").distinct().agg(F.count(F.lit(1)).alias("n"))
+    pairs = (
+        baskets.withColumnRenamed("product_id", "product_a")
+        .join(baskets.withColumnRenamed("product_id", "product_b"), "order_id")
+        .where("product_a < product_b")
+        .groupBy("product_a", "product_b")
+        .agg(F.count(F.lit(1)).alias("orders_both"))
+    )
+    lift = F.col("orders_both") * F.lit(total.first()["n"]) / (F.col("orders_a") * F.col("orders_b"))
+    return (
+        pairs.join(sizes.toDF("product_a", "orders_a"), "product_a")
+        .join(sizes.toDF("product_b", "orders_b"), "product_b")
+        .select("product_a", "product_b", "orders_both", "orders_a", "orders_b", lift.alias("lift"))
+    )
+
+
+def customers_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers per country as they stood at the start of each month from
+    February to July 2026, with how many had no email and how many had changed
+    since the load."""
+    raw = RawSource(spark, data_dir)
+    versions = scd2_apply(dim_customer(raw.customers, LOAD_TS), raw.customer_updates)
+    starts = [dt.datetime(2026, month, 1, tzinfo=dt.timezone.utc) for month in range(2, 8)]
+    moments = F.array(*[F.struct(F.lit(s.date()).alias("as_of"), F.lit(s).alias("moment")) for s in starts])
+    return (
+        versions.select("*", F.inline(moments))
+        .where("valid_from <= moment and (valid_to is null or valid_to > moment)")
+        .groupBy("as_of", "country")
+        .agg(
+            F.count(F.lit(1)).alias("customers"),
+            F.count_if(F.col("email").isNull()).alias("without_email"),
+            F.count_if(F.col("valid_from") > F.lit(LOAD_TS)).alias("changed"),
+        )
+    )

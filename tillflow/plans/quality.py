@@ -61,8 +61,41 @@ NORMALIZED_LINE_COLUMNS = (
 
 
 def normalize_currency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines in US dollars, and lines without a rate, after writing the former to
+    a silver table and the latter to a quarantine table."""
+    lake = lake_for(spark, data_dir, "normalize_currency")
     raw = RawSource(spark, data_dir)
-    return Q.normalize_currency(raw.purchases, raw.fx_rates).select(*NORMALIZED_LINE_COLUMNS)
+    lines = Q.normalize_currency(raw.purchases, raw.fx_rates).select(*NORMALIZED_LINE_COLUMNS)
+    tables = {"order_lines_usd": (None,), "order_lines_without_rate": (Q.UNKNOWN_CURRENCY,)}
+    publish_by_reason(lake, lines, "silver", "order_lines_converted", tables)
+    good = lake.read("silver", "order_lines_usd").withColumn("reason", F.lit(None).cast("string"))
+    return good.unionByName(lake.read("silver", "order_lines_without_rate")).select(*NORMALIZED_LINE_COLUMNS)
+
+
+def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines whose unit price is ten or more times off the catalog price,
+    after writing them to a quarantine table.
+
+    Returns count by their absolute amount.  Lines without a total, exchange
+    rate, known product or positive quantity and list price cannot be judged.
+    """
+    lake = lake_for(spark, data_dir, "price_outliers")
+    raw = RawSource(spark, data_dir)
+    lines = Q.normalize_currency(raw.purchases.dropDuplicates(["line_id"]), raw.fx_rates)
+    catalog = dim_product(raw.products).select("product_id", "list_price").where("list_price > 0")
+    judged = (
+        lines.where("quantity > 0 and total_usd is not null")
+        .join(catalog, "product_id")
+        .withColumn("unit_price_usd", F.abs("total_usd") / F.col("quantity"))
+        .withColumn("ratio", F.col("unit_price_usd") / F.col("list_price"))
+        .where("ratio >= 10 or ratio <= 0.1")
+    )
+    lake.publish(
+        judged.select("line_id", "order_id", "product_id", "unit_price_usd", "list_price", "ratio"),
+        "silver",
+        "price_quarantine",
+    )
+    return lake.read("silver", "price_quarantine")
 
 
 def normalize_timezone(spark: SparkSession, data_dir: str) -> DataFrame:
