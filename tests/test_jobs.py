@@ -233,12 +233,14 @@ def test_streams_resume_and_equal_batch(spark, sf0001):
         jobs.dedup_late(spark, arrived, lake, files_per_batch=1)
         jobs.hourly_traffic(spark, arrived, lake, files_per_batch=1)
         jobs.sessions(spark, arrived, lake, files_per_batch=1)
+        jobs.closed_sessions(spark, arrived, lake, files_per_batch=1)
         jobs.click_ingest(spark, arrived, lake, files_per_batch=1)
     jobs.dedup_late(spark, arrived, lake)  # a rerun with nothing new changes nothing
     con = duck(sf0001)
     assert_same_rows(spark_rows(jobs.read_dedup(lake)), duck_rows(con, reference_sql("on_time_unique_clicks")))
     assert_same_rows(spark_rows(jobs.read_hourly_traffic(lake)), duck_rows(con, reference_sql("hourly_event_counts")))
     assert_same_rows(spark_rows(jobs.read_sessions(lake)), duck_rows(con, reference_sql("on_time_sessions")))
+    assert_same_rows(spark_rows(jobs.read_closed_sessions(lake)), duck_rows(con, reference_sql("closed_sessions")))
     ingested = jobs.read_click_ingest(lake).drop("_ingest_ts", "_source_file")
     raw = RawSource(spark, sf0001).clickstream.select(*ingested.columns)
     assert ingested.exceptAll(raw).count() == 0 and raw.exceptAll(ingested).count() == 0

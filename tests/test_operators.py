@@ -76,7 +76,7 @@ def test_session_boundaries(spark):
     assert got[10] == got[11] == 1
 
 
-def test_sessions_match_brute_force_across_buckets(spark):
+def test_sessions_match_brute_force_for_any_gap(spark):
     rng = random.Random(7)
     rows = []
     eid = 0
@@ -87,15 +87,15 @@ def test_sessions_match_brute_force_across_buckets(spark):
             rows.append((eid, user, t, t))
             eid += 1
     df = spark.createDataFrame(rows, "event_id long, user_id long, event_ts timestamp, received_ts timestamp")
-    want = _brute_sessions(rows)
-    for bucket in (5, 60, 1440):
-        got = sessionize(df, bucket_minutes=bucket).collect()
+    for gap in (5, 30, 60, 1440):
+        want = _brute_sessions(rows, gap * 60)
+        got = sessionize(df, gap_minutes=gap).collect()
         assert len(got) == len(rows)
         for r in got:
             g, n = want[(r.event_id, r.user_id)]
             assert r.session_no == n
             assert (r.gap_min is None and g is None) or math.isclose(r.gap_min, g)
-            assert r.new_session == (1 if g is None or g > 30 else 0)
+            assert r.new_session == (1 if g is None or g > gap else 0)
 
 
 # ------------------------------------------------------------- history

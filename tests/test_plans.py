@@ -41,10 +41,8 @@ def test_core_jobs_stay_in_the_jvm(spark, sf0001):
         assert not any(node in text for node in PYTHON_NODES)
 
 
-def test_sessions_shuffle_events_once_by_user_and_bucket(spark, sf0001):
+def test_sessions_shuffle_events_once(spark, sf0001):
     text = plan(click_sessions(RawSource(spark, sf0001).clickstream))
-    keys = re.findall(r"hashpartitioning\(([^)]*)\)", text)
-    wide = [k for k in keys if "user_id" in k and "_bucket" not in k]
-    # Only the small per-bucket summaries are shuffled by user alone.
-    assert len(wide) <= 1
-    assert any("_bucket" in k for k in keys)
+    exchanges = re.findall(r"\) Exchange\nInput \[\d+\]: \[([^\]]*)\]", text)
+    # Whole events, known by their page, move once; the rest are times per bucket.
+    assert exchanges and sum("page_url" in columns for columns in exchanges) == 1

@@ -1,4 +1,4 @@
-"""Batch sessionization of clickstream events.
+"""Sessionization of clickstream events.
 
 A session ends where a user's consecutive events (in event-time order) are
 more than ``gap`` apart, comparing times cut to whole seconds.
@@ -6,18 +6,14 @@ more than ``gap`` apart, comparing times cut to whole seconds.
 Numbering sessions is sequential per user, and one account (a shared in-store
 kiosk) can produce a large share of all events, so a plain window partitioned
 by user would put that user's whole history into one task.  Instead events are
-cut into fixed event-time buckets per user:
-
-1. a window partitioned by ``(user, bucket)`` finds gaps and session starts
-   inside each bucket, in parallel even for the hottest user;
-2. a per-bucket summary (first and last time, starts inside) is small: one row
-   per user and bucket;
-3. a window over the summaries per user decides whether each bucket's first
-   event starts a session and how many sessions began in earlier buckets;
-4. joining that back gives exact global ``session_no`` values.
-
-Steps 1, 2 and 4 share one hash partitioning on ``(user, bucket)``; only the
-small summaries are shuffled again.
+cut into event-time buckets as long as the gap.  Two events in one bucket can
+never be more than the gap apart, so a session only starts at the first event
+of a bucket, and the first and last time of each bucket decide where:
+
+1. an aggregate, combined before its shuffle, gives these times per user and
+   bucket, and :func:`number_buckets` numbers the sessions on these few rows;
+2. the events are shuffled once, by user and bucket, to find each one's
+   predecessor and to join the numbers.
 """
 
 from __future__ import annotations
@@ -39,13 +35,33 @@ def _gap_minutes(later, earlier):
     return (epoch_seconds(later) - epoch_seconds(earlier)) / F.lit(60.0)
 
 
+def number_buckets(
+    buckets: DataFrame, user: str = "user_id", bucket: str = "bucket", gap_minutes: int = SESSION_GAP_MINUTES
+) -> DataFrame:
+    """Number the sessions over buckets no longer than the gap.
+
+    ``buckets`` has one row per user and bucket with the ``first_ts`` and
+    ``last_ts`` of its events.  Adds the last time of the user's bucket before
+    (``before_ts``), the minutes since (``before_gap``), whether a session
+    starts here (``starts``) and its number (``session_no``).
+    """
+    per_user = Window.partitionBy(user).orderBy(bucket)
+    return (
+        buckets.withColumn("before_ts", F.lag("last_ts").over(per_user))
+        .withColumn("before_gap", _gap_minutes(F.col("first_ts"), F.col("before_ts")))
+        .withColumn("starts", (F.col("before_ts").isNull() | (F.col("before_gap") > gap_minutes)).cast("int"))
+        .withColumn(
+            "session_no", F.sum("starts").over(per_user.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        )
+    )
+
+
 def sessionize(
     events: DataFrame,
     user: str = "user_id",
     ts: str = "event_ts",
     order: tuple[str, ...] = ("event_id", "received_ts"),
     gap_minutes: int = SESSION_GAP_MINUTES,
-    bucket_minutes: int = 60,
 ) -> DataFrame:
     """Add ``prev_ts``, ``gap_min``, ``new_session`` and ``session_no``.
 
@@ -54,54 +70,20 @@ def sessionize(
     second difference to the previous event in minutes; a session starts when
     it is NULL or strictly over ``gap_minutes``.
     """
-    bucket_micros = bucket_minutes * 60 * 1_000_000
-    base = events.withColumn(
-        "_bucket", F.floor(F.unix_micros(F.col(ts)) / F.lit(bucket_micros)).cast("long")
+    base = events.withColumn("_bucket", F.floor(epoch_seconds(F.col(ts)) / F.lit(gap_minutes * 60)))
+    times = base.groupBy(user, "_bucket").agg(F.min(ts).alias("first_ts"), F.max(ts).alias("last_ts"))
+    numbered = number_buckets(times, user, "_bucket", gap_minutes).select(
+        user, "_bucket", F.struct("before_ts", "before_gap", "starts", "session_no").alias("_at")
     )
     local = Window.partitionBy(user, "_bucket").orderBy(ts, *order)
-    running = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    gap_local = _gap_minutes(F.col(ts), F.col("_prev_local"))
-    staged = (
-        base.withColumn("_prev_local", F.lag(ts).over(local))
-        .withColumn("_gap_local", gap_local)
-        .withColumn("_start_local", F.coalesce((F.col("_gap_local") > gap_minutes).cast("int"), F.lit(0)))
-        .withColumn("_starts_so_far", F.sum("_start_local").over(running))
-    )
-
-    per_user = Window.partitionBy(user).orderBy("_bucket")
-    summary = (
-        staged.groupBy(user, "_bucket")
-        .agg(
-            F.min(ts).alias("_first_ts"),
-            F.max(ts).alias("_last_ts"),
-            F.sum("_start_local").alias("_inner_starts"),
-        )
-        .withColumn("_bucket_prev_ts", F.lag("_last_ts").over(per_user))
-        .withColumn("_bucket_gap", _gap_minutes(F.col("_first_ts"), F.col("_bucket_prev_ts")))
-        .withColumn(
-            "_bucket_start",
-            (F.col("_bucket_prev_ts").isNull() | (F.col("_bucket_gap") > gap_minutes)).cast("int"),
-        )
-        .withColumn(
-            "_offset",
-            F.coalesce(
-                F.sum(F.col("_bucket_start") + F.col("_inner_starts")).over(
-                    per_user.rowsBetween(Window.unboundedPreceding, -1)
-                ),
-                F.lit(0),
-            ),
-        )
-        .select(user, "_bucket", "_bucket_prev_ts", "_bucket_gap", "_bucket_start", "_offset")
-    )
-
-    first = F.col("_prev_local").isNull()
-    out = staged.join(summary, [user, "_bucket"])
-    return out.select(
+    placed = base.withColumn("_prev", F.lag(ts).over(local)).join(numbered, [user, "_bucket"])
+    first = F.col("_prev").isNull()
+    return placed.select(
         *[F.col(c) for c in events.columns],
-        F.when(first, F.col("_bucket_prev_ts")).otherwise(F.col("_prev_local")).alias("prev_ts"),
-        F.when(first, F.col("_bucket_gap")).otherwise(F.col("_gap_local")).alias("gap_min"),
-        F.when(first, F.col("_bucket_start")).otherwise(F.col("_start_local")).cast("int").alias("new_session"),
-        (F.col("_offset") + F.col("_bucket_start") + F.col("_starts_so_far")).cast("long").alias("session_no"),
+        F.when(first, F.col("_at.before_ts")).otherwise(F.col("_prev")).alias("prev_ts"),
+        F.when(first, F.col("_at.before_gap")).otherwise(_gap_minutes(F.col(ts), F.col("_prev"))).alias("gap_min"),
+        F.when(first, F.col("_at.starts")).otherwise(F.lit(0)).alias("new_session"),
+        F.col("_at.session_no").alias("session_no"),
     )
 
 

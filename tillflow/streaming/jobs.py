@@ -23,13 +23,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.functions import clean_code, clean_event_type, utc_date, utc_hour
+from tillflow.operators.sessions import human_clicks, number_buckets
 from tillflow.sources.lake import Lake
 from tillflow.sources.schemas import SCHEMAS
-from tillflow.streaming import session_state
 
 LATE_DELAY = "1 hour"
 LATE_SECONDS = 3600
-SESSION_GAP = "30 minutes"
+SESSION_BUCKET = "30 minutes"
+# Session times are whole seconds.  The fractions keep an event exactly one hour
+# late, join events exactly 30 minutes apart, and close a session only when the
+# latest event is more than 90 minutes after it.
+SESSION_DELAY = "3600500 milliseconds"
+SESSION_GAP = "1800400 milliseconds"
 
 
 def read_stream(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -45,6 +50,7 @@ def checkpoint_of(lake: Lake, name: str) -> str:
 
 
 STREAM_PARTITIONS_CONF = "spark.tillflow.stream.partitions"
+LOCAL_SESSIONS_CONF = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 
 
 @contextlib.contextmanager
@@ -53,14 +59,22 @@ def state_partitions(spark: SparkSession):
     partitions (``spark.tillflow.stream.partitions``, else twice the default
     parallelism).  The number is fixed in the checkpoint when a stream first
     starts, so it should follow the cluster, not the batch-job shuffle
-    setting; the session's own setting is restored afterwards."""
-    wanted = spark.conf.get(STREAM_PARTITIONS_CONF, None) or str(2 * spark.sparkContext.defaultParallelism)
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", wanted)
+    setting.  Session windows are merged before the shuffle too, so a very
+    active user sends few rows.  The session's own settings are restored
+    afterwards."""
+    wanted = {
+        "spark.sql.shuffle.partitions": spark.conf.get(STREAM_PARTITIONS_CONF, None)
+        or str(2 * spark.sparkContext.defaultParallelism),
+        LOCAL_SESSIONS_CONF: "true",
+    }
+    before = {name: spark.conf.get(name) for name in wanted}
+    for name, value in wanted.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def run_to_end(query: StreamingQuery) -> None:
@@ -282,43 +296,79 @@ def read_hourly_traffic(lake: Lake) -> DataFrame:
 
 
 # ------------------------------------------------------------------ sessions
+def _session_events(spark: SparkSession, source: str, files_per_batch: int | None) -> DataFrame:
+    """On-time events of human users, each event id once, with their whole second.
+
+    Ids are remembered until the watermark has passed their event time."""
+    clicks = human_clicks(on_time(read_stream(spark, source, "clickstream", files_per_batch)))
+    return (
+        clicks.select("user_id", "event_id", "event_ts", F.date_trunc("second", "event_ts").alias("second"))
+        .withWatermark("second", SESSION_DELAY)
+        .dropDuplicates(["event_id", "second"])
+    )
+
+
+def _span() -> list[Column]:
+    return [
+        F.min("event_ts").alias("first_ts"),
+        F.max("event_ts").alias("last_ts"),
+        F.count(F.lit(1)).alias("events"),
+    ]
+
+
 def sessions(spark: SparkSession, source: str, lake: Lake, files_per_batch: int | None = None,
              once: bool = True) -> StreamingQuery:
-    """Sessions of human users, gap 30 minutes on whole-second times.
-
-    Late rows (over an hour) are dropped; the rest go through a per-user
-    stateful step (``applyInPandasWithState``) that merges events into open
-    sessions, counts each event id once, and forgets a session once the
-    watermark (an hour behind the latest event) passes its end plus the gap,
-    so state stays bounded by the lateness delay.  Each micro-batch emits the
-    sessions it changed, including ones still open when the input ends.
+    """First time, last time and events per human user and half hour.
+
+    No session ends and another starts within a half hour, so
+    :func:`read_sessions` puts sessions together from these rows.  State is one
+    small row per user and half hour until the watermark passes it, however
+    long a session lasts, and a very active user's half hours are spread over
+    tasks.
     """
-    clicks = on_time(read_stream(spark, source, "clickstream", files_per_batch)).where(
-        F.col("user_id").isNotNull() & (F.col("is_bot") == F.lit(False))
-    )
-    keyed = clicks.select(
-        "user_id",
-        "event_id",
-        "event_ts",
-        F.unix_seconds("event_ts").alias("_sec"),
-        F.unix_micros("event_ts").alias("_us"),
-    ).withWatermark("event_ts", LATE_DELAY)
-    out = keyed.groupBy("user_id").applyInPandasWithState(
-        session_state.update_sessions,
-        session_state.OUTPUT,
-        session_state.STATE,
-        "update",
-        "EventTimeTimeout",
+    out = (
+        _session_events(spark, source, files_per_batch)
+        .groupBy("user_id", F.window("second", SESSION_BUCKET).alias("w"))
+        .agg(*_span())
+        .select("user_id", F.col("w.start").alias("bucket"), "first_ts", "last_ts", "events")
     )
-    return start_batches(out, lake, "silver", "click_sessions_stream", once=once)
+    return start_batches(out, lake, "silver", "click_session_parts", once=once)
 
 
 def read_sessions(lake: Lake) -> DataFrame:
-    """Current sessions: the latest version per (user, first event time),
-    without sessions whose latest version is a tombstone (merged away)."""
-    rows = read_batches(lake, "silver", "click_sessions_stream")
-    latest = latest_per_key(rows, ["user_id", "session_start"], [F.col("_batch").desc()])
-    return latest.where(~F.col("deleted")).select("user_id", "session_start", "session_end", "events")
+    """All sessions so far, those still open included."""
+    rows = read_batches(lake, "silver", "click_session_parts")
+    parts = latest_per_key(rows, ["user_id", "bucket"], [F.col("_batch").desc()])
+    return (
+        number_buckets(parts)
+        .groupBy("user_id", "session_no")
+        .agg(
+            F.min("first_ts").alias("session_start"),
+            F.max("last_ts").alias("session_end"),
+            F.sum("events").alias("events"),
+        )
+        .drop("session_no")
+    )
+
+
+def closed_sessions(spark: SparkSession, source: str, lake: Lake, files_per_batch: int | None = None,
+                    once: bool = True) -> StreamingQuery:
+    """Append each session once, when no on-time event can change it any more.
+
+    That is when the latest event of any user is more than the gap and the
+    lateness delay after the session's end.  State is one row per open session.
+    """
+    out = (
+        _session_events(spark, source, files_per_batch)
+        .groupBy("user_id", F.session_window("second", SESSION_GAP).alias("w"))
+        .agg(*_span())
+        .select("user_id", F.col("first_ts").alias("session_start"), F.col("last_ts").alias("session_end"), "events")
+    )
+    return start_batches(out, lake, "silver", "click_sessions_closed", mode="append", once=once)
+
+
+def read_closed_sessions(lake: Lake) -> DataFrame:
+    return read_batches(lake, "silver", "click_sessions_closed").drop("_batch")
 
 
 # --------------------------------------------------------------- daily sales
