@@ -18,7 +18,8 @@ from tillflow.operators.quality import conform_lines, normalize_currency, normal
 from tillflow.operators.ranking import ranking_metrics
 from tillflow.operators.running import prior_totals
 from tillflow.operators.sessions import sessionize
-from tillflow.plans.analytics import demand_forecast_of, funnel
+from tillflow.operators.forecast import forecast_errors
+from tillflow.plans.analytics import calibration, demand_forecast_of, funnel
 from tillflow.plans.reporting import churn_kpis_of, score_histogram_of
 
 UTC = dt.timezone.utc
@@ -338,6 +339,52 @@ def test_forecast_matches_numpy_least_squares(spark):
         assert math.isclose(got[d], f, rel_tol=1e-9, abs_tol=1e-9)
 
 
+def test_forecast_errors_use_only_earlier_days(spark):
+    origin, rng = dt.date(2025, 9, 1), random.Random(8)
+    first = {1: dt.date(2025, 7, 3), 2: dt.date(2025, 8, 29), 3: dt.date(2025, 9, 2)}
+    counts = {}
+    for product, start in first.items():
+        for i in range(90):
+            counts[product, start + dt.timedelta(days=i)] = rng.randint(0, 5) if i else 2
+    lines = [(p, d) for (p, d), n in counts.items() for _ in range(n)]
+    valid = spark.createDataFrame(lines, "product_id long, event_date date")
+    products = spark.createDataFrame([(1, "Toys"), (2, "Games"), (3, "Late")], "product_id long, category string")
+    got = {r.category: r for r in forecast_errors(valid, products, [origin]).collect()}
+    assert set(got) == {"Toys", "Games"}  # nothing was sold of the third before the origin
+
+    def row(d):
+        return [1, (d - dt.date(2024, 1, 1)).days] + [float(d.weekday() == k) for k in range(1, 7)]
+
+    horizon = [origin + dt.timedelta(days=i) for i in range(28)]
+    for product, name in ((1, "Toys"), (2, "Games")):
+        y = [counts.get((product, d), 0) for d in horizon]
+        naive = [counts.get((product, origin - dt.timedelta(days=7 - i % 7)), 0) for i in range(28)]
+        assert got[name].actual_lines == sum(y)
+        assert math.isclose(got[name].naive_mae, np.abs(np.subtract(naive, y)).mean())
+    past = [first[1] + dt.timedelta(days=i) for i in range((origin - first[1]).days)]
+    beta = np.linalg.lstsq(np.array([row(d) for d in past]), np.array([counts[1, d] for d in past]), rcond=None)[0]
+    forecast = np.array([row(d) for d in horizon]) @ beta
+    assert math.isclose(got["Toys"].forecast_lines, forecast.sum(), rel_tol=1e-6)
+    assert math.isclose(got["Toys"].mae, np.abs(forecast - [counts[1, d] for d in horizon]).mean(), rel_tol=1e-6)
+    assert got["Games"].forecast_lines is None and got["Games"].mae is None  # three days do not fix eight terms
+
+
+def test_calibration_deciles_with_ties(spark):
+    rng = random.Random(4)
+    rows = [(rng.choice([0.1, 0.1, 0.1, 0.25, rng.random()]), rng.random() < 0.3) for _ in range(203)]
+    got = {r.decile: r for r in calibration(spark.createDataFrame(rows, "fraud_score double, is_fraud boolean")).collect()}
+    scores = sorted(s for s, _ in rows)
+    edges = [scores[-(-i * len(scores) // 10) - 1] for i in range(1, 10)]
+    want = {}
+    for score, fraud in rows:
+        want.setdefault(1 + sum(e < score for e in edges), []).append((score, fraud))
+    assert got.keys() == want.keys()
+    for decile, members in want.items():
+        assert (got[decile].payments, got[decile].frauds) == (len(members), sum(f for _, f in members))
+        assert math.isclose(got[decile].mean_score, sum(s for s, _ in members) / len(members))
+        assert math.isclose(got[decile].gap, got[decile].fraud_rate - got[decile].mean_score, abs_tol=1e-12)
+
+
 def test_prior_totals_against_brute_force(spark):
     rng = random.Random(2)
     rows = []

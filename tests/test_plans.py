@@ -6,7 +6,7 @@ import re
 
 from tillflow.operators.history import scd2_apply
 from tillflow.operators.sessions import click_sessions
-from tillflow.plans import medallion
+from tillflow.plans import analytics, medallion, quality
 from tillflow.sources.raw import RawSource
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
@@ -46,3 +46,9 @@ def test_sessions_shuffle_events_once(spark, sf0001):
     exchanges = re.findall(r"\) Exchange\nInput \[\d+\]: \[([^\]]*)\]", text)
     # Whole events, known by their page, move once; the rest are times per bucket.
     assert exchanges and sum("page_url" in columns for columns in exchanges) == 1
+
+
+def test_funnel_and_quality_report_share_reads(spark, sf0001):
+    # One read per funnel step; per table one read for all rules on single rows.
+    assert len(re.findall(r"^\(\d+\) Scan parquet", plan(analytics.purchase_funnel(spark, sf0001)), re.M)) == 4
+    assert len(re.findall(r"^\(\d+\) Scan parquet", plan(quality.dq_report(spark, sf0001)), re.M)) <= 16

@@ -5,6 +5,7 @@ from __future__ import annotations
 import zoneinfo
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -172,39 +173,49 @@ class Rule:
     parent: tuple[str, str] | None = None  # foreign keys: (table, column)
 
 
-def _one(df: DataFrame, rule: Rule, checked, failed) -> DataFrame:
-    return df.agg(checked.alias("checked"), failed.alias("failed")).select(
+def _verdict(rule: Rule, checked, failed) -> F.Column:
+    return F.struct(
         F.lit(rule.rule).alias("rule"),
         F.lit(rule.table).alias("table_name"),
         F.lit(rule.column).cast("string").alias("column_name"),
-        F.col("checked").cast("long").alias("checked"),
-        F.coalesce(F.col("failed"), F.lit(0)).cast("long").alias("failed"),
+        F.coalesce(checked, F.lit(0)).cast("long").alias("checked"),
+        F.coalesce(failed, F.lit(0)).cast("long").alias("failed"),
     )
 
 
+def _row_failures(rule: Rule) -> F.Column | None:
+    """Failed rows of a rule that looks at one row at a time; None for others."""
+    if rule.rule == "not_null":
+        return F.count_if(F.col(rule.column).isNull())
+    if rule.rule == "range":
+        return F.count_if(F.col(rule.column) < F.lit(rule.low))
+    if rule.rule == "non_empty":
+        return F.when(F.count(F.lit(1)) == 0, 1).otherwise(0)
+    return None
+
+
 def dq_report(tables: dict[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
     """Rows checked, rows failed and a verdict per rule.
 
     not_null counts NULLs; unique counts rows whose non-NULL value is on
     another row too; range counts non-NULL values below the floor;
     foreign_key counts non-NULL values missing from the parent column;
-    non_empty fails (1) on an empty table.  Every count is a distributed
-    aggregate; only the scorecard rows are produced.
+    non_empty fails (1) on an empty table.  Rules on single rows share one
+    read of their table.  Every count is a distributed aggregate; only the
+    scorecard rows are produced.
     """
+    n = F.count(F.lit(1))
     parts = []
+    by_table: dict[str, list[F.Column]] = {}
     for r in rules:
         df = tables[r.table]
-        n = F.count(F.lit(1))
-        if r.rule == "not_null":
-            parts.append(_one(df, r, n, F.count_if(F.col(r.column).isNull())))
-        elif r.rule == "range":
-            parts.append(_one(df, r, n, F.count_if(F.col(r.column) < F.lit(r.low))))
-        elif r.rule == "non_empty":
-            parts.append(_one(df, r, n, F.when(n == 0, 1).otherwise(0)))
+        failed = _row_failures(r)
+        if failed is not None:
+            by_table.setdefault(r.table, []).append(_verdict(r, n, failed))
         elif r.rule == "unique":
-            per_key = df.groupBy(F.col(r.column).alias("_key")).agg(F.count(F.lit(1)).alias("_k"))
+            per_key = df.groupBy(F.col(r.column).alias("_key")).agg(n.alias("_k"))
             dup = F.col("_key").isNotNull() & (F.col("_k") > 1)
-            parts.append(_one(per_key, r, F.sum("_k"), F.sum(F.when(dup, F.col("_k")))))
+            parts.append(per_key.agg(F.array(_verdict(r, F.sum("_k"), F.sum(F.when(dup, F.col("_k"))))).alias("_v")))
         elif r.rule == "foreign_key":
             ptable, pcol = r.parent
             parent = (
@@ -215,13 +226,12 @@ def dq_report(tables: dict[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
             )
             linked = df.join(parent, F.col(r.column) == F.col("_parent_key"), "left")
             missing = F.col(r.column).isNotNull() & F.col("_found").isNull()
-            parts.append(_one(linked, r, n, F.count_if(missing)))
+            parts.append(linked.agg(F.array(_verdict(r, n, F.count_if(missing))).alias("_v")))
         else:
             raise ValueError(f"unknown rule {r.rule}")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("passed", F.col("failed") == 0)
+    parts += [tables[name].agg(F.array(*verdicts).alias("_v")) for name, verdicts in by_table.items()]
+    out = reduce(DataFrame.unionByName, parts)
+    return out.select(F.inline("_v")).withColumn("passed", F.col("failed") == 0)
 
 
 # The declared checks on the raw sources.

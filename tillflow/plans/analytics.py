@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from tillflow.functions import clean_code, clean_event_type, utc_date
 from tillflow.operators.cleaning import dim_customer, dim_product
-from tillflow.operators.forecast import demand_forecast_of
+from tillflow.operators.forecast import demand_forecast_of, forecast_errors
+from tillflow.operators.drift import exact_quantiles
 from tillflow.operators.history import apply_changes_to_touched, change_audit, change_rows, scd2_apply
-from tillflow.operators.quality import with_usd_rate
+from tillflow.operators.quality import normalize_currency, with_usd_rate
 from tillflow.operators.ranking import ranking_metrics
 from tillflow.operators.running import prior_totals
 from tillflow.operators.sessions import click_sessions, session_summary as summarize_sessions
@@ -33,43 +34,31 @@ def funnel(events: DataFrame, steps=FUNNEL_STEPS, user: str = "user_id", ts: str
     """Users reaching each step in time order, with conversion rates.
 
     A user reaches step 1 at its earliest event of that type and step n at
-    its earliest event of type n at or after reaching step n-1.  Each step is
-    one aggregate and one join on the user, so a very active user is split
-    across tasks by adaptive skew handling rather than sorted in one task.
+    its earliest event of type n at or after reaching step n-1.  One row per
+    user gains the time of each step in turn, each by one read of the events of
+    that type, and a single aggregate counts all steps.
     """
-    spark = events.sparkSession
-    typed = events.select(user, ts, clean_event_type("event_type").alias("_et")).where(F.col("_et").isin(*steps))
-    reached = typed.where(F.col("_et") == steps[0]).groupBy(user).agg(F.min(ts).alias("_at"))
-    levels = [reached]
-    for step in steps[1:]:
-        prev = levels[-1]
-        nxt = (
-            typed.where(F.col("_et") == step)
-            .join(prev, user)
-            .where(F.col(ts) >= F.col("_at"))
-            .groupBy(user)
-            .agg(F.min(ts).alias("_at"))
+    typed = events.select(user, ts, clean_event_type("event_type").alias("_type"))
+    users = typed.where(F.col("_type") == steps[0]).groupBy(user).agg(F.min(ts).alias("_at1"))
+    for n, step in enumerate(steps[1:], start=2):
+        reached = [f"_at{i}" for i in range(1, n)]
+        hits = typed.where(F.col("_type") == step).select(F.col(user).alias("_user"), F.col(ts).alias("_ts"))
+        later = (F.col(user) == F.col("_user")) & (F.col("_ts") >= F.col(reached[-1]))
+        users = users.join(hits, later, "left").groupBy(user, *reached).agg(F.min("_ts").alias(f"_at{n}"))
+    counts = users.agg(*[F.count(f"_at{n}").alias(f"_n{n}") for n in range(1, len(steps) + 1)])
+
+    def row(n: int, step: str) -> F.Column:
+        reached = F.col(f"_n{n}")
+        previous = F.try_divide(reached.cast("double"), F.col(f"_n{n - 1}")) if n > 1 else F.lit(None).cast("double")
+        return F.struct(
+            F.lit(n).alias("step_no"),
+            F.lit(step).alias("step"),
+            reached.alias("users"),
+            previous.alias("conversion_from_previous"),
+            F.try_divide(reached.cast("double"), F.col("_n1")).alias("conversion_from_start"),
         )
-        levels.append(nxt)
-    counts = None
-    for i, (step, level) in enumerate(zip(steps, levels), start=1):
-        c = level.agg(F.count(F.lit(1)).alias("users")).select(
-            F.lit(i).alias("step_no"), F.lit(step).alias("step"), "users"
-        )
-        counts = c if counts is None else counts.unionByName(c)
-    # Four rows: the ordered window below runs on a handful of rows only.
-    w = Window.orderBy("step_no")
-    first = F.first("users").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    return counts.select(
-        F.col("step_no").cast("int").alias("step_no"),
-        "step",
-        F.col("users").cast("long").alias("users"),
-        F.try_divide(F.col("users").cast("double"), F.lag("users").over(w)).alias("conversion_from_previous"),
-        F.try_divide(F.col("users").cast("double"), first).alias("conversion_from_start"),
-    ).withColumn(
-        "conversion_from_previous",
-        F.when(F.col("step_no") == 1, F.lit(None).cast("double")).otherwise(F.col("conversion_from_previous")),
-    )
+
+    return counts.select(F.inline(F.array(*[row(n, step) for n, step in enumerate(steps, start=1)])))
 
 
 def human_logged_in(clicks: DataFrame) -> DataFrame:
@@ -214,7 +203,39 @@ def fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def calibration(scored: DataFrame, score: str = "fraud_score", label: str = "is_fraud") -> DataFrame:
+    """Mean score next to the observed rate per score decile; equal scores share
+    a decile.  No scores, no rows."""
+    edges = exact_quantiles(scored.select(F.lit(score).alias("measure"), score), ["measure"], score).get((score,), [])
+    below = [(F.col(score) > F.lit(edge)).cast("int") for edge in edges]
+    return (
+        scored.where(F.col(score).isNotNull())
+        .groupBy(sum(below, F.lit(1)).alias("decile"))
+        .agg(
+            F.count(F.lit(1)).alias("payments"),
+            F.avg(score).alias("mean_score"),
+            F.count_if(F.col(label)).alias("frauds"),
+        )
+        .withColumn("fraud_rate", F.col("frauds") / F.col("payments"))
+        .withColumn("gap", F.col("fraud_rate") - F.col("mean_score"))
+    )
+
+
+def fraud_model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the fraud scores of later payments can be read as probabilities."""
+    return calibration(fraud_model(spark, data_dir))
+
+
 # -------------------------------------------------------------------- forecast
+BACKTEST_ORIGINS = tuple(dt.date(2025, month, 1) for month in range(7, 13))
+
+
+def demand_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors the demand forecast would have made in the second half of 2025."""
+    raw = RawSource(spark, data_dir)
+    return forecast_errors(valid_order_lines(raw), dim_product(raw.products), BACKTEST_ORIGINS)
+
+
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = RawSource(spark, data_dir)
     return demand_forecast_of(valid_order_lines(raw), dim_product(raw.products))
@@ -408,23 +429,15 @@ def scd2_replay_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- approximate
-EXACT_BELOW = 150
-
+def approx_daily_buyers_of(valid: DataFrame, log_entries: int = 14) -> DataFrame:
+    """Lines and estimated distinct buyers per day, in one pass.
 
-def approx_daily_buyers_of(valid: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Lines and HyperLogLog distinct buyers per day; days whose estimate is
-    small are recounted exactly (they are small, so the recount is cheap)."""
-    est = valid.groupBy("event_date").agg(
-        F.count(F.lit(1)).alias("lines"), F.approx_count_distinct("customer_id", rsd).alias("_approx")
-    )
-    small = est.where(F.col("_approx") <= EXACT_BELOW).select("event_date")
-    exact = (
-        valid.join(F.broadcast(small), "event_date", "left_semi")
-        .groupBy("event_date")
-        .agg(F.countDistinct("customer_id").alias("_exact"))
-    )
-    return est.join(exact, "event_date", "left").select(
-        "event_date", "lines", F.coalesce("_exact", "_approx").cast("long").alias("buyers_approx")
+    A theta sketch of 2^14 entries counts exactly while they suffice, and has a
+    standard error of about 0.8 % beyond.
+    """
+    return valid.groupBy("event_date").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.theta_sketch_estimate(F.theta_sketch_agg("customer_id", log_entries)).alias("buyers_approx"),
     )
 
 
@@ -591,3 +604,31 @@ def customers_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(F.col("valid_from") > F.lit(LOAD_TS)).alias("changed"),
         )
     )
+
+
+# ---------------------------------------------------------------- star schema
+SALES_BY_COUNTRY = """
+SELECT CASE grouping_id() WHEN 0 THEN 'category' WHEN 1 THEN 'country' ELSE 'month' END AS level,
+       month, country, category,
+       sum(total_usd) AS revenue_usd, count(DISTINCT order_id) AS orders, count(DISTINCT customer_id) AS buyers
+FROM (
+    SELECT CAST(trunc(l.event_date, 'month') AS DATE) AS month, c.country, p.category, l.total_usd, l.order_id,
+           l.customer_id
+    FROM staged_usd_lines l
+    JOIN silver_dim_customer c ON l.customer_id = c.customer_id
+    JOIN silver_dim_product p ON l.product_id = p.product_id
+)
+GROUP BY GROUPING SETS ((month, country, category), (month, country), (month))
+"""
+
+
+def sales_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly US-dollar sales per country and category, with subtotals, in SQL
+    over the published dimensions and the staged order lines."""
+    raw = RawSource(spark, data_dir)
+    lake = lake_for(spark, data_dir, "sales_by_country")
+    lake.publish(dim_customer(raw.customers, LOAD_TS), "silver", "dim_customer")
+    lake.publish(dim_product(raw.products), "silver", "dim_product")
+    lake.register_views()
+    normalize_currency(valid_order_lines(raw), raw.fx_rates).createOrReplaceTempView("staged_usd_lines")
+    return spark.sql(SALES_BY_COUNTRY)

@@ -333,3 +333,16 @@ class Lake:
             for name, is_dir in self._list(f"{self.root}/{layer}")
             if is_dir and self.exists(layer, name)
         )
+
+    def register_views(self, layers: Iterable[str] = ("bronze", "silver", "gold")) -> list[str]:
+        """Make the published tables readable in SQL as ``<layer>_<table>``.
+
+        The names belong to the session and show the versions current now;
+        registering again, also for another lake, replaces them.
+        """
+        names = []
+        for layer in layers:
+            for name in self.tables(layer):
+                self.read(layer, name).createOrReplaceTempView(f"{layer}_{name}")
+                names.append(f"{layer}_{name}")
+        return names
