@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from tests.frames import assert_same_rows, duck, duck_rows, spark_rows
 from tillflow.operators import churn as C
 from tillflow.operators import drift as D
-from tillflow.plans import analytics, churn, drift, medallion
+from tillflow.plans import analytics, churn, drift, medallion, quality
 from tillflow.plans.sql import reference_sql
-from tillflow.sources.lake import Lake
+from tillflow.sources.lake import Lake, lake_for
 from tillflow.sources.raw import RAW_TABLES, RawSource
 from tillflow.streaming import jobs
 
@@ -341,3 +341,34 @@ def test_stream_ingest_rerun_adds_nothing(spark, sf0001):
     first = streams.stream_click_ingest(spark, sf0001).count()
     again = streams.stream_click_ingest(spark, sf0001).count()
     assert first == again == RawSource(spark, sf0001).clickstream.count()
+
+
+def test_quality_gate_keeps_tables_of_failing_sources(spark, sf0001):
+    shares = {}
+    for _, table, _, checked, failed, _ in duck_rows(duck(sf0001), reference_sql("quality_scorecard")):
+        shares.setdefault(table, []).append(failed / checked if checked else failed)
+    lake = lake_for(spark, sf0001, "dq_gate")
+    names = {"customers": "dim_customer", "products": "dim_product", "purchases": "fact_orders",
+             "payments": "payments", "clickstream": "fact_clickstream_sessions"}
+    published = set()
+    for limit in (1.0, 0.05, 0.0):
+        before = {t: lake.current_path("silver", n) for t, n in names.items()}
+        got = {r.table_name: r for r in quality.dq_gated_publish(spark, sf0001, limit).collect()}
+        assert got.keys() == shares.keys()
+        for table, row in got.items():
+            over = sum(s > limit for s in shares[table])
+            assert (row.rules, row.rules_over_limit, row.published) == (len(shares[table]), over, over == 0)
+            assert abs(row.worst_share - max(shares[table])) < 1e-12
+            assert (lake.current_path("silver", names[table]) != before[table]) == row.published
+        passed = {t for t, r in got.items() if r.published}
+        assert not published or passed <= published  # a lower limit publishes nothing more
+        published = passed
+
+
+def test_quality_gate_withholds_an_empty_source(spark):
+    report = spark.createDataFrame(
+        [("non_empty", "products", 0, 1), ("unique", "products", 0, 0)],
+        "rule string, table_name string, checked long, failed long",
+    )
+    row = quality.quality_gate(report, 0.99).collect()[0]
+    assert (row.rules_over_limit, row.worst_share, row.published) == (1, 1.0, False)

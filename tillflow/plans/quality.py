@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.operators import quality as Q
-from tillflow.operators.cleaning import dim_product
-from tillflow.plans.medallion import publish_by_reason, valid_order_lines
+from tillflow.operators.cleaning import dim_customer, dim_product
+from tillflow.operators.sessions import click_sessions
+from tillflow.plans.medallion import LOAD_TS, publish_by_reason, valid_order_lines
 from tillflow.sources.lake import lake_for
 from tillflow.sources.raw import RawSource
 
@@ -33,6 +34,51 @@ def dq_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.dq_report(tables, Q.DEFAULT_RULES)
 
 
+FAILED_SHARE_LIMIT = 0.05
+
+
+def quality_gate(report: DataFrame, limit: float = FAILED_SHARE_LIMIT) -> DataFrame:
+    """Per source table, whether every rule fails on at most ``limit`` of its rows.
+
+    A rule that had no rows to check counts with its failures, so an empty
+    source fails its rule against emptiness in full."""
+    share = F.when(F.col("checked") == 0, F.col("failed").cast("double")).otherwise(
+        F.try_divide(F.col("failed").cast("double"), F.col("checked"))
+    )
+    return (
+        report.withColumn("_share", share)
+        .groupBy("table_name")
+        .agg(
+            F.count(F.lit(1)).alias("rules"),
+            F.count_if(F.col("_share") > limit).alias("rules_over_limit"),
+            F.max("_share").alias("worst_share"),
+        )
+        .withColumn("published", F.col("rules_over_limit") == 0)
+    )
+
+
+def dq_gated_publish(spark: SparkSession, data_dir: str, limit: float = FAILED_SHARE_LIMIT) -> DataFrame:
+    """Publish the silver tables of the sources that pass the gate.
+
+    The tables of other sources stay as earlier runs left them.  Every rule's
+    result is written to ``silver.dq_report`` first."""
+    lake = lake_for(spark, data_dir, "dq_gate")
+    lake.publish(dq_report(spark, data_dir), "silver", "dq_report")
+    verdicts = quality_gate(lake.read("silver", "dq_report"), limit)
+    raw = RawSource(spark, data_dir)
+    tables = {
+        "customers": ("dim_customer", lambda: dim_customer(raw.customers, LOAD_TS)),
+        "products": ("dim_product", lambda: dim_product(raw.products)),
+        "purchases": ("fact_orders", lambda: valid_order_lines(raw)),
+        "payments": ("payments", lambda: raw.payments.dropDuplicates(["payment_id"])),
+        "clickstream": ("fact_clickstream_sessions", lambda: click_sessions(raw.clickstream)),
+    }
+    for row in verdicts.where("published").select("table_name").collect():  # one row per source
+        name, rows = tables[row.table_name]
+        lake.publish(rows(), "silver", name)
+    return verdicts
+
+
 def conform_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conformed lines (passing and failing) after writing the passing lines
     and the quarantine of failing ones from a single pass."""
