@@ -280,6 +280,28 @@ def test_change_audit_counts_opened_versions(spark, sf0001):
     assert sum(audit.get(k, 0) for k in ("new_key", "email", "name", "email_and_name")) == opened
 
 
+def test_streams_take_a_backlog_in_any_file_order(spark, sf0001, monkeypatch):
+    from tillflow.plans import streams
+
+    monkeypatch.setattr(streams, "FILES_PER_BATCH", 1)
+    parts = _landing(spark, sf0001)
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.symlink(_stage(parts, 2), os.path.join(folder, "clickstream.parquet"))
+    for i in (1, 0):
+        _stage(parts, i)
+    arrived = os.path.join(parts, "arrived")
+    for name in os.listdir(arrived):  # the latest events lie in the oldest file
+        os.utime(os.path.join(arrived, name), (1_700_000_000 - 60 * int(name[0]),) * 2)
+    con = duck(sf0001)
+    for job, sql in (
+        (streams.stream_dedup_late, "on_time_unique_clicks"),
+        (streams.stream_hourly_traffic, "hourly_event_counts"),
+        (streams.stream_sessions, "on_time_sessions"),
+        (streams.stream_sessions_closed, "closed_sessions"),
+    ):
+        assert_same_rows(spark_rows(job(spark, folder)), duck_rows(con, reference_sql(sql)))
+
+
 def test_stream_daily_sales_resumes_and_equals_batch(spark, sf0001):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     lines = RawSource(spark, sf0001).purchases
