@@ -2,8 +2,10 @@
 
 import random
 
+import pyarrow as pa
+
 from tillflow.llm.language import UNKNOWN, identify_language, keep_identified, learn_languages
-from tillflow.llm.toxicity import learn_toxicity, score_toxicity
+from tillflow.llm.toxicity import _origins, learn_toxicity, score_toxicity
 
 # Languages and insults made up for the test.
 SYLLABLES = {"north": ["ka", "tor", "vin", "ske", "ral"], "south": ["mio", "lua", "zée", "pao", "nui"]}
@@ -57,6 +59,28 @@ def test_toxicity_of_unseen_texts(spark):
     assert all(0 <= r["score"] < 0.7 for r in score_toxicity(odd, model).collect())
 
 
+def test_toxic_words_are_found_in_any_number_of_texts(spark):
+    rng = random.Random(3)
+    rows = []
+    for i in range(10_000):
+        toxic = int(i % 8 == 0)
+        # Most toxic texts hold the insult, and so does one of 175 ordinary ones.
+        insult = INSULTS[0] if (i % 5 if toxic else i % 175 == 1) else ""
+        rows.append((f"{sentence(rng, 'north', 6)} {insult} {sentence(rng, 'north', 6)}", toxic))
+    rows += [(f"{sentence(rng, 'north', 6)} umbrella {sentence(rng, 'north', 6)}", 1)] * 400
+    model = learn_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
+    assert INSULTS[0].encode() in model.toxic
+    assert b"umbrella" not in model.toxic  # one text, copied
+
+
+def test_copies_share_an_origin():
+    passage = "the quick brown fox jumps over the lazy dog"
+    same = _origins(pa.array([passage, "x", passage.upper(), "", None, "x", passage + "!", "short text"]))
+    assert same[0] == same[2] and same[1] == same[5] and same[3] == same[4]
+    assert len({same[0], same[1], same[3], same[7]}) == 4
+    assert (_origins(pa.array(["x", passage])) == same[[1, 0]]).all()
+
+
 def test_nothing_labelled(spark):
     model = learn_toxicity(spark.createDataFrame([], "text string, toxic int"))
     found = score_toxicity(spark.createDataFrame([(1, "grobnak")], "doc_id long, text string"), model).first()

@@ -31,6 +31,8 @@ GRAMS = (6, 8)
 SHARED = 4
 LEAST_TEXTS = 5
 CONTRAST = 50
+ORIGIN_STEPS = (1, 2, 4, 8)
+ONE = 1 << 24
 TOXIC_BYTES = 16_384
 CALIBRATION_ROWS = 20_000
 WINDOW_BYTES = 48
@@ -64,33 +66,59 @@ def _grams(text: str) -> tuple[np.ndarray, list[np.ndarray]]:
     return data, codes
 
 
-def _gram_counts(texts: pa.Array, toxic: pa.Array) -> dict:
-    """Per gram: toxic and ordinary texts holding it, and marks of the toxic ones.
+def _origins(texts: pa.Array) -> np.ndarray:
+    """Per text a number that copies and most near copies share: the smallest
+    hash of its passages of 16 bytes.  Shorter texts are a passage each."""
+    found = np.zeros(len(texts), np.uint64)
+    for row, data, ends in text_bytes(pc.utf8_lower(texts), 1_000_000):
+        # Zeros after each text keep passages from reaching into the next one.
+        gap = sum(ORIGIN_STEPS) + 1
+        starts = np.append(0, ends[:-1])
+        shift = gap * np.arange(len(ends))
+        code = np.zeros(len(data) + gap * len(ends), np.uint64)
+        code[np.arange(len(data)) + np.repeat(shift, ends - starts)] = data
+        for step in ORIGIN_STEPS:
+            code[:-step] = code[:-step] * np.uint64(0x9E3779B97F4A7C15 + 2 * step) + code[step:]
+        code ^= code >> np.uint64(29)
+        code *= np.uint64(0xBF58476D1CE4E5B9)
+        code ^= code >> np.uint64(32)
+        first = starts + shift
+        last = np.maximum(first + 1, ends + shift - gap + 1)
+        found[row : row + len(ends)] = np.minimum.reduceat(code, np.column_stack([first, last]).ravel())[::2]
+    return found.view(np.int64)
+
+
+def _gram_counts(texts: pa.Array, toxic: pa.Array, weights: pa.Array) -> dict:
+    """Per gram: summed weights of the toxic and of the ordinary texts holding it,
+    and marks of the toxic ones.
 
     A text's mark is one of 64 bits, chosen by its smallest hashed gram, which
-    copies and near copies share; many bits therefore mean many different texts.
+    copies and near copies share.  A few bits tell a few different texts from the
+    variants of one; larger numbers are left to the weights.
     """
-    grams, marks, labels = [], [], []
-    for text, label in zip(texts.to_pylist(), toxic.to_pylist()):
+    grams, shares, labels, marks = [], [], [], []
+    for text, label, weight in zip(texts.to_pylist(), toxic.to_pylist(), weights.to_pylist()):
         own = np.unique(np.concatenate(_grams(text)[1]))
         own = own[own != 0]
-        if len(own):
-            hashed = own.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-            bit = np.uint64(1) << ((hashed.min() ^ (hashed.min() >> np.uint64(29))) & np.uint64(63))
-            grams.append(own)
-            marks.append(np.full(len(own), bit if label else 0, np.uint64))
-            labels.append(np.full(len(own), label, np.int64))
+        if not len(own):
+            continue
+        hashed = own.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        bit = np.uint64(1) << ((hashed.min() ^ (hashed.min() >> np.uint64(29))) & np.uint64(63))
+        marks.append(np.full(len(own), bit if label else 0, np.uint64))
+        grams.append(own)
+        shares.append(np.full(len(own), weight, np.int64))
+        labels.append(np.full(len(own), weight * label, np.int64))
     if not grams:
         return {"gram": [], "toxic_texts": [], "ordinary_texts": [], "marks": []}
-    values, marks, labels = np.concatenate(grams), np.concatenate(marks), np.concatenate(labels)
+    values, shares, labels, marks = map(np.concatenate, (grams, shares, labels, marks))
     order = np.argsort(values, kind="stable")
-    values, marks, labels = values[order], marks[order], labels[order]
+    values, shares, labels, marks = values[order], shares[order], labels[order], marks[order]
     first = np.flatnonzero(np.append(True, values[1:] != values[:-1]))
     toxic_texts = np.add.reduceat(labels, first)
     return {
         "gram": values[first],
         "toxic_texts": toxic_texts,
-        "ordinary_texts": np.diff(np.append(first, len(values))) - toxic_texts,
+        "ordinary_texts": np.add.reduceat(shares, first) - toxic_texts,
         "marks": np.bitwise_or.reduceat(marks, first).view(np.int64),
     }
 
@@ -204,27 +232,43 @@ def _logistic(features: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:
 def learn_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
     """Train on rows with a text and a label of 0 or 1; other rows are ignored.
 
-    Counts cover all labelled rows.  The toxic dictionary takes the 16 KB of
+    Counts cover all labelled rows; copies and near copies with one label share
+    the weight of one text, so rates compare different texts however many there
+    are.  The toxic dictionary takes the 16 KB of
     telling passages found in most texts, the ordinary one 64 KB of passages from
     different texts, and the calibration at most 20,000 rows, chosen by a hash of
     the text.  Without toxic examples every text scores low.
     """
+    schema = "text string, toxic int, origin long"
+
+    def with_origin(texts, toxic) -> dict:
+        return {"text": texts, "toxic": toxic, "origin": _origins(texts)}
+
     rows = stored(
-        labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic")).where(
-            "text is not null and toxic in (0, 1)"
-        )
+        labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic"))
+        .where("text is not null and toxic in (0, 1)")
+        .mapInArrow(per_batch(with_origin, ["text", "toxic"], schema), schema)
     )
     totals = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
     toxic_texts, ordinary_texts = totals.get(1, 0), totals.get(0, 0)
 
+    copied = stored(rows.groupBy("toxic", "origin").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1"))
+    spare = {r["toxic"]: r["n"] for r in copied.groupBy("toxic").agg(F.sum(F.col("copies") - 1).alias("n")).collect()}
+    toxic_origins, ordinary_origins = toxic_texts - spare.get(1, 0), ordinary_texts - spare.get(0, 0)
+
+    # Whole numbers add up alike in any order.
+    weight = F.ceil(F.lit(ONE) / F.coalesce("copies", F.lit(1))).alias("weight")
+    weighted = rows.join(copied, ["toxic", "origin"], "left").select("text", "toxic", weight)
     schema = "gram long, toxic_texts long, ordinary_texts long, marks long"
-    different = -64 * F.log(1 - F.least(F.bit_count("marks"), F.lit(63)) / 64)
+    more_often = F.col("t") * max(1, ordinary_origins) > CONTRAST * (F.col("o") + 0.5) * max(1, toxic_origins)
     telling = (
-        rows.mapInArrow(per_batch(_gram_counts, ["text", "toxic"], schema), schema)
+        weighted.mapInArrow(per_batch(_gram_counts, ["text", "toxic", "weight"], schema), schema)
         .groupBy("gram")
-        .agg(F.sum("toxic_texts").alias("t"), F.sum("ordinary_texts").alias("o"), F.bit_or("marks").alias("marks"))
-        .withColumn("t", F.least("t", different))
-        .where((F.col("t") >= LEAST_TEXTS) & (F.col("t") * max(1, ordinary_texts) > CONTRAST * (F.col("o") + 0.5) * max(1, toxic_texts)))
+        .agg(
+            (F.sum("toxic_texts") / ONE).alias("t"), (F.sum("ordinary_texts") / ONE).alias("o"),
+            F.bit_count(F.bit_or("marks")).alias("different"),
+        )
+        .where((F.col("t") >= LEAST_TEXTS) & (F.col("different") >= LEAST_TEXTS) & more_often)
         .orderBy(F.desc("t"), "gram")
         .limit(TOXIC_BYTES)
     )
