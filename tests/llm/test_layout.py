@@ -83,6 +83,18 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mix_sources(docs.where("false")).count() == 0
 
 
+def test_small_sources_meet_their_targets(spark):
+    # One source has nearly all words; the others have 1, 5 and 300.
+    rows = [(i, "w " * 500, "large") for i in range(2000)] + [(-1, "w", "a"), (-2, "w " * 5, "b")]
+    rows += [(-i, "w " * 10, None) for i in range(3, 33)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found: dict = {}
+    for r in mixing.mix_sources(docs, slots=2000).collect():
+        found.setdefault((r["source_size"], r["target"]), []).append(r["taken"])
+    assert sorted(size for size, _ in found) == [1, 5, 300, 1_000_000]
+    assert all(abs(sum(taken) - target) <= 1 + 0.01 * target for (_, target), taken in found.items())
+
+
 def test_hilbert_neighbours_touch(spark):
     cells = spark.createDataFrame(list(itertools.product(range(4), range(4), range(4))), "a int, b int, c int")
     path = cells.withColumn("h", sharding.hilbert_index(["a", "b", "c"], bits=2)).orderBy("h").collect()

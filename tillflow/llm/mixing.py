@@ -1,11 +1,12 @@
 """Mixing sources to target weights with a low-discrepancy schedule.
 
-The mix is a schedule of equal slots.  Slot i gets the golden-ratio point
+The mix is a schedule of slots.  Slot i gets the golden-ratio point
 ``frac((i + 1/2) * phi)``, which falls into one source's share of the unit
 interval, so every stretch of the schedule holds the sources in nearly their
 target proportions.  Each source's documents are shuffled and cut into blocks
-of as many words as a slot takes; its first slot takes its first block, and so
-on, starting over when the blocks run out.
+of as many words as its slots take; its first slot takes its first block, and so
+on, starting over when the blocks run out.  Small sources have smaller blocks,
+so that each source has many slots and comes close to its target.
 
 Everything is a DataFrame expression.  Running totals inside a source are
 computed in parallel hash ranges, so one source may hold most documents.
@@ -22,6 +23,8 @@ from tillflow.llm.tables import running_total, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 SLOTS = 1 << 18
+# Slots of the smallest source, and the parts of a word that blocks are measured in.
+LEAST_SLOTS = 1 << 10
 GOLDEN = 0.6180339887498949
 
 
@@ -59,17 +62,18 @@ def source_targets(
 
 
 def slot_sources(targets: DataFrame, slots: int) -> DataFrame:
-    """``slot`` and ``source_no`` for ``slots`` points of the golden-ratio sequence.
+    """``slot`` and ``source_no`` for ``slots`` points of the golden-ratio sequence,
+    dealt in proportion to the column ``turns``.
 
     The unit interval is cut into 1024 cells so that points meet the sources of
     their own cell in an equality join.
     """
     cells = 1024
     order = Window.partitionBy().orderBy("source_no")
-    after = F.coalesce(F.sum("target").over(order.rowsBetween(1, Window.unboundedFollowing)), F.lit(0.0))
+    after = F.coalesce(F.sum("turns").over(order.rowsBetween(1, Window.unboundedFollowing)), F.lit(0.0))
     shares = (
-        targets.where("target > 0")
-        .withColumn("end", 1 - after / F.sum("target").over(Window.partitionBy()))
+        targets.where("turns > 0")
+        .withColumn("end", 1 - after / F.sum("turns").over(Window.partitionBy()))
         .withColumn("start", F.lag("end", 1, 0.0).over(order))
         .select("source_no", "start", "end", F.explode(
             F.sequence(F.floor(F.col("start") * cells), F.least(F.floor(F.col("end") * cells), F.lit(cells - 1)))
@@ -93,9 +97,9 @@ def mix_sources(
 
     Returns per row: ``id_col``, ``size`` (runs without ASCII white space),
     ``source_size``, ``target`` (see :func:`source_targets`) and ``taken``
-    (words taken, repeats counted).  A block is as many words as make about
-    ``slots`` slots in the whole mix, so a source misses its target by a few
-    blocks at most.  No document is taken more than ``most_passes`` times; a slot
+    (words taken, repeats counted).  The mix has about ``slots`` slots, and more
+    where a source would have fewer than 1024 of its own, so every source misses
+    its target by less than a hundredth, besides rounding to whole words.  No document is taken more than ``most_passes`` times; a slot
     beyond that stays empty.  The same input and ``seed`` give the same mix.
 
     NULL and empty texts have size 0 and nothing is taken.  A NULL source is a
@@ -110,16 +114,23 @@ def mix_sources(
             F.xxhash64(F.lit(seed), id_col).alias("turn"),
         )
     )
-    targets = stored(source_targets(sizes, weights, total_share, most_passes))
-    wanted = targets.agg(F.sum("target")).first()[0] or 0.0
-    block = max(1, -(-int(wanted) // slots))
+    shares = stored(source_targets(sizes, weights, total_share, most_passes))
+    wanted = shares.agg(F.sum("target")).first()[0] or 1.0
+    parts = F.col("target") * LEAST_SLOTS
+    own_slots = F.greatest(F.lit(LEAST_SLOTS), F.col("target") * slots / wanted)
+    targets = stored(
+        shares.withColumn("length", F.greatest(F.ceil(parts / own_slots), F.lit(1)))
+        .withColumn("turns", parts / F.col("length"))
+    )
+    turns = targets.agg(F.sum("turns")).first()[0] or 0.0
 
+    length = F.col("length")
     rank = F.row_number().over(Window.partitionBy("source_no").orderBy("slot")) - 1
-    blocks = F.ceil(F.col("source_size") / block)
+    blocks = F.ceil(F.col("source_size") * LEAST_SLOTS / length)
     visits = (
-        slot_sources(targets, round(wanted / block))
+        slot_sources(targets, round(turns))
         .withColumn("rank", rank)
-        .join(targets.select("source_no", "source_size"), "source_no")
+        .join(targets.select("source_no", "source_size", "length"), "source_no")
         .where(F.col("rank") < most_passes * blocks)
         .groupBy("source_no", (F.col("rank") % blocks).alias("block"))
         .agg(F.count(F.lit(1)).alias("visits"))
@@ -127,17 +138,18 @@ def mix_sources(
 
     known = sizes.join(
         targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))
-    ).select("id", "size", "turn", "source_no", "source_size", "target")
+    ).select("id", "size", "turn", "source_no", "source_size", "target", "length")
     placed = running_total(known.where("size > 0"), ["source_no"], ["turn", "id"], "size", "start")
-    end = F.col("start") + F.col("size")
-    words = F.least(end, (F.col("block") + 1) * block) - F.greatest("start", F.col("block") * block)
+    start, end = F.col("start") * LEAST_SLOTS, (F.col("start") + F.col("size")) * LEAST_SLOTS
+    covered = F.least(end, (F.col("block") + 1) * length) - F.greatest(start, F.col("block") * length)
     taken = (
-        placed.withColumn("block", F.explode(F.sequence(F.floor(F.col("start") / block), F.floor((end - 1) / block))))
-        .withColumn("words", words)
+        placed.withColumn("block", F.explode(F.sequence(F.floor(start / length), F.floor((end - 1) / length))))
+        .withColumn("covered", covered)
         .join(visits, ["source_no", "block"], "left")
         # Within a source no two documents start at the same word.
         .groupBy("source_no", "start", "id", "size", "source_size", "target")
-        .agg(F.sum(F.col("words") * F.coalesce("visits", F.lit(0))).alias("taken"))
+        .agg(F.sum(F.col("covered") * F.coalesce("visits", F.lit(0))).alias("parts"))
+        .withColumn("taken", F.floor(F.col("parts") / LEAST_SLOTS + 0.5))
     )
     columns = [F.col("id").alias(id_col), "size", "source_size", "target"]
     nothing = known.where("size = 0").select(*columns, F.lit(0).cast("long").alias("taken"))
