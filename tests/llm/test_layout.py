@@ -80,6 +80,7 @@ def test_mix_meets_its_targets(spark):
         assert abs(sum(r["taken"] for r in found if abs(r["target"] - t) < 1e-6) - sum(x for x in target.values() if abs(x - t) < 1e-6)) < 40
     mixed = mixing.mixed_documents(docs.dropDuplicates())
     assert mixed.columns == docs.columns
+    assert {len(r["text"]) > 0 for r in mixed.collect()} == {True}  # some texts are empty
     assert mixing.mix_sources(docs.where("false")).count() == 0
 
 

@@ -159,11 +159,12 @@ def mix_sources(
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
     """The rows of ``docs``, each as often as the mix takes it: ``taken / size``
     rounded to whole documents, so 0 to ``most_passes`` times.  Takes the options
-    of :func:`mix_sources`.  Rows that share an id are repeated alike."""
+    of :func:`mix_sources`.  Rows that share an id are repeated alike, and documents
+    without words are left out."""
     times = (
         mix_sources(docs, id_col, **options)
         .groupBy(F.col(id_col).alias("_id"))
-        .agg(F.floor(F.sum("taken") / F.sum("size") + 0.5).cast("int").alias("_times"))
+        .agg(F.floor(F.try_divide(F.sum("taken"), F.sum("size")) + 0.5).cast("int").alias("_times"))
         .where("_times > 0")
     )
     return (
