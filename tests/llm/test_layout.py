@@ -132,6 +132,9 @@ def test_every_speaker_becomes_the_assistant(spark):
     assert found["bob"]["text"].startswith(
         "<|im_start|>system\nBe kind.<|im_end|>\n<|im_start|>user name=ann\nHi!<|im_end|>\n<|im_start|>assistant\nHello."
     )
+    nameless = table.where("conv_id = 1").withColumn("conv_id", F.lit(None).cast("long"))
+    again = perspectives.render_perspectives(nameless).collect()
+    assert {(r["conv_id"], r["assistant"], r["text"]) for r in again} == {(None, a, r["text"]) for a, r in found.items()}
     parts = perspectives.render_perspectives(table, part_chars=4).where("assistant = 'bob'").orderBy("part").collect()
     assert len(parts) > 1 and "".join(p["text"] for p in parts) == found["bob"]["text"]
 

@@ -33,12 +33,14 @@ def render_perspectives(
     Turns without text are left out; a turn without speaker is said by
     ``unknown``, who is never the assistant.  Turns with equal numbers are ordered
     by speaker and text, those without a number come last, and repeated rows are
-    said repeatedly.  A conversation with no participant gives no row.  Other
+    said repeatedly.  Turns with a NULL conversation form one conversation.  A
+    conversation with no participant gives no row.  Other
     columns are not read.
     """
     said = stored(
         turns.where(F.col(text_col).isNotNull()).select(
-            F.col(conversation_col).alias("conversation"),
+            # In a struct, a NULL id equals itself in joins.
+            F.struct(F.col(conversation_col).alias("id")).alias("conversation"),
             F.coalesce(F.col(turn_col).cast("long"), F.lit((1 << 62))).alias("turn"),
             F.coalesce(F.col(speaker_col), F.lit("unknown")).alias("speaker"),
             F.col(text_col).alias("text"),
@@ -68,11 +70,11 @@ def render_perspectives(
             IF(t.own, array_append(a.spans, struct(a.at + length(t.head) AS start,
                 a.at + length(t.head) + length(t.body) AS end)), a.spans) AS spans)).spans""")
     return (
-        placed.join(speakers, F.col("conversation").eqNullSafe(F.col("of")))
+        placed.join(speakers, F.col("conversation") == F.col("of"))
         .groupBy("conversation", "assistant", "part")
         .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
         .select(
-            F.col("conversation").alias(conversation_col), "assistant", "part",
+            F.col("conversation.id").alias(conversation_col), "assistant", "part",
             F.array_join(F.transform("turns", lambda t: F.concat(t["head"], t["body"], F.lit("\n"))), "").alias("text"),
             spans.alias("trained"),
         )
