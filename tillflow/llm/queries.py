@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.llm import (
-    decontamination, language, mixing, near_duplicates, perspectives, sharding, toxicity, vector_index, wavelet,
+    decontamination, language, mixing, near_duplicates, packing, perspectives, phrases,
+    resampling, sharding, toxicity, vector_index, wavelet,
 )
 
 SHARDS = 40
@@ -96,3 +97,26 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document a weighted mix of the sources takes."""
     return mixing.mix_sources(_table(spark, folder, "documents"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's pieces in training sequences of at most 2048 tokens; the
+    tokenizer lies in the folder that TOKENIZER_DIR names."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    packed = packing.pack_sequences(_table(spark, folder, "documents"), tokenizer, end_id=1)
+    return packed.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases per language whose words belong together most."""
+    return phrases.collocations(_table(spark, folder, "documents"))
+
+
+def importance_resample(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn in proportion to how much like the benchmark
+    they read; the others come without a rank."""
+    docs = _table(spark, folder, "documents")
+    weights = resampling.importance_weights(docs, _table(spark, folder, "benchmark"))
+    return resampling.resample(weights, percent=10, seed=2024).select("doc_id", "n_features", "weight", "score", "rank")

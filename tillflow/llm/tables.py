@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -96,6 +97,24 @@ def running_total(
     )
 
 
+def ranked(df: DataFrame, value: str, tie: str, name: str, part_rows: int = 100_000) -> DataFrame:
+    """Add ``name``: each row's place by descending ``value`` and ascending ``tie``,
+    from 1.  ``df`` is read several times and should be stored; ``value`` has no NULLs.
+
+    Approximate quantiles cut the values into ranges that are ranked in parallel.
+    Their number grows with the table up to 10,000; rows of one value share a range.
+    """
+    parts = min(10_000, max(64, df.count() // part_rows))
+    shares = [i / parts for i in range(1, parts)]
+    edges = df.agg(F.percentile_approx((-F.col(value)).cast("double"), shares, 100 * parts).alias("e")).first()["e"]
+    splits = [float("-inf"), *sorted(set(edges or [0.0])), float("inf")]
+    keyed = Bucketizer(splits=splits, inputCol="_value", outputCol="_cut").transform(
+        df.withColumn("_value", (-F.col(value)).cast("double"))
+    )
+    placed = running_total(keyed.withColumn("_row", F.lit(1)), [], ["_value", tie], "_row", name, cut=F.col("_cut").cast("int"))
+    return placed.withColumn(name, F.col(name) + 1).drop("_value", "_cut", "_row")
+
+
 def text_bytes(texts: pa.Array, most: int = 4_000_000) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """The UTF-8 bytes of consecutive whole texts in chunks of about ``most``
     bytes: number of the first text, the bytes, and where each text ends in them.

@@ -8,6 +8,7 @@ that cross blocks with a prefix scan over the blocks' last separators.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import struct
@@ -16,6 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.fs
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -81,6 +83,36 @@ class WordTokens:
         return [b"".join(map(self.known.__getitem__, own)) for own in split]
 
 
+class TextTokens:
+    """Token ids of whole texts by a ``tokenizers`` file with a byte-level vocabulary.
+
+    Such a vocabulary numbers its merges in order, so ``tiktoken`` finds the same ids
+    from the byte strings alone, several times faster.  What it refuses, such as a
+    million spaces in a row, goes to ``tokenizers``.
+    """
+
+    PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+    def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
+        self.tokenizer = Tokenizer.from_str(definition)
+        content = json.loads(definition)
+        special = {t["content"]: t["id"] for t in content["added_tokens"]}
+        byte_of = {chr(character): byte for byte, character in _BYTE_LEVEL.items()}
+        ranks = {
+            bytes(map(byte_of.__getitem__, token)): number
+            for token, number in content["model"]["vocab"].items() if token not in special
+        }
+        self.fast = tiktoken.Encoding("texts", pat_str=self.PATTERN, mergeable_ranks=ranks, special_tokens=special)
+
+    def encode(self, text: str) -> bytes:
+        """The text's ids as 32-bit little-endian integers."""
+        try:
+            return self.fast.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False).tobytes()
+        except ValueError:
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+
 def scan_separators(
     spark: SparkSession, folder: str, separator: int, block_tokens: int = BLOCK_TOKENS, id_bytes: int = 4
 ) -> DataFrame:
