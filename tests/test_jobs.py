@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.frames import assert_same_rows, duck, duck_rows, spark_rows
 from tillflow.operators import churn as C
 from tillflow.operators import drift as D
-from tillflow.plans import analytics, churn, drift, medallion, quality
+from tillflow.plans import analytics, churn, daily_run, drift, medallion, quality
 from tillflow.plans.sql import reference_sql
 from tillflow.sources.lake import Lake, lake_for
 from tillflow.sources.raw import RAW_TABLES, RawSource
@@ -47,14 +47,14 @@ def test_bronze_rerun_replaces_batch_and_keeps_rows(spark, sf0001):
 def test_daily_run_restarts_without_doubling(spark, sf0001):
     raw = RawSource(spark, sf0001)
     ts, as_of = dt.datetime(2026, 1, 5, tzinfo=UTC), dt.date(2026, 1, 1)
-    whole = {(r.layer, r.table_name): r.rows for r in medallion.run_daily(raw, fresh_lake(spark), "b1", ts, as_of).collect()}
+    whole = {(r.layer, r.table_name): r.rows for r in daily_run.run_daily(raw, fresh_lake(spark), "b1", ts, as_of).collect()}
     lake = fresh_lake(spark)
-    medallion.run_daily(raw, lake, "b1", ts, as_of, stop_after="order_split")
-    resumed = {(r.layer, r.table_name): r.rows for r in medallion.run_daily(raw, lake, "b1", ts, as_of).collect()}
+    daily_run.run_daily(raw, lake, "b1", ts, as_of, stop_after="order_split")
+    resumed = {(r.layer, r.table_name): r.rows for r in daily_run.run_daily(raw, lake, "b1", ts, as_of).collect()}
     assert resumed == whole
     for (layer, table), n in whole.items():
         assert lake.read(layer, table).count() == n
-    again = {(r.layer, r.table_name): r.rows for r in medallion.run_daily(raw, lake, "b1", ts, as_of).collect()}
+    again = {(r.layer, r.table_name): r.rows for r in daily_run.run_daily(raw, lake, "b1", ts, as_of).collect()}
     assert again == whole
     silver = {r.table_name: r.rows for r in medallion.layer_inventory(lake, "silver").collect()}
     assert silver == {t: n for (layer, t), n in whole.items() if layer == "silver"}
@@ -281,7 +281,7 @@ def test_change_audit_counts_opened_versions(spark, sf0001):
 
 
 def test_streams_take_a_backlog_in_any_file_order(spark, sf0001, monkeypatch):
-    from tillflow.plans import streams
+    from tillflow.plans import daily_run, streams
 
     monkeypatch.setattr(streams, "FILES_PER_BATCH", 1)
     parts = _landing(spark, sf0001)
@@ -340,7 +340,7 @@ def test_load_history_rerun_and_preview(spark, sf0001):
     assert_same_rows(again, first)
     assert {(r[0], r[1]) for r in first} == {(t, b) for t in ("customers", "purchases", "clickstream") for b in ("b1", "b2")}
 
-    from tillflow.plans import reporting
+    from tillflow.plans import daily_run, reporting
 
     preview = reporting.data_preview(spark, sf0001).collect()
     dim = medallion.dim_customer(RawSource(spark, sf0001).customers, medallion.LOAD_TS)
@@ -350,7 +350,7 @@ def test_load_history_rerun_and_preview(spark, sf0001):
 
 
 def test_layer_inventory_matches_daily_run(spark, sf0001):
-    counts = {(r.layer, r.table_name): r.rows for r in medallion.medallion_daily_run(spark, sf0001).collect()}
+    counts = {(r.layer, r.table_name): r.rows for r in daily_run.medallion_daily_run(spark, sf0001).collect()}
     lake = medallion.lake_for(spark, sf0001, "medallion")
     for layer in ("bronze", "silver", "gold"):
         listed = {r.table_name: r.rows for r in medallion.layer_inventory(lake, layer).collect()}
@@ -358,7 +358,7 @@ def test_layer_inventory_matches_daily_run(spark, sf0001):
 
 
 def test_stream_ingest_rerun_adds_nothing(spark, sf0001):
-    from tillflow.plans import streams
+    from tillflow.plans import daily_run, streams
 
     first = streams.stream_click_ingest(spark, sf0001).count()
     again = streams.stream_click_ingest(spark, sf0001).count()

@@ -1,80 +1,15 @@
-"""What repeated, changed and simultaneous runs leave in the lake."""
+"""Where lakes lie, and what churn jobs read from them."""
 
-import datetime as dt
-import os
-
-import pytest
 from pyspark.sql import functions as F
 
-from tillflow.plans import churn, medallion
-from tillflow.sources.lake import Lake, lake_for
-from tillflow.sources.raw import RAW_TABLES, RawSource
-
-
-def lake_at(spark, scratch, name):
-    return Lake(spark, os.path.join(scratch, "lake-runs", name))
-
-
-def raw_copy(spark, sf0001, folder, keep="true"):
-    """The raw tables in another folder, with only the purchases that ``keep`` selects."""
-    for name in RAW_TABLES:
-        table = spark.read.parquet(f"{sf0001}/{name}.parquet")
-        table.where(keep if name == "purchases" else "true").write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
-    return RawSource(spark, folder)
-
-
-def test_rerun_with_fewer_days_replaces_the_whole_batch(spark, sf0001, scratch):
-    lake = lake_at(spark, scratch, "rerun")
-    clicks = RawSource(spark, sf0001).clickstream.withColumn("event_day", F.to_date("event_ts"))
-    late = clicks.where("event_day >= '2025-07-01'")
-    lake.write_load(late, "bronze", "clickstream", "b1", ["event_day"])
-    lake.write_load(clicks, "bronze", "clickstream", "b2", ["event_day"])
-    assert lake.write_load(late.limit(40), "bronze", "clickstream", "b1", ["event_day"]) == 40
-    listed = medallion.layer_inventory(lake, "bronze").first()["rows"]
-    assert lake.read("bronze", "clickstream").count() == listed == clicks.count() + 40
-    lake.write_load(late.limit(0), "bronze", "clickstream", "b1", ["event_day"])
-    assert lake.read("bronze", "clickstream").count() == clicks.count()
-    lake.write_load(late.limit(0), "bronze", "clickstream", "b2", ["event_day"])
-    assert lake.read("bronze", "clickstream").count() == 0
-
-
-def test_second_batch_keeps_history_and_changed_input_is_processed(spark, sf0001, scratch):
-    lake = lake_at(spark, scratch, "daily")
-    folder = os.path.join(scratch, "raw-daily")
-    raw = raw_copy(spark, sf0001, folder)
-    first = {(r.layer, r.table_name): r.rows for r in medallion.run_daily(raw, lake, "b1", medallion.LOAD_TS, medallion.AS_OF).collect()}
-    closed = lake.read("silver", "dim_customer").where("not is_current").count()
-    assert closed > 0
-    later = medallion.LOAD_TS + dt.timedelta(days=1)
-    medallion.run_daily(raw, lake, "b2", later, medallion.AS_OF)
-    dimension = lake.read("silver", "dim_customer")
-    assert dimension.where("not is_current").count() >= closed
-    assert dimension.where("is_current").groupBy("customer_id").count().where("count > 1").count() == 0
-    assert lake.read("bronze", "purchases").count() == 2 * first["bronze", "purchases"]
-
-    fewer = raw_copy(spark, sf0001, folder, "line_id % 2 = 0")
-    again = {(r.layer, r.table_name): r.rows for r in medallion.run_daily(fewer, lake, "b2", later, medallion.AS_OF).collect()}
-    assert again["bronze", "purchases"] == fewer.purchases.count() < first["bronze", "purchases"]
+from tillflow.plans import churn
+from tillflow.sources.lake import lake_for
 
 
 def test_folders_of_one_name_have_lakes_of_their_own(spark):
     assert lake_for(spark, "/a/raw").root != lake_for(spark, "/b/raw").root == lake_for(spark, "/b/raw/").root
 
 
-def test_second_run_is_refused_until_the_first_ends(spark, scratch, monkeypatch):
-    lake = lake_at(spark, scratch, "locked")
-    with lake.lock("daily-run"):
-        with pytest.raises(RuntimeError, match="already running"):
-            with lake.lock("daily-run"):
-                pass
-        monkeypatch.setattr("tillflow.sources.lake.LOCK_SECONDS", -1)
-        path = lake._jpath(f"{lake.root}/_locks/daily-run")
-        assert lake._fs(lake.root).exists(path)
-    monkeypatch.undo()
-    with lake.lock("daily-run"):
-        pass
-
-
 def test_driver_is_the_strongest_attribution(spark, sf0001):
     found = churn.customer_drivers(spark, sf0001)
     job = churn.ChurnJob(spark, sf0001)

@@ -397,3 +397,30 @@ def test_prior_totals_against_brute_force(spark):
         earlier = [r for r in rows if cust is not None and r[1] == cust and r[2] < ts]
         want = (len(earlier), sum(r[3] for r in earlier) if earlier else None, max((r[2] for r in earlier), default=None))
         assert got[pid] == want
+
+
+def test_history_takes_changes_before_the_load_and_ignores_repeats(spark):
+    # Made-up customer 1 is loaded on 5 January with address b; customer 2 is only in the feed.
+    day = lambda n: dt.datetime(2026, 1, n)
+    exports = spark.createDataFrame(
+        [(1, "Ann", "b@x", "FR", dt.date(2020, 1, 1), day(4))],
+        "customer_id long, name string, email string, country string, signup_date date, export_ts timestamp",
+    )
+    feed = [
+        (1, "Ann", "a@x", "FR", day(2)), (1, "Ann", "a@x", "DE", day(3)), (1, "Ann", "z@x", "FR", day(5)),
+        (1, "Ann", "z@x", "FR", day(6)), (1, "Ann", "b@x", "FR", day(8)), (2, "Bo", None, "FR", day(1)),
+    ]
+    updates = spark.createDataFrame(feed, "customer_id long, name string, email string, country string, changed_at timestamp")
+    dim = dim_customer(exports, day(5))
+    want = [
+        (1, "a@x", day(2), day(5), False), (1, "b@x", day(5), day(6), False), (1, "z@x", day(6), day(8), False),
+        (1, "b@x", day(8), None, True), (2, None, day(1), None, True),
+    ]
+    rows = lambda df: sorted(tuple(r) for r in df.select("customer_id", "email", "valid_from", "valid_to", "is_current").collect())
+    once = scd2_apply(dim, updates)
+    assert rows(once) == sorted(want)
+    assert rows(scd2_apply(once, updates)) == sorted(want)
+    in_days = dim
+    for n in (1, 2, 3, 5, 6, 8, 6, 2):
+        in_days = scd2_apply(in_days, updates.where(f"day(changed_at) = {n}"))
+    assert rows(in_days) == sorted(want)

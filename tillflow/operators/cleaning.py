@@ -57,14 +57,13 @@ def scd2_open(df: DataFrame, at: dt.datetime) -> DataFrame:
     )
 
 
-def dim_customer(customers: DataFrame, load_ts: dt.datetime) -> DataFrame:
-    """The customer dimension: one open, normalized version per customer_id.
+def latest_export(customers: DataFrame) -> DataFrame:
+    """One normalized row per customer_id, other columns included.
 
     The latest ``export_ts`` wins; ties go to the smallest normalized email,
     name and country (NULLs last), then signup date, so the result never
     depends on file or partition order.
     """
-    norm = normalize_customers(customers)
     order = [
         F.col("export_ts").desc_nulls_last(),
         F.col("email").asc_nulls_last(),
@@ -72,8 +71,20 @@ def dim_customer(customers: DataFrame, load_ts: dt.datetime) -> DataFrame:
         F.col("country").asc_nulls_last(),
         F.col("signup_date").asc_nulls_last(),
     ]
-    kept = latest_per_key(norm, "customer_id", order)
-    return scd2_open(kept, load_ts).select(*CUSTOMER_DIM_COLUMNS)
+    return latest_per_key(normalize_customers(customers), "customer_id", order)
+
+
+def dim_customer(customers: DataFrame, load_ts: dt.datetime) -> DataFrame:
+    """The customer dimension: one open, normalized version per customer_id
+    (see :func:`latest_export`)."""
+    return scd2_open(latest_export(customers), load_ts).select(*CUSTOMER_DIM_COLUMNS)
+
+
+def of_keys(df: DataFrame, keys: DataFrame, key: str, among: bool = True) -> DataFrame:
+    """Rows of ``df`` whose ``key`` is (or, with ``among`` false, is not) in ``keys``.
+    NULL counts as a key."""
+    wanted = keys.select(F.col(key).alias("_key")).distinct()
+    return df.join(wanted, F.col(key).eqNullSafe(F.col("_key")), "left_semi" if among else "left_anti")
 
 
 def dim_product(products: DataFrame) -> DataFrame:

@@ -58,13 +58,32 @@ def daily_sales(valid: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def rfm(valid: DataFrame, as_of: dt.date | str) -> DataFrame:
-    """Recency (days from the latest order to ``as_of``), frequency (lines) and
-    monetary value (sum of totals) per customer.
+def customer_totals(valid: DataFrame) -> DataFrame:
+    """Latest order date, lines and summed totals per customer.
 
     The aggregate is computed map-side first, so an account with a third of
     all lines still sends one partial row per task.
     """
+    return valid.groupBy("customer_id").agg(
+        F.max("event_date").alias("last_date"),
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("total").alias("total"),
+    )
+
+
+def add_totals(totals: DataFrame, as_of: dt.date | str) -> DataFrame:
+    """Recency (days from the latest order to ``as_of``), frequency (lines) and
+    monetary value (sum of totals) per customer, from one or more
+    :func:`customer_totals` together."""
+    return totals.groupBy("customer_id").agg(
+        F.datediff(F.lit(as_of).cast("date"), F.max("last_date")).alias("recency_days"),
+        F.sum("lines").alias("frequency"),
+        F.sum("total").alias("monetary"),
+    )
+
+
+def rfm(valid: DataFrame, as_of: dt.date | str) -> DataFrame:
+    """Recency, frequency and monetary value per customer."""
     return valid.groupBy("customer_id").agg(
         F.datediff(F.lit(as_of).cast("date"), F.max("event_date")).alias("recency_days"),
         F.count(F.lit(1)).alias("frequency"),
@@ -72,10 +91,10 @@ def rfm(valid: DataFrame, as_of: dt.date | str) -> DataFrame:
     )
 
 
-def customer_360(valid: DataFrame, dim: DataFrame, as_of: dt.date | str) -> DataFrame:
-    """RFM per ordering customer with the current name and country."""
+def named_customers(rfm_rows: DataFrame, dim: DataFrame) -> DataFrame:
+    """The customer 360 mart: RFM with the current name and country."""
     current = dim.where(F.col("is_current")).select("customer_id", "name", "country")
-    return rfm(valid, as_of).join(current, "customer_id", "left").select(
+    return rfm_rows.join(current, "customer_id", "left").select(
         "customer_id",
         F.col("recency_days").cast("int").alias("recency_days"),
         "frequency",
@@ -83,3 +102,8 @@ def customer_360(valid: DataFrame, dim: DataFrame, as_of: dt.date | str) -> Data
         "name",
         "country",
     )
+
+
+def customer_360(valid: DataFrame, dim: DataFrame, as_of: dt.date | str) -> DataFrame:
+    """RFM per ordering customer with the current name and country."""
+    return named_customers(rfm(valid, as_of), dim)

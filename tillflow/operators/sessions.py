@@ -43,15 +43,17 @@ def number_buckets(
     ``buckets`` has one row per user and bucket with the ``first_ts`` and
     ``last_ts`` of its events.  Adds the last time of the user's bucket before
     (``before_ts``), the minutes since (``before_gap``), whether a session
-    starts here (``starts``) and its number (``session_no``).
+    starts here (``starts``) and its number (``session_no``).  A row with a number
+    in ``carried`` stands for all of a user's earlier sessions.
     """
     per_user = Window.partitionBy(user).orderBy(bucket)
+    sessions = F.coalesce("carried", "starts") if "carried" in buckets.columns else F.col("starts")
     return (
         buckets.withColumn("before_ts", F.lag("last_ts").over(per_user))
         .withColumn("before_gap", _gap_minutes(F.col("first_ts"), F.col("before_ts")))
         .withColumn("starts", (F.col("before_ts").isNull() | (F.col("before_gap") > gap_minutes)).cast("int"))
         .withColumn(
-            "session_no", F.sum("starts").over(per_user.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+            "session_no", F.sum(sessions).over(per_user.rowsBetween(Window.unboundedPreceding, Window.currentRow))
         )
     )
 
@@ -62,6 +64,7 @@ def sessionize(
     ts: str = "event_ts",
     order: tuple[str, ...] = ("event_id", "received_ts"),
     gap_minutes: int = SESSION_GAP_MINUTES,
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``prev_ts``, ``gap_min``, ``new_session`` and ``session_no``.
 
@@ -69,9 +72,16 @@ def sessionize(
     ordered by ``ts`` then the ``order`` columns.  ``gap_min`` is the whole
     second difference to the previous event in minutes; a session starts when
     it is NULL or strictly over ``gap_minutes``.
+
+    ``earlier`` continues the numbering of events that come before all of
+    ``events``: one row per user with their ``last_ts`` and ``session_no``.
     """
     base = events.withColumn("_bucket", F.floor(epoch_seconds(F.col(ts)) / F.lit(gap_minutes * 60)))
     times = base.groupBy(user, "_bucket").agg(F.min(ts).alias("first_ts"), F.max(ts).alias("last_ts"))
+    if earlier is not None:
+        before_all = F.lit(-(1 << 62)).alias("_bucket")
+        carried = earlier.select(user, before_all, F.col("last_ts").alias("first_ts"), "last_ts", F.col("session_no").alias("carried"))
+        times = times.unionByName(carried, allowMissingColumns=True)
     numbered = number_buckets(times, user, "_bucket", gap_minutes).select(
         user, "_bucket", F.struct("before_ts", "before_gap", "starts", "session_no").alias("_at")
     )
@@ -87,9 +97,11 @@ def sessionize(
     )
 
 
-def click_sessions(clicks: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
-    """Human clicks numbered into sessions, one row per event."""
-    return sessionize(human_clicks(clicks), gap_minutes=gap_minutes)
+def click_sessions(
+    clicks: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES, earlier: DataFrame | None = None
+) -> DataFrame:
+    """Human clicks numbered into sessions, one row per event (see :func:`sessionize`)."""
+    return sessionize(human_clicks(clicks), gap_minutes=gap_minutes, earlier=earlier)
 
 
 def session_summary(sessions: DataFrame) -> DataFrame:

@@ -1,16 +1,13 @@
-"""The daily batch: raw exports to bronze, silver and gold tables.
+"""Bronze, silver and gold tables from raw exports, one job per table.
 
 Each step is a function from DataFrames to DataFrames (see
-``tillflow.operators``); this module wires them to lake tables.  The daily run
-reads every stage from the previous stage's published table, so lineage is cut
-at each layer and a stopped run restarts from its run log without redoing or
-doubling finished work.
+``tillflow.operators``); this module wires them to lake tables.  ``daily_run``
+chains them over successive batches.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import json
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -82,7 +79,7 @@ def ingest_bronze(
     counts = []
     for name in tables:
         days = ["event_day"] if name in DAY_PARTITIONED else []
-        rows = lake.write_load(bronze_frame(raw, name, batch, ingest_ts), "bronze", name, batch, days)
+        rows = lake.replace_batch(bronze_frame(raw, name, batch, ingest_ts), "bronze", name, "_ingest_batch", batch, days)
         counts.append((name, rows))
     return counts
 
@@ -208,148 +205,7 @@ def read_split(lake: Lake) -> DataFrame:
     return valid.unionByName(bad)
 
 
-# ------------------------------------------------------------- the daily run
-class RunLog:
-    """Finished stages of one batch run, kept in the lake so a restarted run
-    skips them.  Each entry names the markers the stage published.  Entries
-    belong to the raw files they were made from: changed input starts anew."""
-
-    def __init__(self, lake: Lake, batch: str, inputs: str):
-        self.lake = lake
-        self.folder = f"{lake.root}/_runs/{batch}/{inputs}"
-
-    def done(self, stage: str) -> dict | None:
-        path = f"{self.folder}/{stage}.json"
-        if not self.lake._exists(path):
-            return None
-        return json.loads(self.lake._read_text(path))
-
-    def mark(self, stage: str, result: dict) -> None:
-        self.lake._write_text(f"{self.folder}/{stage}.json", json.dumps(result))
-
-
-DAILY_STAGES = (
-    "bronze",
-    "dim_customer",
-    "dim_product",
-    "order_split",
-    "customer_history",
-    "click_sessions",
-    "daily_sales",
-    "customer_360",
-)
-
-
-def next_dimension(lake: Lake, export: DataFrame, batch: str, run_ts: dt.datetime) -> DataFrame:
-    """The customer dimension after a batch's customer export.
-
-    The first batch starts it.  Later exports are changes as of ``run_ts`` to the
-    history that earlier batches left, so closed versions stay.
-    """
-    fresh = dim_customer(export, run_ts)
-    earlier = lake.current("silver", "dim_customer", before_batch=batch)
-    if earlier is None:
-        return fresh
-    feed = fresh.select("customer_id", "name", "email", "country", F.lit(run_ts).alias("changed_at"))
-    return scd2_apply(lake.read_marker("silver", "dim_customer", earlier), feed)
-
-
-def run_daily(
-    raw: RawSource,
-    lake: Lake,
-    batch: str,
-    run_ts: dt.datetime,
-    as_of: dt.date,
-    stop_after: str | None = None,
-) -> DataFrame:
-    """Run bronze, silver and gold in dependency order; return table counts.
-
-    Every stage publishes its tables only when complete and records itself in
-    the run log.  Started again with the same batch id, the run skips finished
-    stages, so a stop at any point followed by a restart ends with the same
-    tables and counts as an uninterrupted run.  Changed raw files are processed
-    again.  A second run on the same lake is refused while one is going on.
-    ``stop_after`` ends the run after the named stage (used to exercise restarts).
-    """
-    with lake.lock("daily-run"):
-        return _run_stages(raw, lake, batch, run_ts, as_of, stop_after)
-
-
-def _run_stages(
-    raw: RawSource, lake: Lake, batch: str, run_ts: dt.datetime, as_of: dt.date, stop_after: str | None
-) -> DataFrame:
-    spark = lake.spark
-    log = RunLog(lake, batch, raw.signature())
-    counts: dict[tuple[str, str], int] = {}
-
-    def stage(name: str, build) -> dict:
-        done = log.done(name)
-        if done is None:
-            done = build()
-            log.mark(name, done)
-        for key, rows in done.items():
-            layer, table = key.split(".")
-            counts[(layer, table)] = rows
-        return done
-
-    def rows_of(markers: dict[str, dict], layer: str) -> dict:
-        return {f"{layer}.{t}": m["rows"] for t, m in markers.items()}
-
-    def bronze():
-        return {f"bronze.{t}": n for t, n in ingest_bronze(raw, lake, batch, run_ts)}
-
-    def dim_cust():
-        src = read_bronze(lake, "customers", batch)
-        return rows_of({"dim_customer": lake.publish(next_dimension(lake, src, batch, run_ts), "silver", "dim_customer", batch=batch)}, "silver")
-
-    def dim_prod():
-        src = read_bronze(lake, "products", batch)
-        return rows_of({"dim_product": lake.publish(dim_product(src), "silver", "dim_product", batch=batch)}, "silver")
-
-    def order_split():
-        lines = read_bronze(lake, "purchases", batch)
-        dim = lake.read("silver", "dim_customer")
-        return rows_of(publish_split(lake, split_orders(lines, dim), batch), "silver")
-
-    def history():
-        dim = lake.read("silver", "dim_customer")
-        feed = read_bronze(lake, "customer_updates", batch)
-        marker = lake.publish(scd2_apply(dim, feed), "silver", "dim_customer", batch=batch)
-        return rows_of({"dim_customer": marker}, "silver")
-
-    def sessions():
-        clicks = read_bronze(lake, "clickstream", batch)
-        marker = lake.publish(click_sessions(clicks), "silver", "fact_clickstream_sessions", batch=batch)
-        return rows_of({"fact_clickstream_sessions": marker}, "silver")
-
-    def gold_daily():
-        valid = lake.read("silver", "fact_orders")
-        marker = publish_daily_sales(lake, daily_sales(valid, lake.read("silver", "dim_product")), batch)
-        return rows_of({"daily_sales": marker}, "gold")
-
-    def gold_360():
-        valid = lake.read("silver", "fact_orders")
-        dim = lake.read("silver", "dim_customer")
-        marker = lake.publish(customer_360(valid, dim, as_of), "gold", "customer_360", batch=batch)
-        return rows_of({"customer_360": marker}, "gold")
-
-    steps = [bronze, dim_cust, dim_prod, order_split, history, sessions, gold_daily, gold_360]
-    for name, build in zip(DAILY_STAGES, steps):
-        stage(name, build)
-        if stop_after == name:
-            break
-
-    schema = T.StructType(
-        [
-            T.StructField("layer", T.StringType()),
-            T.StructField("table_name", T.StringType()),
-            T.StructField("rows", T.LongType()),
-        ]
-    )
-    rows = [(layer, table, int(n)) for (layer, table), n in sorted(counts.items())]
-    return spark.createDataFrame(rows, schema)
-
-
+# ---------------------------------------------------------------------- gold
 def publish_daily_sales(lake: Lake, daily: DataFrame, batch: str | None = None) -> dict:
     """Write the daily sales mart partitioned by month of ``event_date``."""
     return lake.publish(
@@ -368,8 +224,8 @@ def read_daily_sales(lake: Lake) -> DataFrame:
 def layer_inventory(lake: Lake, layer: str) -> DataFrame:
     """One row per table of a layer with its row count.
 
-    Counts come from the publication markers, which were observed while the
-    tables were written, so listing a layer scans no data.
+    Counts of published tables come from their markers, which were observed while
+    the tables were written; others are counted from their files' footers.
     """
     rows = []
     for name in lake.tables(layer):
@@ -474,18 +330,6 @@ def gold_customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.read("gold", "customer_360")
 
 
-def medallion_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    lake = lake_for(spark, data_dir, "medallion")
-    return run_daily(RawSource(spark, data_dir), lake, "b1", LOAD_TS, AS_OF)
-
-
-def layer_inventory_query(spark: SparkSession, data_dir: str, layer: str = "silver") -> DataFrame:
-    """Tables of one layer after a daily run, which has a lake of its own."""
-    lake = lake_for(spark, data_dir, "layer_inventory")
-    run_daily(RawSource(spark, data_dir), lake, "b1", LOAD_TS, AS_OF)
-    return layer_inventory(lake, layer)
-
-
 def partition_stats_query(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = lake_for(spark, data_dir, "partition_stats")
     ingest_bronze(RawSource(spark, data_dir), lake, DEFAULT_BATCH, LOAD_TS, ("clickstream",))
@@ -500,7 +344,7 @@ def reconcile_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_bronze(lake, "purchases", DEFAULT_BATCH)
     dim = dim_customer(read_bronze(lake, "customers", DEFAULT_BATCH), LOAD_TS)
     markers = publish_split(lake, split_orders(lines, dim))
-    raw_total = lake.current("bronze", "purchases")["rows"]
+    raw_total = lines.count()
     good = markers["fact_orders"]["rows"]
     bad = markers["orders_quarantine"]["rows"]
     schema = "bronze_raw_total bigint, silver_good_orders bigint, silver_quarantined bigint, silver_total_reconciled bigint"

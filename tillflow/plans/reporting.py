@@ -20,6 +20,7 @@ from tillflow.plans.churn import ChurnJob
 from tillflow.plans.medallion import LOAD_TS, daily_sales_frame
 from tillflow.sources.lake import lake_for
 from tillflow.sources.raw import RawSource
+from tillflow.sources.shared_files import ensure_columns, read_files
 
 HISTOGRAM_BINS = 20
 DAY_STEP = 30
@@ -70,6 +71,22 @@ def dashboard_feed(c360: DataFrame, scores: DataFrame) -> DataFrame:
     )
 
 
+FILE_COLUMNS = {
+    "recency_days": ("int", 0),
+    "frequency": ("long", 1),
+    "monetary": ("double", 0.0),
+    "churn_probability": ("double", 0.0),
+    "churn_prediction": ("int", 0),
+}
+
+
+def dashboard_rows(spark: SparkSession, pattern: str) -> DataFrame:
+    """The dashboard's customer rows from the files that ``pattern`` names, whichever
+    of the score columns they have."""
+    rows = ensure_columns(read_files(spark, pattern), FILE_COLUMNS)
+    return rows.withColumn("frequency", F.greatest("frequency", F.lit(1))).select("customer_id", *FILE_COLUMNS)
+
+
 def churn_kpis_of(feed: DataFrame) -> DataFrame:
     at_risk = F.col("churn_prediction") == 1
     return feed.agg(

@@ -20,14 +20,14 @@ feed AS (
     UNION ALL
     SELECT f.customer_id, f.name, f.email, f.country, NULL, NULL, f.changed_at, 1
     FROM feed f LEFT JOIN hist_dim d ON f.customer_id = d.customer_id
-    WHERE d.customer_id IS NULL OR f.changed_at > d.valid_from
+    WHERE d.customer_id IS NULL OR f.changed_at <> d.valid_from
 ), marked AS (
     SELECT *,
            lag(email) OVER w AS pe, lag(name) OVER w AS pn, lag(ord) OVER w AS po,
            max(CASE WHEN ord = 0 THEN signup_date END) OVER (PARTITION BY customer_id) AS su,
            max(CASE WHEN ord = 0 THEN export_ts END) OVER (PARTITION BY customer_id) AS ex
     FROM seq
-    WINDOW w AS (PARTITION BY customer_id ORDER BY ord, ts)
+    WINDOW w AS (PARTITION BY customer_id ORDER BY ts)
 ), counted AS (
     SELECT * FROM marked
     WHERE ord = 0 OR po IS NULL OR email IS DISTINCT FROM pe OR name IS DISTINCT FROM pn
@@ -38,5 +38,5 @@ history AS (
            ts AS valid_from,
            lead(ts) OVER w AS valid_to
     FROM counted
-    WINDOW w AS (PARTITION BY customer_id ORDER BY ord, ts)
+    WINDOW w AS (PARTITION BY customer_id ORDER BY ts)
 ),

@@ -10,7 +10,7 @@ kinds AS (
 carry AS (
     SELECT *,
            last_value(CASE WHEN counted_row THEN {'c': country} END IGNORE NULLS) OVER (
-               PARTITION BY customer_id ORDER BY ord, ts
+               PARTITION BY customer_id ORDER BY ts
                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS open_country
     FROM kinds
 )

@@ -1,14 +1,11 @@
 """Lake tables on a shared file system, published atomically.
 
 A lake is a root folder holding one folder per layer (bronze, silver, gold)
-and one folder per table.  Three kinds of table live there:
-
-* **Load tables** (bronze) keep the latest load of every batch in a folder of its
-  own.  A marker lists the loads, so rerunning a batch replaces all of that batch
-  at once and another batch appends.
-* **Batch tables** (run logs and histories) keep rows in partitions keyed by run
-  and are written with dynamic partition overwrite.
-* **Published tables** (silver and gold) are rebuilt as a whole.  Each build is
+and one folder per table.  Two kinds of table live there:
+
+* **Batch tables** (bronze, facts, run logs and histories) keep rows in partitions
+  by batch, run or day and are written with Spark's partition overwrite.
+* **Published tables** (dimensions and marts) are rebuilt as a whole.  Each build is
   written to a fresh version folder; only after the write has committed does a
   small marker file under ``_published/`` name it.  Readers take the newest
   marker, so a reader never sees a half-written build and a stopped job leaves
@@ -24,11 +21,9 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-import threading
 import time
 import uuid
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -37,14 +32,11 @@ from pyspark.sql import types as T
 # Partition columns whose type must not be guessed from folder names.
 PARTITION_TYPES = {
     "_ingest_batch": T.StringType(),
-    "load": T.StringType(),
+    "load_batch": T.StringType(),
     "event_day": T.DateType(),
     "event_month": T.DateType(),
 }
 
-# Seconds without renewal after which a lock counts as left behind.
-LOCK_SECONDS = 60
-
 LAKE_ROOT_CONF = "spark.tillflow.lake.root"
 
 
@@ -118,40 +110,6 @@ class Lake:
         finally:
             stream.close()
 
-    @contextmanager
-    def lock(self, name: str) -> Iterator[None]:
-        """Hold ``name`` for one run at a time, or raise ``RuntimeError``.
-
-        The holder creates a file exclusively and renews its time while it runs.
-        A lock that has not been renewed for LOCK_SECONDS was left by a run that
-        died, and is taken over.
-        """
-        path = self._jpath(f"{self.root}/_locks/{name}")
-        fs = self._fs(self.root)
-        if fs.exists(path):
-            age = time.time() - fs.getFileStatus(path).getModificationTime() / 1000
-            if age < LOCK_SECONDS:
-                raise RuntimeError(f"{name} is already running on {self.root}; its lock is {age:.0f} s old")
-            fs.rename(path, self._jpath(f"{self.root}/_locks/left-{uuid.uuid4().hex}"))
-        try:
-            fs.create(path, False).close()
-        except Exception as e:
-            raise RuntimeError(f"{name} is just being started on {self.root}") from e
-        done = threading.Event()
-
-        def renew() -> None:
-            while not done.wait(LOCK_SECONDS / 6):
-                fs.setTimes(path, int(time.time() * 1000), -1)
-
-        keeper = threading.Thread(target=renew, daemon=True)
-        keeper.start()
-        try:
-            yield
-        finally:
-            done.set()
-            keeper.join()
-            fs.delete(path, False)
-
     # ------------------------------------------------------ published tables
     def publish(
         self,
@@ -233,9 +191,10 @@ class Lake:
         return f"{self.table_dir(layer, name)}/data"
 
     def write_batch(
-        self, df: DataFrame, layer: str, name: str, partition_by: Iterable[str]
+        self, df: DataFrame, layer: str, name: str, partition_by: Iterable[str], whole: bool = False
     ) -> int:
-        """Replace the batch partitions present in ``df``; keep all others.
+        """Replace the batch partitions present in ``df``; keep all others, or with
+        ``whole`` none.
 
         Returns the number of rows written, observed during the write.
         """
@@ -243,37 +202,34 @@ class Lake:
         (
             df.observe(obs, F.count(F.lit(1)).alias("rows"))
             .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
+            .option("partitionOverwriteMode", "static" if whole else "dynamic")
             .partitionBy(*partition_by)
             .parquet(self.batch_dir(layer, name))
         )
+        self._keep_schema(df, self.batch_dir(layer, name), partition_by)
         return int(obs.get["rows"])
 
-    def write_load(self, df: DataFrame, layer: str, name: str, batch: str, partition_by: Iterable[str] = ()) -> int:
-        """Make ``df`` the whole of ``batch`` in a table that keeps all batches.
+    def _keep_schema(self, df: DataFrame, folder: str, partition_by: Iterable[str]) -> None:
+        """Give a partitioned table without rows a file that states its columns."""
+        parts = list(partition_by)
+        if parts and not any(is_dir for _, is_dir in self._list(folder)):
+            unknown = "/".join(f"{p}=__HIVE_DEFAULT_PARTITION__" for p in parts)
+            df.limit(0).drop(*parts).write.parquet(f"{folder}/{unknown}")
 
-        The load is written to a folder of its own.  Only then does a new marker
-        name it in place of the batch's earlier load, whatever days or rows that
-        had.  Returns the load's row count; the marker has the table's.
-        """
-        token = self._token()
-        base = f"{layer}/{name}/loads"
-        rel = f"{base}/load={token}"
-        obs = Observation(f"rows_{layer}_{name}_{token[-8:]}")
-        observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        observed.write.partitionBy(*partition_by).parquet(f"{self.root}/{rel}")
-        rows = int(obs.get["rows"])
-        if not rows:  # an empty partitioned write has no file to read a schema from
-            rel = f"{rel}-empty"
-            df.limit(0).write.parquet(f"{self.root}/{rel}")
-        loads = dict((self.current(layer, name) or {}).get("loads", {}))
-        loads[batch] = {"path": rel, "rows": rows}
-        filled = [x["path"] for x in loads.values() if x["rows"]]
-        self.point(
-            layer, name, rel, rows=sum(x["rows"] for x in loads.values()), batch=batch, token=token,
-            extra={"loads": loads, "paths": filled or [rel], "base": base},
-        )
-        return rows
+    def replace_batch(
+        self, df: DataFrame, layer: str, name: str, column: str, batch: str, partition_by: Iterable[str] = ()
+    ) -> int:
+        """Make ``df`` the whole partition ``column = batch`` of a batch table; returns
+        its rows, observed during the write."""
+        folder = f"{self.batch_dir(layer, name)}/{column}={batch}"
+        obs = Observation(f"rows_{layer}_{name}_{uuid.uuid4().hex[:8]}")
+        rows = df.drop(column).observe(obs, F.count(F.lit(1)).alias("rows"))
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(folder)
+        self._keep_schema(df.drop(column), folder, partition_by)
+        return int(obs.get["rows"])
+
+    def has_batch(self, layer: str, name: str, column: str, batch: str) -> bool:
+        return self._exists(f"{self.batch_dir(layer, name)}/{column}={batch}")
 
     # --------------------------------------------------------------- reading
     def exists(self, layer: str, name: str) -> bool:
@@ -300,10 +256,9 @@ class Lake:
         of a larger write, with ``base`` keeping its partition column)."""
         base = marker.get("base")
         paths = marker.get("paths") or [marker["path"]]
-        df = self._read_path(
+        return self._read_path(
             *[f"{self.root}/{p}" for p in paths], base=f"{self.root}/{base}" if base else None
         )
-        return df.drop("load") if "loads" in marker else df
 
     def _read_path(self, *paths: str, base: str | None = None) -> DataFrame:
         reader = self.spark.read
