@@ -205,3 +205,34 @@ def test_documents_found_across_blocks(spark, block):
         ("b", 0, 3, True), ("b", 3, 2, False), ("c", 0, 3, False),
     ]
     assert found.where(F.col("n_tokens") < 1).count() == 0
+
+
+def test_separator_scan_of_documents(spark, sf0001, tokenizer_file):
+    # Made-up texts beside the table: a separator's own string, repeats, no text, odd spaces.
+    from tillflow.llm import queries
+
+    encoder = token_files.WordTokens(open(tokenizer_file, encoding="utf-8").read())
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    texts = ["", None, "a\u00a0b\u2003c", "It's 24\u00bd  <b> x\ty\n", "O'Neil\x1f \u0130I", "\ue000 \uf8ff", "word,", "word,"]
+    want = [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == want
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet").collect()
+    want = sorted(len(tokenizer.encode(r["text"] or "", add_special_tokens=False).ids) + 1 for r in docs)
+    rows = queries.document_token_counts(spark, sf0001).collect()
+    assert sorted(r["n_tokens"] for r in rows) == want and all(r["ended"] for r in rows)
+    assert len({(r["file"], r["document"]) for r in rows}) == len(rows)
+    files = shared_folder(spark)
+    odd = spark.createDataFrame([("a <|endoftext|> b",), (None,), ("",)], "text string").coalesce(1)
+    token_files.write_flat_files(odd, files, tokenizer_file, 49407, "<|endoftext|>")
+    assert sorted(r["n_tokens"] for r in token_files.scan_separators(spark, files, 49407, id_bytes=2).collect()) == [1, 1, 3]
+
+
+def test_token_files_follow_document_ids_not_file_names(spark, scratch):
+    folder = os.path.join(scratch, "named-files")
+    os.makedirs(folder)
+    tokens = np.arange(7, dtype="<u4").tobytes()
+    for name, ids in (("part-99999", [1, 2]), ("part-100000", [3])):
+        with open(os.path.join(folder, name), "wb") as file:
+            file.write(wavelet.write_shard(ids, [tokens] * len(ids)))
+    rows = wavelet.read_token_files(spark, folder).collect()
+    assert {r["doc_id"]: r["start"] for r in rows} == {1: 0, 2: 7, 3: 14}

@@ -3,6 +3,8 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tillflow.llm import near_duplicates as nd
@@ -76,3 +78,17 @@ def test_empty_table_and_kept_rows(spark):
     )
     left = nd.drop_near_duplicates(docs)
     assert sorted(left.collect(), key=str) == sorted([(1, "a b c d e f"), (3, None), (None, "a b c d e f")], key=str)
+
+
+def test_comparisons_grow_with_the_table_where_all_texts_share_a_passage(spark):
+    def compared(n):
+        # Made-up texts: the same licence passage in each, otherwise words of their own.
+        licence = " ".join(f"licence{i}" for i in range(25))
+        texts = [licence + " " + " ".join(f"w{i}x{k}" for k in range(60)) for i in range(n)]
+        sets = [(i, h) for i, h in enumerate(nd.shingle_sets(pa.array(texts), 3))]
+        rows = [(i, len(h), h[: nd.LISTED_FROM].view(np.int64).tolist()) for i, h in sets]
+        distinct = spark.createDataFrame(rows, "id long, n_shingles long, keys array<long>")
+        lists = nd._rarest_shared(distinct, 85).groupBy("key").count()
+        return lists.selectExpr("coalesce(sum(count * (count - 1) / 2), 0)").first()[0]
+
+    assert compared(2000) <= 4 * compared(500) + 2000

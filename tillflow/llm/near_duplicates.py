@@ -4,9 +4,10 @@ One hash function turns every text into a set of shingle hashes; the k smallest
 are its sketch.  Texts with equal sets are merged first, so copies cost nothing
 later.  Then:
 
-1. Inverted lists of each set's few smallest hashes bring overlapping sets
-   together.  How many hashes are listed follows from the threshold: a pair at
-   the threshold is missed by all lists with a chance under one in a million.
+1. Inverted lists of retained hashes bring overlapping sets together.  Two similar
+   sets share most of their smallest hashes, so each is listed only under as many of
+   its rarest ones as it takes to meet the other.  A shingle that many texts
+   hold, such as a licence line, then makes no long list.
 2. Within a list, the sketch of the union estimates the similarity; pairs well
    below the threshold are dropped.  What remains forms loose families.
 3. Within a family, the full sets are rebuilt from the texts and compared
@@ -24,13 +25,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.llm.graph import components
 from tillflow.llm.tables import per_batch, run_starts, stored, text_bytes, whole_groups
 
 SKETCH = 64
+LISTED_FROM = 32
+MISSED = 1e-6
 BLOCK_SETS = 1024
 BLOCK_SHINGLES = 1_000_000
 EMPTY = np.uint32(0xFFFFFFFF)
@@ -102,13 +105,24 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
             start = end
 
 
-def _sketches(ids: pa.Array, texts: pa.Array, words: int, listed: int) -> dict:
+def least_shared(share: float, kept: int = LISTED_FROM) -> int:
+    """How many of their ``kept`` smallest hashes two sets of similarity ``share``
+    have in common at least, but for a chance of one in a million."""
+    chance = 0.0
+    for n in range(kept + 1):
+        chance += math.comb(kept, n) * share**n * (1 - share) ** (kept - n)
+        if chance > MISSED:
+            return n
+    return kept
+
+
+def _sketches(ids: pa.Array, texts: pa.Array, words: int) -> dict:
     out: dict = {k: [] for k in ("n_shingles", "print_a", "print_b", "keys", "sketch")}
     for hashes in shingle_sets(texts, words):
         out["n_shingles"].append(len(hashes))
         out["print_a"].append(int(_mix(hashes).sum(dtype=np.uint64).view(np.int64)))
         out["print_b"].append(int(np.bitwise_xor.reduce(_mix(hashes * _BASE)).view(np.int64)))
-        out["keys"].append(hashes[:listed].view(np.int64))
+        out["keys"].append(hashes[:LISTED_FROM].view(np.int64))
         out["sketch"].append((hashes[:SKETCH] >> np.uint64(32)).astype(np.uint32).tobytes())
     return {"id": ids, **out}
 
@@ -227,6 +241,26 @@ def _paired_blocks(members: DataFrame) -> DataFrame:
     )
 
 
+def _rarest_shared(distinct: DataFrame, percent: int) -> DataFrame:
+    """``id`` and ``key``: every set under its rarest hashes that other sets hold too.
+
+    With ``c`` hashes in common at least, two sets of ``s`` hashes in one order meet
+    among the first ``s - c + 1`` of each.  Hashes of one set alone come first in the
+    order and need no list."""
+    entries = distinct.select("id", "n_shingles", F.explode("keys").alias("key"))
+    shared = entries.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    kept = F.least("n_shingles", F.lit(LISTED_FROM))
+    common = F.least(F.ceil(F.col("n_shingles") * percent / 100), F.lit(least_shared(percent / 100)))
+    own = Window.partitionBy("id")
+    return (
+        entries.join(shared, "key")
+        .withColumn("place", F.row_number().over(own.orderBy("n", "key")))
+        .withColumn("held", F.count(F.lit(1)).over(own))
+        .where(kept - F.col("held") + F.col("place") <= kept - common + 1)
+        .select("id", "key")
+    )
+
+
 def _grouped(df: DataFrame) -> DataFrame:
     return df.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high", "id")
 
@@ -245,13 +279,13 @@ def near_duplicates(
     A text of fewer words is one shingle.  NULL and empty texts have no
     shingles and stay alone.  Rows without an id are left out; rows that repeat
     an id count as one document each and share its component.  Other columns
-    are not read.  An empty table gives an empty result.
+    are not read.  An empty table gives an empty result.  A pair exactly at the
+    threshold is missed by the sketches in about one of 100,000 cases.
     """
     share = percent / 100
-    listed = math.ceil(math.log(1e-6) / math.log(1 - share)) if share < 1 else 1
     slim = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
     schema = "id long, n_shingles long, print_a long, print_b long, keys array<long>, sketch binary"
-    sets = stored(slim.mapInArrow(per_batch(_sketches, ["id", "text"], schema, words, listed), schema))
+    sets = stored(slim.mapInArrow(per_batch(_sketches, ["id", "text"], schema, words), schema))
     prints = ["n_shingles", "print_a", "print_b"]
     distinct = stored(
         sets.where("n_shingles > 0")
@@ -260,7 +294,7 @@ def near_duplicates(
         .select("id", *prints, "of.keys", "of.sketch")
     )
 
-    entries = distinct.select("id", F.explode("keys").alias("key"))
+    entries = stored(_rarest_shared(distinct, percent))
     lists = (
         entries.groupBy("key")
         .agg(F.count(F.lit(1)).alias("n"))

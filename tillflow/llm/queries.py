@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 
 from tillflow.llm import (
     decontamination, language, mixing, near_duplicates, packing, perspectives, phrases,
-    resampling, sharding, toxicity, vector_index, wavelet,
+    resampling, sharding, token_files, toxicity, vector_index, wavelet,
 )
+from tillflow.llm.tables import remove_at_exit, shared_folder
 
 SHARDS = 40
 SHARD_DIMENSIONS = ("n_chars", "lang", "source")
 END_ID = 2
+# The tokenizer's own end-of-text token; all its ids fit 16 bits.
+SEPARATOR_ID, SEPARATOR_TEXT = 49407, "<|endoftext|>"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -61,6 +64,15 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Start and length of every document, found in flat files of its token ids; the
+    tokenizer lies in the folder that TOKENIZER_DIR names."""
+    tokenizer, files = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), shared_folder(spark)
+    token_files.write_flat_files(_table(spark, folder, "documents"), files, tokenizer, SEPARATOR_ID, SEPARATOR_TEXT)
+    remove_at_exit(spark, files)
+    return token_files.scan_separators(spark, files, SEPARATOR_ID, id_bytes=2)
+
+
 def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate group of every document at 85 % of shared 3-word shingles."""
     return near_duplicates.near_duplicates(_table(spark, folder, "documents"), words=3, percent=85)

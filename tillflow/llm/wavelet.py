@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillflow.llm.tables import per_batch, remove_at_exit, shared_folder, stored
-from tillflow.llm.token_files import WordTokens
+from tillflow.llm.token_files import TEXTS_AT_ONCE, WordTokens
 
 MAGIC = b"WVM1"
 BLOCK_BITS = 512
@@ -165,9 +165,9 @@ def write_token_files(
         encoder = WordTokens(definition)
         ids, documents, size = [], [], 0
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                for doc_id, tokens in zip(part["id"].to_pylist(), encoder.encode(part["text"].to_pylist())):
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(at, TEXTS_AT_ONCE)
+                for doc_id, tokens in zip(part["id"].to_pylist(), encoder.encode(part["text"])):
                     ids.append(doc_id)
                     documents.append(tokens + end)
                     size += len(tokens) // 4 + 1
@@ -213,9 +213,9 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     files = spark.read.format("binaryFile").load(folder).select("path", "content")
     documents = stored(files.mapInArrow(per_batch(unpack, ["path", "content"], schema), schema))
-    earlier = Window.partitionBy().orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
-    # File names follow the order of the documents; there are few files.
-    offsets = documents.groupBy("file").agg(F.sum("n_tokens").alias("n")).select(
+    # Files hold ranges of document ids; there are few files.
+    earlier = Window.partitionBy().orderBy("least").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = documents.groupBy("file").agg(F.sum("n_tokens").alias("n"), F.min("doc_id").alias("least")).select(
         "file", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset")
     )
     return documents.join(offsets, "file").select(
