@@ -27,6 +27,34 @@ def test_language_of_unseen_texts(spark):
     assert sum(right) >= 0.97 * len(right)
 
 
+def test_language_left_out_of_training_is_rejected(spark):
+    rng = random.Random(4)
+    syllables = SYLLABLES | {"west": ["bru", "hof", "lig", "dem", "wux"]}
+    texts = {
+        lang: [" ".join("".join(rng.choices(own, k=rng.randint(1, 4))) for _ in range(150)) for _ in range(100)]
+        for lang, own in syllables.items()
+    }
+    known = [(0, text, lang) for lang in SYLLABLES for text in texts[lang][:60]]
+    dictionaries = learn_languages(spark.createDataFrame(known, "doc_id long, text string, lang string"))
+    rows = [(i, text) for i, lang in enumerate(syllables) for text in texts[lang][60:]]
+    found = identify_language(spark.createDataFrame(rows, "doc_id long, text string"), dictionaries).collect()
+    rejected = [sum(r["rejected"] for r in found if r["doc_id"] == i) for i in range(3)]
+    assert rejected[0] <= 1 and rejected[1] <= 1 and rejected[2] >= 36
+
+
+def test_digits_and_fractions_are_no_letters(spark):
+    dictionaries = {"a": b"the kator vinska toral", "b": b"mio luapao nuimio"}
+    rows = [(i, t) for i, t in enumerate(["5\u00b2 + 3\u00b2 = 34", "\u00bd", "\u2460\u2461", "\u0663"])]
+    found = identify_language(spark.createDataFrame(rows, "doc_id long, text string"), dictionaries).collect()
+    assert {r["lang_pred"] for r in found} == {UNKNOWN}
+
+
+def test_short_insults_are_learned(spark):
+    rng = random.Random(5)
+    rows = [(f"{sentence(rng, 'north', 8)} {'zog' if i % 5 == 0 else 'kat'} {sentence(rng, 'north', 8)}", int(i % 5 == 0)) for i in range(600)]
+    assert b" zog " in learn_toxicity(spark.createDataFrame(rows, "text string, toxic int")).toxic
+
+
 def test_texts_without_language(spark):
     dictionaries = {"a": b"the kator vinska toral", "b": b"mio luapao nuimio"}
     odd = spark.createDataFrame(

@@ -23,7 +23,9 @@ def tokenizer_file():
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def test_benchmark_passages_against_brute_force(spark):
+@pytest.mark.parametrize("part_bytes", [4_000_000, 20])
+def test_benchmark_passages_against_brute_force(spark, monkeypatch, part_bytes):
+    monkeypatch.setattr(decontamination, "PART_BYTES", part_bytes)
     rng = np.random.default_rng(3)
     vocabulary = ["ä", "b1", "cc", "Don't", "e", "-", "x_y"]
     some = lambda n: " ".join(rng.choice(vocabulary, n))
@@ -50,12 +52,6 @@ def test_benchmark_passages_against_brute_force(spark):
         assert row["contaminated"] == bool(hit and 20 * len(hit) >= len(words)) == (row["doc_id"] not in kept)
 
 
-def test_large_benchmark_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(decontamination, "MAX_BENCHMARK_BYTES", 3)
-    with pytest.raises(ValueError, match="at most 3"):
-        decontamination.benchmark_items(spark.createDataFrame([(1, "four")], "item_id long, text string"))
-
-
 def test_mix_meets_its_targets(spark):
     rows = [(i, "w " * (i % 37), ["b", "a", None, "hot", "hot", "hot"][i % 6], 7) for i in range(900)]
     docs = spark.createDataFrame(rows + rows[:3], "doc_id long, text string, source string, size int")
@@ -236,3 +232,20 @@ def test_token_files_follow_document_ids_not_file_names(spark, scratch):
             file.write(wavelet.write_shard(ids, [tokens] * len(ids)))
     rows = wavelet.read_token_files(spark, folder).collect()
     assert {r["doc_id"]: r["start"] for r in rows} == {1: 0, 2: 7, 3: 14}
+
+
+def test_automaton_grows_with_the_benchmark_not_with_its_windows():
+    items = [(i, " ".join(f"w{i}x{k}" for k in range(300))) for i in range(200)]
+    windows = decontamination._Windows(items, 13)
+    stats = windows.automaton.get_stats()
+    assert stats["nodes_count"] <= 1.1 * 200 * 300
+
+
+def test_contamination_of_an_empty_table_and_repeated_rows(spark):
+    words = " ".join(f"w{i}" for i in range(20))
+    items = decontamination.benchmark_items(spark.createDataFrame([(1, words)], "item_id long, text string"))
+    docs = spark.createDataFrame([(1, words, 3), (1, words, 3), (2, "w1 w2", 4)], "doc_id long, text string, ranges int")
+    found = decontamination.find_contamination(docs, items)
+    assert sorted(r["n_hit"] for r in found.collect()) == [0, 20, 20]
+    assert [tuple(r) for r in decontamination.drop_contaminated(docs, items).collect()] == [(2, "w1 w2", 4)]
+    assert decontamination.find_contamination(docs.where("false"), items).collect() == []

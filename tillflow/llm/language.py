@@ -4,13 +4,11 @@ For each language, pieces of its texts form a zstandard raw-content dictionary.
 A text is cut into windows, every window is compressed once per dictionary, and
 the language whose dictionary gives the smallest total wins: a dictionary helps
 most with text that repeats its words.  When the runner-up is nearly as small,
-the text is rejected as uncertain.
+the text is rejected: its language is probably none of those learned.
 """
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pyarrow as pa
 import zstandard
@@ -23,7 +21,11 @@ PIECES = 64
 PIECE_CHARS = 400
 WINDOW_BYTES = 512
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+# Least lead of the best language, as a share of the compressed bytes beyond the first
+# 32.  Of sample texts, 1 in 100 in a learned language and 19 in 20 in another one
+# stay below.
+LEAST_LEAD = 0.05
+FREE_BYTES = 32
 # ASCII bytes other than a-z only separate words; bytes of other characters stay.
 _LETTERS = bytes(b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 
@@ -80,10 +82,10 @@ def _compressors(dictionaries: dict[str, bytes]) -> dict[str, zstandard.ZstdComp
 
 def _classify(ids: pa.Array, texts: pa.Array, by_language: dict[str, zstandard.ZstdCompressor]) -> dict:
     languages, compressors = list(by_language), list(by_language.values())
-    out: dict = {"id": ids, "lang_pred": [], "score": [], "margin": []}
+    out: dict = {"id": ids, "lang_pred": [], "score": [], "margin": [], "lead": []}
     for text in texts.to_pylist():
-        if not languages or not text or not _LETTER.search(text):
-            best, score, margin = UNKNOWN, 0.0, 0
+        if not languages or not text or not any(map(str.isalpha, text)):
+            best, score, margin, lead = UNKNOWN, 0.0, 0, 0.0
         else:
             data = _letters(text)
             windows = [data[i : i + WINDOW_BYTES] for i in range(0, len(data), WINDOW_BYTES)]
@@ -92,35 +94,38 @@ def _classify(ids: pa.Array, texts: pa.Array, by_language: dict[str, zstandard.Z
             best = languages[order[0]]
             margin = int(sizes[order[1]] - sizes[order[0]]) if len(order) > 1 else len(data)
             score = float(1 / np.exp(np.clip(sizes.min() - sizes, -50, 0)).sum())
+            lead = margin / max(1, int(sizes.min()) - FREE_BYTES) if margin else 0.0
         out["lang_pred"].append(best)
         out["score"].append(score)
         out["margin"].append(margin)
+        out["lead"].append(lead)
     return out
 
 
 def identify_language(
     docs: DataFrame, dictionaries: dict[str, bytes], id_col: str = "doc_id", text_col: str = "text",
-    least_margin: int = 1,
+    least_lead: float = LEAST_LEAD,
 ) -> DataFrame:
     """``id_col``, ``lang_pred``, ``score``, ``margin`` and ``rejected`` per row.
 
-    ``margin`` is by how many bytes the best language beats the next; below
-    ``least_margin`` the text is ``rejected``.  ``score`` weighs languages by
+    ``margin`` is by how many bytes the best language beats the next.  The text is
+    ``rejected`` when that is nothing, or less than ``least_lead`` of its compressed
+    length beyond 32 bytes.  ``score`` weighs languages by
     ``exp(-bytes)`` and gives the best one's share.  A text that is NULL or has
     no letter is ``und`` with score 0 and rejected; ties go to the language that
     sorts first.  Repeated rows are classified alike, and other columns are
     not read.
     """
     kind = docs.schema[id_col].dataType.simpleString()
-    schema = f"id {kind}, lang_pred string, score double, margin long"
+    schema = f"id {kind}, lang_pred string, score double, margin long, lead double"
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     return rows.mapInArrow(per_batch(_classify, ["id", "text"], schema, dictionaries, prepare=_compressors), schema).select(
         F.col("id").alias(id_col), "lang_pred", "score", "margin",
-        (F.col("margin") < least_margin).alias("rejected"),
+        ((F.col("lead") == 0) | (F.col("lead") < least_lead)).alias("rejected"),
     )
 
 
-def keep_identified(docs: DataFrame, dictionaries: dict[str, bytes], text_col: str = "text", least_margin: int = 1) -> DataFrame:
+def keep_identified(docs: DataFrame, dictionaries: dict[str, bytes], text_col: str = "text", least_lead: float = LEAST_LEAD) -> DataFrame:
     """The rows of ``docs``, all columns, whose language is not rejected."""
 
     def kept(batches):
@@ -128,6 +133,6 @@ def keep_identified(docs: DataFrame, dictionaries: dict[str, bytes], text_col: s
         for batch in batches:
             if batch.num_rows:
                 found = _classify(batch[text_col], batch[text_col], by_language)
-                yield batch.filter(pa.array([m >= least_margin for m in found["margin"]]))
+                yield batch.filter(pa.array([lead > 0 and lead >= least_lead for lead in found["lead"]]))
 
     return docs.mapInArrow(kept, docs.schema)

@@ -27,10 +27,11 @@ from pyspark.sql import functions as F
 from tillflow.llm.language import sampled_pieces
 from tillflow.llm.tables import per_batch, stored, text_bytes
 
-GRAMS = (6, 8)
-SHARED = 4
-LEAST_TEXTS = 5
-CONTRAST = 50
+SHORT_WORDS = (4, 5)  # with the spaces around them
+GRAMS = (*SHORT_WORDS, 6, 8)
+SHARED = 3
+LEAST_TEXTS = 4
+CONTRAST = 30
 ORIGIN_STEPS = (1, 2, 4, 8)
 ONE = 1 << 24
 TOXIC_BYTES = 16_384
@@ -52,7 +53,8 @@ class ToxicityModel:
 
 def _grams(text: str) -> tuple[np.ndarray, list[np.ndarray]]:
     """The text's bytes in lower case with single spaces, and per gram length the
-    number formed by the bytes from each position, 0 where a word ends inside."""
+    number formed by the bytes from each position, 0 where a word ends inside.  The
+    two smallest lengths count whole words only."""
     data = np.frombuffer(f" {' '.join(text.lower().split())} ".encode("utf-8", "replace"), np.uint8)
     space = np.cumsum(data == 32)
     codes = []
@@ -62,6 +64,8 @@ def _grams(text: str) -> tuple[np.ndarray, list[np.ndarray]]:
         for k in range(length):
             own = own * 256 + data[k : n + k]
         own[space[length - 2 : n + length - 2] > space[:n]] = 0
+        if length in SHORT_WORDS:
+            own[(data[:n] != 32) | (data[length - 1 : n + length - 1] != 32)] = 0
         codes.append(own)
     return data, codes
 
@@ -153,7 +157,7 @@ class _Gains:
     def _compressor(content: bytes, table_log: int) -> zstandard.ZstdCompressor:
         wide = _WIDE[np.frombuffer(content, np.uint8)].tobytes()
         settings = zstandard.ZstdCompressionParameters(
-            window_log=19, chain_log=table_log, hash_log=table_log, search_log=6, min_match=4, target_length=64,
+            window_log=19, chain_log=table_log, hash_log=table_log, search_log=6, min_match=2 * SHARED, target_length=64,
             strategy=zstandard.STRATEGY_BTOPT, write_content_size=False, write_dict_id=False,
         )
         data = zstandard.ZstdCompressionDict(wide, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
@@ -162,7 +166,7 @@ class _Gains:
 
     @staticmethod
     def _slots(data: np.ndarray) -> np.ndarray:
-        """A 20-bit hash of the four bytes from each position."""
+        """A 20-bit hash of the three bytes from each position."""
         n = max(0, len(data) - SHARED + 1)
         code = np.zeros(n, np.uint32)
         for k in range(SHARED):
@@ -180,8 +184,8 @@ class _Gains:
         """Per text: largest gain, mean of the three largest, and how many gains
         are at least 3 and 5.
 
-        A window that shares no four bytes with the toxic dictionary has nothing
-        to gain and is not compressed.
+        The compressor looks for matches of three bytes or more, so a window that shares
+        no three bytes with the toxic dictionary has nothing to gain and is left out.
         """
         gains: list[list[float]] = [[] for _ in range(len(texts))]
         for row, data, ends in text_bytes(pc.utf8_lower(texts)):
@@ -279,7 +283,7 @@ def learn_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str =
         .groupBy("passage")
         .count()
         .orderBy(F.desc("count"), "passage")
-        .limit(TOXIC_BYTES // min(GRAMS))
+        .limit(TOXIC_BYTES // GRAMS[0])
     )
     # zstandard refers to the end of a dictionary most cheaply: common ones go last.
     toxic = b"".join(bytes(r["passage"]) for r in reversed(passages.collect()))[-TOXIC_BYTES:]
