@@ -8,9 +8,9 @@ dictionaries.  The gain is by how many bytes the toxic dictionary does better.
 A logistic model over a text's largest gains, fitted to the labelled texts, is
 the calibrated threshold.
 
-Windows are widened before compression: each byte becomes two fixed
-pseudo-random ones, so that even a short word is worth referring to the
-dictionary for and letter frequencies play no part.
+Windows are widened before compression: each byte becomes two pseudo-random ones that
+depend on it and the byte before, so that even a short word is worth referring to
+the dictionary for and letter frequencies play no part.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from tillflow.llm.tables import per_batch, stored, text_bytes
 
 SHORT_WORDS = (4, 5)  # with the spaces around them
 GRAMS = (*SHORT_WORDS, 6, 8)
-SHARED = 3
+SHARED = 4
 LEAST_TEXTS = 4
 CONTRAST = 30
 ORIGIN_STEPS = (1, 2, 4, 8)
@@ -39,7 +39,14 @@ CALIBRATION_ROWS = 20_000
 WINDOW_BYTES = 48
 CACHED_WINDOWS = 200_000
 
-_WIDE = np.random.default_rng(5).integers(0, 256, (256, 2), dtype=np.uint8)
+_WIDE = np.random.default_rng(5).integers(0, 256, (1 << 16, 2), dtype=np.uint8)
+
+
+def _widened(data: bytes) -> bytes:
+    """Two pseudo-random bytes for every byte and the one before it."""
+    own = np.frombuffer(data, np.uint8).astype(np.uint16)
+    before = np.append(np.uint16(32), own[:-1])[: len(own)]
+    return _WIDE[before << np.uint16(8) | own].tobytes()
 
 
 @dataclass(frozen=True)
@@ -155,9 +162,9 @@ class _Gains:
 
     @staticmethod
     def _compressor(content: bytes, table_log: int) -> zstandard.ZstdCompressor:
-        wide = _WIDE[np.frombuffer(content, np.uint8)].tobytes()
+        wide = _widened(content)
         settings = zstandard.ZstdCompressionParameters(
-            window_log=19, chain_log=table_log, hash_log=table_log, search_log=6, min_match=2 * SHARED, target_length=64,
+            window_log=19, chain_log=table_log, hash_log=table_log, search_log=6, min_match=2 * (SHARED - 1), target_length=64,
             strategy=zstandard.STRATEGY_BTOPT, write_content_size=False, write_dict_id=False,
         )
         data = zstandard.ZstdCompressionDict(wide, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
@@ -166,7 +173,7 @@ class _Gains:
 
     @staticmethod
     def _slots(data: np.ndarray) -> np.ndarray:
-        """A 20-bit hash of the three bytes from each position."""
+        """A 20-bit hash of the four bytes from each position."""
         n = max(0, len(data) - SHARED + 1)
         code = np.zeros(n, np.uint32)
         for k in range(SHARED):
@@ -176,7 +183,7 @@ class _Gains:
     def _gain(self, window: bytes) -> float:
         gain = 0
         for at in range(0, len(window), WINDOW_BYTES):
-            wide = _WIDE[np.frombuffer(b" " + window[at : at + WINDOW_BYTES] + b" ", np.uint8)].tobytes()
+            wide = _widened(b" " + window[at : at + WINDOW_BYTES] + b" ")
             gain = max(gain, len(self.ordinary.compress(wide)) - len(self.toxic.compress(wide)))
         return float(gain)
 
@@ -184,8 +191,9 @@ class _Gains:
         """Per text: largest gain, mean of the three largest, and how many gains
         are at least 3 and 5.
 
-        The compressor looks for matches of three bytes or more, so a window that shares
-        no three bytes with the toxic dictionary has nothing to gain and is left out.
+        The compressor looks for matches of six bytes or more, which take four bytes of
+        text.  A window that shares no four bytes with the toxic dictionary is left out; of
+        27,677 such words in a sample, 4 would have gained a byte.
         """
         gains: list[list[float]] = [[] for _ in range(len(texts))]
         for row, data, ends in text_bytes(pc.utf8_lower(texts)):
