@@ -19,7 +19,7 @@ from tillflow.operators.ranking import ranking_metrics
 from tillflow.operators.running import prior_totals
 from tillflow.operators.sessions import sessionize
 from tillflow.operators.forecast import forecast_errors
-from tillflow.plans.analytics import calibration, demand_forecast_of, funnel
+from tillflow.plans.analytics import FUNNEL_STEPS, calibration, demand_forecast_of, funnel, steps_reached
 from tillflow.plans.reporting import churn_kpis_of, score_histogram_of
 
 UTC = dt.timezone.utc
@@ -424,3 +424,26 @@ def test_history_takes_changes_before_the_load_and_ignores_repeats(spark):
     for n in (1, 2, 3, 5, 6, 8, 6, 2):
         in_days = scd2_apply(in_days, updates.where(f"day(changed_at) = {n}"))
     assert rows(in_days) == sorted(want)
+
+
+def test_funnel_of_a_busy_user_is_summed_up_by_hour(spark):
+    # Made-up clicks: user 0 has most of them, all users click at random.
+    rng = random.Random(8)
+    start = dt.datetime(2025, 1, 1)
+    rows = [
+        (0 if rng.random() < 0.8 else rng.randint(1, 60), start + dt.timedelta(minutes=15 * rng.randint(0, 4000)), rng.choice(FUNNEL_STEPS + ("search",)))
+        for _ in range(3000)
+    ]
+    clicks = spark.createDataFrame(rows, "user_id long, event_ts timestamp, event_type string")
+    got = {r["user_id"]: r["reached"] for r in steps_reached(clicks).collect()}
+    want = {}
+    for user in {r[0] for r in rows}:
+        at, reached = start, 0
+        for step in FUNNEL_STEPS:
+            times = [t for u, t, kind in rows if u == user and kind == step and t >= at]
+            if not times:
+                break
+            at, reached = min(times), reached + 1
+        want[user] = reached
+    assert got == {user: n for user, n in want.items() if user in got}
+    assert all(n == 0 for user, n in want.items() if user not in got)

@@ -21,7 +21,7 @@ from tillflow.operators.quality import normalize_currency, with_usd_rate
 from tillflow.operators.ranking import ranking_metrics
 from tillflow.operators.running import prior_totals
 from tillflow.operators.sessions import click_sessions, session_summary as summarize_sessions
-from tillflow.plans.churn import ROWS_PER_TRAINING_TASK
+from tillflow.plans.churn import ROWS_PER_TRAINING_TASK, new_run_id
 from tillflow.plans.medallion import LOAD_TS, valid_order_lines
 from tillflow.sources.lake import Lake, lake_for
 from tillflow.sources.raw import RawSource
@@ -30,22 +30,43 @@ FUNNEL_STEPS = ("product_view", "add_to_cart", "checkout", "purchase")
 
 
 # --------------------------------------------------------------------- funnel
+def steps_reached(
+    events: DataFrame, steps=FUNNEL_STEPS, user: str = "user_id", ts: str = "event_ts", bucket_seconds: int = 3600
+) -> DataFrame:
+    """How many steps each user reached in time order (``reached``, 0 to all).
+
+    One busy account may hold a tenth of all events, so a user's events are first
+    cut into hours.  What an hour does depends on the step reached before it, and is
+    summarised for every such step at once; a user's few summaries then follow one
+    another.  Events are read and shuffled once.
+    """
+    last = len(steps)
+    number = F.coalesce(*[F.when(F.col("_type") == step, n) for n, step in enumerate(steps, start=1)])
+    typed = events.select(
+        user, F.col(ts).alias("_ts"), F.floor(F.unix_seconds(ts) / bucket_seconds).alias("_bucket"),
+        clean_event_type("event_type").alias("_type"),
+    ).withColumn("_step", number).where("_step IS NOT NULL").distinct()
+    # From each step reached before the hour, the step reached after it.  Events of one instant go in step order.
+    after = F.aggregate(
+        F.sort_array(F.collect_list(F.struct("_ts", "_step"))), F.array(*[F.lit(n) for n in range(last)]),
+        lambda reached, event: F.transform(reached, lambda n: F.when(event["_step"] == n + 1, n + 1).otherwise(n)),
+    )
+    hours = typed.groupBy(user, "_bucket").agg(after.alias("_after"))
+    reached = F.aggregate(
+        F.sort_array(F.collect_list(F.struct("_bucket", "_after"))), F.lit(0),
+        lambda n, hour: F.when(n < last, F.get(hour["_after"], n)).otherwise(n),
+    )
+    return hours.groupBy(user).agg(reached.alias("reached"))
+
+
 def funnel(events: DataFrame, steps=FUNNEL_STEPS, user: str = "user_id", ts: str = "event_ts") -> DataFrame:
     """Users reaching each step in time order, with conversion rates.
 
     A user reaches step 1 at its earliest event of that type and step n at
-    its earliest event of type n at or after reaching step n-1.  One row per
-    user gains the time of each step in turn, each by one read of the events of
-    that type, and a single aggregate counts all steps.
+    its earliest event of type n at or after reaching step n-1.
     """
-    typed = events.select(user, ts, clean_event_type("event_type").alias("_type"))
-    users = typed.where(F.col("_type") == steps[0]).groupBy(user).agg(F.min(ts).alias("_at1"))
-    for n, step in enumerate(steps[1:], start=2):
-        reached = [f"_at{i}" for i in range(1, n)]
-        hits = typed.where(F.col("_type") == step).select(F.col(user).alias("_user"), F.col(ts).alias("_ts"))
-        later = (F.col(user) == F.col("_user")) & (F.col("_ts") >= F.col(reached[-1]))
-        users = users.join(hits, later, "left").groupBy(user, *reached).agg(F.min("_ts").alias(f"_at{n}"))
-    counts = users.agg(*[F.count(f"_at{n}").alias(f"_n{n}") for n in range(1, len(steps) + 1)])
+    users = steps_reached(events, steps, user, ts)
+    counts = users.agg(*[F.count_if(F.col("reached") >= n).alias(f"_n{n}") for n in range(1, len(steps) + 1)])
 
     def row(n: int, step: str) -> F.Column:
         reached = F.col(f"_n{n}")
@@ -195,8 +216,9 @@ def fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
     out = lake.read("gold", "payment_fraud_scores")
     metrics = ranking_metrics(out.withColumn("label", F.col("is_fraud").cast("int")), "fraud_score", "label")
     m = metrics.collect()[0]
+    run_id = new_run_id("fraud")
     log = spark.createDataFrame(
-        [("fraud", "roc_auc", m["roc_auc"]), ("fraud", "average_precision", m["average_precision"])],
+        [(run_id, "roc_auc", m["roc_auc"]), (run_id, "average_precision", m["average_precision"])],
         "run_id string, metric string, value double",
     ).withColumn("model_path", F.lit(f"{lake.root}/{rel}"))
     lake.write_batch(log, "monitoring", "fraud_runs", ["run_id"])

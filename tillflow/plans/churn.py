@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import json
+import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -231,7 +232,7 @@ def customer_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 def churn_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole churn job; one row per logged metric of the run."""
     job = ChurnJob(spark, data_dir)
-    run_id = f"churn-{job.as_of.isoformat()}-seed{job.seed}"
+    run_id = new_run_id(f"churn-{job.as_of.isoformat()}-seed{job.seed}")
     rows = job.rows()
     counts = rows.agg(
         F.count_if(F.col("side") == "train").alias("train_rows"),
@@ -272,6 +273,11 @@ def churn_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def new_run_id(job: str) -> str:
+    """An id that no other run has, so that every run stays in the run table."""
+    return f"{job}-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+
 def append_drift(lake: Lake, psi_rows: DataFrame, job: str, run_ts: dt.datetime) -> None:
     """Append (run_ts, job, feature, psi) to the drift history; a rerun of the
     same job and run time replaces its rows."""
@@ -308,7 +314,7 @@ def churn_cutoff_model(spark: SparkSession, data_dir: str) -> DataFrame:
     model, model_path = fit_or_load(lake, "churn_cutoff", train, params, C.GBT_ROUNDS, C.SPLIT_SEED)
     evaluation = C.score(model, C.cutoff_features(valid, EVAL_CUTOFF))
     ranking = ranking_metrics(evaluation, "churn_probability", "churned").collect()[0]
-    run_id = f"churn-cutoff-{CUTOFF.isoformat()}"
+    run_id = new_run_id(f"churn-cutoff-{CUTOFF.isoformat()}")
     log = spark.createDataFrame(
         [
             (run_id, "roc_auc", ranking["roc_auc"]),
