@@ -2,6 +2,7 @@
 brute-force versions and the laws the jobs promise."""
 
 import datetime as dt
+import itertools
 import math
 import random
 
@@ -15,9 +16,10 @@ from tillflow.operators.cleaning import dim_customer
 from tillflow.operators.history import scd2_apply, scd2_close_parity
 from tillflow.operators.orders import split_orders
 from tillflow.operators.quality import conform_lines, normalize_currency, normalize_timezone
-from tillflow.operators.ranking import ranking_metrics
+from tillflow.operators.ranking import ranking_metrics, with_ranges
 from tillflow.operators.running import prior_totals
 from tillflow.operators.sessions import sessionize
+from tillflow.operators.shapley import Tree, leaves_of, shapley_matrix
 from tillflow.operators.forecast import forecast_errors
 from tillflow.plans.analytics import FUNNEL_STEPS, calibration, demand_forecast_of, funnel, steps_reached
 from tillflow.plans.reporting import churn_kpis_of, score_histogram_of
@@ -176,7 +178,7 @@ def test_ranking_hand_cases(spark, pairs, auc, ap):
 def test_ranking_matches_brute_force_with_ties(spark):
     rng = random.Random(3)
     pairs = [(round(rng.random(), 2), int(rng.random() < 0.3)) for _ in range(400)]
-    r = ranking_metrics(spark.createDataFrame(pairs, "s double, y int"), "s", "y", ranges=8).collect()[0]
+    r = ranking_metrics(spark.createDataFrame(pairs, "s double, y int"), "s", "y", range_rows=15).collect()[0]
     auc, ap = _brute_ranking(pairs)
     assert math.isclose(r.roc_auc, auc, rel_tol=1e-9) and math.isclose(r.average_precision, ap, rel_tol=1e-9)
     none = ranking_metrics(spark.createDataFrame([(0.3, 0), (0.4, 0)], "s double, y int"), "s", "y").collect()[0]
@@ -447,3 +449,65 @@ def test_funnel_of_a_busy_user_is_summed_up_by_hour(spark):
         want[user] = reached
     assert got == {user: n for user, n in want.items() if user in got}
     assert all(n == 0 for user, n in want.items() if user not in got)
+
+
+def random_tree(rng, features, depth=5):
+    """A tree made up for the test, with the row counts of random training data."""
+    data = rng.random((500, features))
+    columns = {name: [] for name in ("feature", "threshold", "left", "right", "value", "count")}
+
+    def grow(rows, level):
+        node = len(columns["value"])
+        for name, value in zip(columns, (-1, 0.0, -1, -1, rng.normal(), float(len(rows)))):
+            columns[name].append(value)
+        if level and len(rows) > 3:
+            f = int(rng.integers(features))
+            at = float(rng.random())
+            columns["feature"][node], columns["threshold"][node] = f, at
+            columns["left"][node] = grow(rows[rows[:, f] <= at], level - 1)
+            columns["right"][node] = grow(rows[rows[:, f] > at], level - 1)
+        return node
+
+    grow(data, depth)
+    return Tree(*[np.array(c) for c in columns.values()], weight=float(rng.random()))
+
+
+def value_with_known(tree, row, known, node=0):
+    f = tree.feature[node]
+    if f < 0:
+        return tree.value[node]
+    l, r = tree.left[node], tree.right[node]
+    if f in known:
+        return value_with_known(tree, row, known, l if row[f] <= tree.threshold[node] else r)
+    return sum(tree.count[c] * value_with_known(tree, row, known, c) for c in (l, r)) / (tree.count[l] + tree.count[r])
+
+
+def test_shapley_values_equal_the_sum_over_all_feature_sets():
+    rng, m = np.random.default_rng(6), 4
+    trees, x = [random_tree(rng, m) for _ in range(5)], rng.random((6, m))
+    phi, base = shapley_matrix([leaf for t in trees for leaf in leaves_of(t)], x, scale=1.0)
+    for n, row in enumerate(x):
+        v = lambda known: sum(t.weight * value_with_known(t, row, known) for t in trees)
+        assert math.isclose(base[n], v(()), rel_tol=1e-9)
+        for i in range(m):
+            rest = [j for j in range(m) if j != i]
+            want = sum(
+                math.factorial(k) * math.factorial(m - k - 1) / math.factorial(m) * (v((*known, i)) - v(known))
+                for k in range(m) for known in itertools.combinations(rest, k)
+            )
+            assert math.isclose(phi[n, i], want, rel_tol=1e-9, abs_tol=1e-12)
+
+
+def test_shapley_values_of_many_features_add_up():
+    rng, m = np.random.default_rng(7), 60
+    trees, x = [random_tree(rng, m, depth=8) for _ in range(20)], rng.random((30, m))
+    phi, base = shapley_matrix([leaf for t in trees for leaf in leaves_of(t)], x, scale=1.0)
+    full = [sum(t.weight * value_with_known(t, row, range(m)) for t in trees) for row in x]
+    assert np.allclose(base + phi.sum(1), full)
+
+
+def test_score_ranges_keep_their_size_as_scores_grow_in_number(spark):
+    for n in (4_000, 40_000):
+        scores = spark.range(n).selectExpr("cast(pow(id, 3) as double) AS s")
+        sizes = [r["count"] for r in with_ranges(scores, "s", n, range_rows=500).groupBy("r").count().collect()]
+        assert sum(sizes) == n and max(sizes) <= 1000

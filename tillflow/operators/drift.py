@@ -28,7 +28,9 @@ from tillflow.functions import band
 DECILES = tuple(range(1, 10))  # p = i / 10
 SHARE_FLOOR = 1e-4
 ALERT_LEVEL = 0.2
-QUANTILE_RANGES = 32
+QUANTILE_RANGES = 32  # at least; more for over 100,000 distinct values a range
+RANGE_ROWS = 100_000
+MOST_RANGES = 1000
 APPROX_ACCURACY = 10_000
 
 
@@ -41,9 +43,8 @@ def exact_quantiles(
 ) -> dict[tuple, list[float]]:
     """Exact quantiles ``value`` of rank ceil(i/10 * n) per key, distributed.
 
-    Values are reduced to (key, value, count) rows, cut into about
-    ``QUANTILE_RANGES`` value ranges per key using approximate quantiles, and
-    counted per range.  From the range totals (a bounded table) the driver
+    Values are reduced to (key, value, count) rows, cut into value ranges per key, whose
+    number grows with the values, using approximate quantiles, and counted per range.  From the range totals (a bounded table) the driver
     knows which range holds each wanted rank; a running count inside just
     those ranges, in parallel, finds the exact values.  No task ever sorts a
     whole key.
@@ -59,7 +60,8 @@ def exact_quantiles(
 
 
 def _exact_from_counts(spark, df, keys, counts, tenths) -> dict[tuple, list[float]]:
-    qs = [i / QUANTILE_RANGES for i in range(1, QUANTILE_RANGES)]
+    ranges = min(MOST_RANGES, max(QUANTILE_RANGES, counts.count() // RANGE_ROWS))
+    qs = [i / ranges for i in range(1, ranges)]
     edge_rows = counts.groupBy(*keys).agg(
         F.percentile_approx("v", qs, APPROX_ACCURACY).alias("edges"), F.sum("c").alias("n")
     ).collect()

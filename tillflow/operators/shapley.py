@@ -6,9 +6,8 @@ node) and the model's ``treeWeights``.  The value
 of a feature subset S for a row is the tree output when features in S follow
 the row and the others are averaged over the training rows reaching each node
 (weights = node row counts), the path-dependent expectation used by TreeSHAP
-(Lundberg, Erion and Lee, 2018).  With M features there are 2^M subsets, and
-the exact Shapley formula weights their differences; the churn model has
-three features, so eight evaluations per tree and row.
+(Lundberg, Erion and Lee, 2018).  The values are exact and are computed leaf by leaf,
+in time that grows with the depth of the trees and not with the number of features.
 
 The trees (bounded by rounds x 2^(depth+1) nodes) are broadcast to executors,
 and attributions are computed per Arrow batch with NumPy in ``mapInPandas``.
@@ -18,8 +17,6 @@ weighted tree sum and so are the attributions.
 
 from __future__ import annotations
 
-import itertools
-import math
 import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -33,8 +30,6 @@ from pyspark.sql import types as T
 # Ship this module's code with the task so executors need no installed copy.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MAX_FEATURES = 12
-
 
 @dataclass
 class Tree:
@@ -81,57 +76,64 @@ def read_trees(spark: SparkSession, gbt_model, saved_path: str) -> list[Tree]:
     return trees
 
 
-def _tree_value(tree: Tree, x: np.ndarray, known: Sequence[bool]) -> np.ndarray:
-    """Expected tree output per row with only ``known`` features fixed."""
-
-    def walk(node: int, mass: np.ndarray) -> np.ndarray:
-        f = tree.feature[node]
+@dataclass
+class Leaf:
+    """A leaf's part of the model output, and per feature on its path the range
+    ``(low, high]`` that leads to it and the share of training rows that take it."""
+
+    value: float
+    features: list[int]
+    low: np.ndarray
+    high: np.ndarray
+    share: np.ndarray
+
+
+def leaves_of(tree: Tree) -> Iterator[Leaf]:
+    """The leaves of a tree; several splits on one feature make one range."""
+    pending: list[tuple[int, dict[int, tuple[float, float, float]]]] = [(0, {})]
+    while pending:
+        node, path = pending.pop()
+        f = int(tree.feature[node])
         if f < 0:
-            return mass * tree.value[node]
-        l, r = tree.left[node], tree.right[node]
-        if known[f]:
-            go_left = x[:, f] <= tree.threshold[node]
-            out = np.zeros(len(x))
-            if go_left.any():
-                out += walk(l, mass * go_left)
-            if (~go_left).any():
-                out += walk(r, mass * ~go_left)
-            return out
-        total = tree.count[l] + tree.count[r]
-        if total <= 0:
-            return 0.5 * (walk(l, mass) + walk(r, mass))
-        return walk(l, mass * (tree.count[l] / total)) + walk(r, mass * (tree.count[r] / total))
-
-    return walk(0, np.ones(len(x)))
-
-
-def margin_by_subset(trees: list[Tree], x: np.ndarray, m: int) -> dict[tuple[bool, ...], np.ndarray]:
-    out = {}
-    for known in itertools.product([False, True], repeat=m):
-        total = np.zeros(len(x))
-        for t in trees:
-            total += t.weight * _tree_value(t, x, known)
-        out[known] = total
-    return out
-
-
-def shapley_matrix(trees: list[Tree], x: np.ndarray, scale: float = 2.0) -> tuple[np.ndarray, np.ndarray]:
-    """Per-row attributions (rows x features) and the base value, times ``scale``."""
-    m = x.shape[1]
-    if m > MAX_FEATURES:
-        raise ValueError(f"exact Shapley values over {m} features are too costly")
-    v = margin_by_subset(trees, x, m)
-    phi = np.zeros_like(x, dtype=float)
-    for i in range(m):
-        for known in v:
-            if known[i]:
-                continue
-            s = sum(known)
-            w = math.factorial(s) * math.factorial(m - s - 1) / math.factorial(m)
-            with_i = tuple(True if j == i else known[j] for j in range(m))
-            phi[:, i] += w * (v[with_i] - v[known])
-    base = v[tuple([False] * m)]
-    return scale * phi, scale * base
+            ranges = np.array(list(path.values())).reshape(-1, 3)
+            yield Leaf(tree.weight * tree.value[node], list(path), *ranges.T)
+            continue
+        total = tree.count[tree.left[node]] + tree.count[tree.right[node]]
+        low, high, share = path.get(f, (-np.inf, np.inf, 1.0))
+        for child, own in (
+            (tree.left[node], (low, min(high, tree.threshold[node]))),
+            (tree.right[node], (max(low, tree.threshold[node]), high)),
+        ):
+            ratio = tree.count[child] / total if total > 0 else 0.5
+            pending.append((int(child), {**path, f: (*own, share * ratio)}))
+
+
+def shapley_matrix(leaves: Sequence[Leaf], x: np.ndarray, scale: float = 2.0) -> tuple[np.ndarray, np.ndarray]:
+    """Per-row attributions (rows x features) and the base value, times ``scale``.
+
+    With the features in a set known, a leaf is reached with the product of
+    ``follows`` (0 or 1) of the known and ``share`` of the other features on its path.  The
+    Shapley value of a product is the integral over t in [0, 1] of
+    ``(follows - share)`` of the feature times ``t follows + (1 - t) share`` of all others, a
+    polynomial that Gauss-Legendre points integrate exactly.
+    """
+    phi, base = np.zeros(x.shape, dtype=float), 0.0
+    for leaf in leaves:
+        base += leaf.value * leaf.share.prod()
+        n = len(leaf.features)
+        if not n:
+            continue
+        own = x[:, leaf.features]
+        follows = ((own > leaf.low) & (own <= leaf.high)).astype(float)
+        points, weights = np.polynomial.legendre.leggauss((n + 1) // 2)
+        others = np.zeros_like(follows)
+        for t, weight in zip((points + 1) / 2, weights / 2):
+            mixed = t * follows + (1 - t) * leaf.share
+            before = np.cumprod(np.column_stack([np.ones(len(x)), mixed[:, :-1]]), axis=1)
+            after = np.cumprod(np.column_stack([np.ones(len(x)), mixed[:, :0:-1]]), axis=1)[:, ::-1]
+            others += weight * before * after
+        phi[:, leaf.features] += leaf.value * (follows - leaf.share) * others
+    return scale * phi, np.full(len(x), scale * base)
 
 
 def attributions(
@@ -150,12 +152,12 @@ def attributions(
     feats = list(features)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = [Tree(**t) for t in shipped.value]
+        leaves = [leaf for t in shipped.value for leaf in leaves_of(Tree(**t))]
         for pdf in batches:
             if pdf.empty:
                 continue
             x = pdf[feats].to_numpy(dtype=float)
-            phi, base = shapley_matrix(model, x)
+            phi, base = shapley_matrix(leaves, x)
             full = base + phi.sum(axis=1)
             parts = []
             for j, f in enumerate(feats):
