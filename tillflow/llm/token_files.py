@@ -27,7 +27,7 @@ from tillflow.llm.tables import stored
 
 BLOCK_TOKENS = 4_000_000
 CACHED_WORDS = 700_000
-TEXTS_AT_ONCE = 2500
+TEXTS_AT_ONCE = 5000
 # Latin letters and printable ASCII signs but the apostrophe, which has rules of its own.
 _PLAIN_WORD = re.compile("[!-&(-~À-ÖØ-öø-ÿ]*")
 _PARTS = re.compile("[a-zà-öø-ÿß]+|[0-9]|[^a-z0-9à-öø-ÿß\n]+")
