@@ -27,7 +27,7 @@ from tillflow.llm.tables import stored
 
 BLOCK_TOKENS = 4_000_000
 CACHED_WORDS = 700_000
-TEXTS_AT_ONCE = 5000
+TEXTS_AT_ONCE = 2500
 # Latin letters and printable ASCII signs but the apostrophe, which has rules of its own.
 _PLAIN_WORD = re.compile("[!-&(-~À-ÖØ-öø-ÿ]*")
 _PARTS = re.compile("[a-zà-öø-ÿß]+|[0-9]|[^a-z0-9à-öø-ÿß\n]+")
@@ -109,7 +109,7 @@ class WordTokens:
         split = pc.ascii_split_whitespace(texts) if self.pairs else pc.split_pattern(texts, " ")
         words = split.flatten().dictionary_encode()
         distinct = words.dictionary.to_pylist()
-        if len(self.known) > CACHED_WORDS:
+        if len(self.known) + len(distinct) > CACHED_WORDS:
             self.known.clear()
         self._encode_new([w for w in distinct if w not in self.known])
         ids = list(map(self.known.__getitem__, distinct))
