@@ -49,6 +49,6 @@ def test_sessions_shuffle_events_once(spark, sf0001):
 
 
 def test_funnel_and_quality_report_share_reads(spark, sf0001):
-    # One read per funnel step; per table one read for all rules on single rows.
-    assert len(re.findall(r"^\(\d+\) Scan parquet", plan(analytics.purchase_funnel(spark, sf0001)), re.M)) == 4
+    # One read for the whole funnel; per table one read for all rules on single rows.
+    assert len(re.findall(r"^\(\d+\) Scan parquet", plan(analytics.purchase_funnel(spark, sf0001)), re.M)) == 1
     assert len(re.findall(r"^\(\d+\) Scan parquet", plan(quality.dq_report(spark, sf0001)), re.M)) <= 16
