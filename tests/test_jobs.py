@@ -394,3 +394,16 @@ def test_quality_gate_withholds_an_empty_source(spark):
     )
     row = quality.quality_gate(report, 0.99).collect()[0]
     assert (row.rules_over_limit, row.worst_share, row.published) == (1, 1.0, False)
+
+
+def test_first_start_leaves_only_the_last_hours_to_the_stream(spark, sf0001):
+    source = RawSource(spark, sf0001).stream_path("clickstream")
+    lake = fresh_lake(spark)
+    query = jobs.dedup_late(spark, source, lake)
+    kept = jobs.read_dedup(lake)
+    state = max(op["numRowsTotal"] for p in query.recentProgress for op in p["stateOperators"])
+    latest = kept.agg(F.max("event_ts")).first()[0]
+    recent = kept.where(F.col("event_ts") > F.lit(latest - dt.timedelta(minutes=91))).count()
+    assert 0 < state <= recent < kept.count() / 100
+    by_batch = jobs.read_batches(lake, "silver", "clickstream_dedup").groupBy("_batch").count()
+    assert by_batch.where(f"_batch = {jobs.BACKLOG_BATCH}").first()["count"] == kept.count() - state

@@ -8,6 +8,6 @@ DataFrame transformation; nothing runs on import and every function takes the
 caller's SparkSession or DataFrames.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
 
 __all__ = ["functions", "operators", "plans", "sources", "streaming", "__version__"]

@@ -11,12 +11,17 @@ dynamic partition overwrite.  A micro-batch replayed after a failure
 rewrites the same partition, so the table is exactly-once; readers take the
 latest row per key (merge on read).  Results therefore include windows and
 sessions still open when the input ends, which append mode would hold back.
+
+A stream that starts over years of clicks would hold all of them as state.  The
+click jobs therefore first work off the backlog as a batch job, up to an event time
+that no on-time event can precede any more, and stream from there (see
+:func:`after_backlog`).
 """
 
 from __future__ import annotations
 
 import contextlib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -49,6 +54,35 @@ def checkpoint_of(lake: Lake, name: str) -> str:
     return f"{lake.root}/_streams/{name}/checkpoint"
 
 
+BACKLOG_BATCH = -1  # partition that holds what the batch job found
+
+
+def after_backlog(
+    spark: SparkSession, source: str, lake: Lake, name: str, take: Callable[[DataFrame], None]
+) -> Column:
+    """Condition on the clicks left to the stream ``name``.
+
+    When the stream first starts, ``take`` gets all clicks waiting in ``source`` whose
+    event time lies before a half hour that began over an hour before the latest
+    event.  Clicks arrive in the order they were received, so no on-time click that
+    arrives later belongs there, and every event falls to one side only.  The time
+    is stored once ``take`` is done: a start that failed before is repeated, and
+    restarts go on from the same time.  The scan skips files and row groups that
+    hold only earlier events.
+    """
+    path = f"{lake.root}/_streams/{name}/starts_at"
+    if not lake._exists(path):
+        waiting = on_time(spark.read.schema(SCHEMAS["clickstream"]).parquet(source))
+        # An event dated after its arrival comes from a fast clock.
+        latest = waiting.agg(F.max(F.unix_micros(F.least("event_ts", "received_ts")))).first()[0]
+        half_hour = 1_800_000_000
+        start = 0 if latest is None else (latest - LATE_SECONDS * 1_000_000) // half_hour * half_hour
+        if latest is not None:
+            take(waiting.where(F.col("event_ts") < F.timestamp_micros(F.lit(start))))
+        lake._write_text(path, str(start))
+    return F.col("event_ts") >= F.timestamp_micros(F.lit(int(lake._read_text(path))))
+
+
 STREAM_PARTITIONS_CONF = "spark.tillflow.stream.partitions"
 LOCAL_SESSIONS_CONF = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 
@@ -169,6 +203,13 @@ def on_time(clicks: DataFrame, delay_seconds: int = LATE_SECONDS) -> DataFrame:
     return clicks.where(lag <= F.lit(delay_seconds * 1_000_000))
 
 
+def first_copies(clicks: DataFrame) -> DataFrame:
+    """The earliest received copy of every event."""
+    cols = [f.name for f in SCHEMAS["clickstream"].fields]
+    firsts = clicks.groupBy("event_id", "event_ts").agg(F.min_by(F.struct(*cols), "received_ts").alias("row"))
+    return firsts.select("row.*")
+
+
 def dedup_late(spark: SparkSession, source: str, lake: Lake, files_per_batch: int | None = None,
                once: bool = True) -> StreamingQuery:
     """Earliest received copy per event_id of events not over an hour late.
@@ -178,14 +219,12 @@ def dedup_late(spark: SparkSession, source: str, lake: Lake, files_per_batch: in
     lives until the watermark (one hour behind the latest event time) passes
     it; no on-time copy can arrive after that.
     """
-    clicks = on_time(read_stream(spark, source, "clickstream", files_per_batch))
-    cols = [f.name for f in SCHEMAS["clickstream"].fields]
-    firsts = (
-        clicks.withWatermark("event_ts", LATE_DELAY)
-        .groupBy("event_id", "event_ts")
-        .agg(F.min_by(F.struct(*cols), "received_ts").alias("row"))
-        .select("row.*")
+    sink = batch_sink(lake, "silver", "clickstream_dedup")
+    left = after_backlog(
+        spark, source, lake, "clickstream_dedup", lambda clicks: sink(first_copies(clicks), BACKLOG_BATCH)
     )
+    clicks = on_time(read_stream(spark, source, "clickstream", files_per_batch)).where(left)
+    firsts = first_copies(clicks.withWatermark("event_ts", LATE_DELAY))
     return start_batches(firsts, lake, "silver", "clickstream_dedup", once=once)
 
 
@@ -206,6 +245,16 @@ def _hour_rows(df: DataFrame) -> DataFrame:
     )
 
 
+def _event_counts(hours: DataFrame) -> DataFrame:
+    return hours.select("window_start", "event_type", F.lit(1).cast("long").alias("events"), F.col("_human").alias("human_events"))
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("window_start", "event_type").agg(
+        F.sum("events").alias("events"), F.sum("human_events").alias("human_events")
+    )
+
+
 def hourly_sink(lake: Lake):
     """``foreachBatch`` writer keeping hourly counts exact under re-emitted events.
 
@@ -225,7 +274,7 @@ def hourly_sink(lake: Lake):
             span = cur.agg(F.min("event_ts").alias("lo"), F.max("event_ts").alias("hi")).collect()[0]
             if span["lo"] is None:
                 return
-            plus = cur.select("window_start", "event_type", F.lit(1).cast("long").alias("events"), F.col("_human").alias("human_events"))
+            plus = _event_counts(cur)
             deltas = plus
             if lake._exists(events_path):
                 old = (
@@ -239,10 +288,7 @@ def hourly_sink(lake: Lake):
                     (-F.col("_human")).alias("human_events"),
                 )
                 deltas = plus.unionByName(minus)
-            summed = deltas.groupBy("window_start", "event_type").agg(
-                F.sum("events").alias("events"), F.sum("human_events").alias("human_events")
-            )
-            for df, path in ((cur, events_path), (summed, counts_path)):
+            for df, path in ((cur, events_path), (_summed(deltas), counts_path)):
                 (
                     df.withColumn("_batch", F.lit(batch_id).cast("long"))
                     .write.mode("overwrite")
@@ -265,13 +311,13 @@ def hourly_traffic(spark: SparkSession, source: str, lake: Lake, files_per_batch
     their bot flag, so the earliest copy decides.  See :func:`hourly_sink`
     for how the counts stay exact across batches.
     """
-    clicks = on_time(read_stream(spark, source, "clickstream", files_per_batch))
-    firsts = (
-        clicks.withWatermark("event_ts", LATE_DELAY)
-        .groupBy("event_id", "event_ts")
-        .agg(F.min_by(F.struct("received_ts", "event_type", "is_bot"), "received_ts").alias("c"))
-        .select("event_id", "event_ts", "c.event_type", "c.is_bot")
+    sink = batch_sink(lake, "gold", "hourly_traffic")
+    left = after_backlog(
+        spark, source, lake, "hourly_traffic",
+        lambda clicks: sink(_summed(_event_counts(_hour_rows(first_copies(clicks)))), BACKLOG_BATCH),
     )
+    clicks = on_time(read_stream(spark, source, "clickstream", files_per_batch)).where(left)
+    firsts = first_copies(clicks.withWatermark("event_ts", LATE_DELAY))
     writer = (
         firsts.writeStream.outputMode("update")
         .foreachBatch(hourly_sink(lake))
@@ -287,22 +333,17 @@ def hourly_traffic(spark: SparkSession, source: str, lake: Lake, files_per_batch
 
 
 def read_hourly_traffic(lake: Lake) -> DataFrame:
-    rows = read_batches(lake, "gold", "hourly_traffic")
-    return (
-        rows.groupBy("window_start", "event_type")
-        .agg(F.sum("events").alias("events"), F.sum("human_events").alias("human_events"))
-        .where(F.col("events") > 0)
-    )
+    return _summed(read_batches(lake, "gold", "hourly_traffic")).where(F.col("events") > 0)
 
 
 # ------------------------------------------------------------------ sessions
-def _session_events(spark: SparkSession, source: str, files_per_batch: int | None) -> DataFrame:
-    """On-time events of human users, each event id once, with their whole second.
+def _session_events(on_time_clicks: DataFrame) -> DataFrame:
+    """Events of human users, each event id once, with their whole second.
 
-    Ids are remembered until the watermark has passed their event time."""
-    clicks = human_clicks(on_time(read_stream(spark, source, "clickstream", files_per_batch)))
+    A stream remembers ids until the watermark has passed their event time."""
     return (
-        clicks.select("user_id", "event_id", "event_ts", F.date_trunc("second", "event_ts").alias("second"))
+        human_clicks(on_time_clicks)
+        .select("user_id", "event_id", "event_ts", F.date_trunc("second", "event_ts").alias("second"))
         .withWatermark("second", SESSION_DELAY)
         .dropDuplicates(["event_id", "second"])
     )
@@ -316,6 +357,14 @@ def _span() -> list[Column]:
     ]
 
 
+def _session_parts(events: DataFrame) -> DataFrame:
+    return (
+        events.groupBy("user_id", F.window("second", SESSION_BUCKET).alias("w"))
+        .agg(*_span())
+        .select("user_id", F.col("w.start").alias("bucket"), "first_ts", "last_ts", "events")
+    )
+
+
 def sessions(spark: SparkSession, source: str, lake: Lake, files_per_batch: int | None = None,
              once: bool = True) -> StreamingQuery:
     """First time, last time and events per human user and half hour.
@@ -326,13 +375,13 @@ def sessions(spark: SparkSession, source: str, lake: Lake, files_per_batch: int
     long a session lasts, and a very active user's half hours are spread over
     tasks.
     """
-    out = (
-        _session_events(spark, source, files_per_batch)
-        .groupBy("user_id", F.window("second", SESSION_BUCKET).alias("w"))
-        .agg(*_span())
-        .select("user_id", F.col("w.start").alias("bucket"), "first_ts", "last_ts", "events")
+    sink = batch_sink(lake, "silver", "click_session_parts")
+    left = after_backlog(
+        spark, source, lake, "click_session_parts",
+        lambda clicks: sink(_session_parts(_session_events(clicks)), BACKLOG_BATCH),
     )
-    return start_batches(out, lake, "silver", "click_session_parts", once=once)
+    clicks = on_time(read_stream(spark, source, "clickstream", files_per_batch)).where(left)
+    return start_batches(_session_parts(_session_events(clicks)), lake, "silver", "click_session_parts", once=once)
 
 
 def read_sessions(lake: Lake) -> DataFrame:
@@ -359,7 +408,7 @@ def closed_sessions(spark: SparkSession, source: str, lake: Lake, files_per_batc
     lateness delay after the session's end.  State is one row per open session.
     """
     out = (
-        _session_events(spark, source, files_per_batch)
+        _session_events(on_time(read_stream(spark, source, "clickstream", files_per_batch)))
         .groupBy("user_id", F.session_window("second", SESSION_GAP).alias("w"))
         .agg(*_span())
         .select("user_id", F.col("first_ts").alias("session_start"), F.col("last_ts").alias("session_end"), "events")
