@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.operators import drift as D
+from tillflow.operators import drift_sketches as S
 from tillflow.operators.churn import FEATURES
 from tillflow.plans.churn import append_drift
 from tillflow.plans.medallion import valid_order_lines
@@ -63,30 +64,28 @@ def read_history(lake: Lake) -> DataFrame:
     return lake.read("monitoring", "drift_history").select("run_ts", "job", "feature", "psi")
 
 
-def amount_values(raw: RawSource) -> DataFrame:
-    """Long (job, feature, side, value): order line total and quantity of valid
-    lines and amount of captured payments, by month of 2025 or 2024 baseline."""
-
-    def side(d):
-        return F.when(F.year(d) == 2024, F.lit("baseline")).when(
-            F.year(d) == 2025, F.date_format(d, "yyyy-MM")
-        )
-
+def daily_amounts(raw: RawSource) -> DataFrame:
+    """Long (job, feature, day, value): order line total and quantity of valid
+    lines and amount of captured payments."""
     lines = valid_order_lines(raw).select(
-        side(F.col("event_date")).alias("side"),
+        F.col("event_date").alias("day"),
         F.col("total").cast("double").alias("amount"),
         F.col("quantity").cast("double").alias("quantity"),
     )
-    orders = lines.unpivot(["side"], ["amount", "quantity"], "feature", "value").withColumn(
-        "job", F.lit("purchases")
-    )
+    orders = lines.unpivot(["day"], ["amount", "quantity"], "feature", "value").withColumn("job", F.lit("purchases"))
     pays = raw.payments.where(F.col("status") == "captured").select(
-        side(F.to_date("paid_at_local")).alias("side"),
+        F.to_date("paid_at_local").alias("day"),
         F.lit("amount").alias("feature"),
         F.col("amount").cast("double").alias("value"),
         F.lit("payments").alias("job"),
     )
-    return orders.unionByName(pays).where(F.col("side").isNotNull())
+    return orders.unionByName(pays)
+
+
+def amount_values(raw: RawSource) -> DataFrame:
+    """Amounts of 2024 as ``side`` baseline and of 2025 by month."""
+    side = F.when(F.year("day") == 2024, F.lit("baseline")).when(F.year("day") == 2025, F.date_format("day", "yyyy-MM"))
+    return daily_amounts(raw).withColumn("side", side).where(F.col("side").isNotNull()).drop("day")
 
 
 MONTHS_2025 = [f"2025-{m:02d}" for m in range(1, 13)]
@@ -126,3 +125,31 @@ def drift_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.drift_alerts(drift_history(spark, data_dir), ALERT_AT)
+
+
+def sketch_amounts(lake: Lake, raw: RawSource, first: dt.date, end: dt.date) -> int:
+    """Store the sketches of the months from ``first`` to before ``end``, replacing those
+    that are there; returns how many.  Only rows of these days are read."""
+    days = daily_amounts(raw).where((F.col("day") >= F.lit(first)) & (F.col("day") < F.lit(end)))
+    monthly = S.value_sketches(days.withColumn("month", F.date_format("day", "yyyy-MM")), ["month", "job", "feature"])
+    return lake.write_batch(monthly, "monitoring", "amount_sketches", ["month"])
+
+
+def score_months(lake: Lake, baseline: tuple[str, str], months: tuple[str, str]) -> DataFrame:
+    """Drift of each stored month in the range ``months`` against all of the range
+    ``baseline`` (first and last month, as yyyy-MM), from stored sketches alone."""
+    stored = lake.read("monitoring", "amount_sketches").withColumn("month", F.date_format("month", "yyyy-MM"))
+    history, recent = (stored.where(F.col("month").between(*span)) for span in (baseline, months))
+    return S.sketched_psi(history.drop("month"), recent, ["job", "feature"])
+
+
+def drift_from_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drift of each month of 2025 against 2024 from monthly quantile sketches.
+
+    The sketches of 2024 are stored first, then those of 2025, as a monthly job would
+    add them.  Scores differ from those of ``drift_history`` by the sketches' error."""
+    lake = lake_for(spark, data_dir, "drift_sketches")
+    raw = RawSource(spark, data_dir)
+    for year in (2024, 2025):
+        sketch_amounts(lake, raw, dt.date(year, 1, 1), dt.date(year + 1, 1, 1))
+    return score_months(lake, ("2024-01", "2024-12"), ("2025-01", "2025-12"))
