@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions import clean_code
@@ -77,6 +77,14 @@ def normalize_currency(lines: DataFrame, rates: DataFrame) -> DataFrame:
     )
 
 
+def off_list_price() -> Column:
+    """Whether a line's unit price in US dollars is ten or more times off ``list_price``;
+    false where it cannot be judged.  Returns count by their absolute amount."""
+    quantity, price = (F.when(F.col(c) > 0, F.col(c)) for c in ("quantity", "list_price"))
+    ratio = F.abs("total_usd") / quantity / price
+    return F.coalesce((ratio >= 10) | (ratio <= 0.1), F.lit(False))
+
+
 # ----------------------------------------------------------------- time zones
 def zone_names(spark: SparkSession) -> DataFrame:
     """Region names of the standard time-zone database (a few hundred rows)."""
@@ -257,3 +265,24 @@ DEFAULT_RULES = (
     Rule("non_empty", "clickstream"),
     Rule("non_empty", "payments"),
 )
+
+
+# ------------------------------------------------------------- source volumes
+def volume_alerts(daily: DataFrame) -> DataFrame:
+    """Days on which a source delivered under half or over twice its usual rows.
+
+    ``daily`` has ``source``, ``day`` and ``rows``; days without rows between a source's
+    first and last count as 0.  ``expected`` is the median of the same weekday in the four
+    weeks before, so rows start with a source's 29th day.
+    """
+    span = daily.groupBy("source").agg(F.explode(F.sequence(F.min("day"), F.max("day"))).alias("day"))
+    full = span.join(daily, ["source", "day"], "left").withColumn("rows", F.coalesce("rows", F.lit(0)))
+    by_day = Window.partitionBy("source").orderBy("day")
+    weeks = F.sort_array(F.array(*[F.lag("rows", 7 * k).over(by_day) for k in range(1, 5)]))
+    return (
+        full.withColumns({"_weeks": weeks, "_no": F.row_number().over(by_day)})
+        .where("_no > 28")
+        .withColumn("expected", (F.col("_weeks")[1] + F.col("_weeks")[2]) / 2)
+        .withColumn("alert", (F.col("rows") < F.col("expected") / 2) | (F.col("rows") > F.col("expected") * 2))
+        .select("source", "day", "rows", "expected", "alert")
+    )

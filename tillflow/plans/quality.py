@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.functions import utc_date
 from tillflow.operators import quality as Q
 from tillflow.operators.cleaning import dim_customer, dim_product
 from tillflow.operators.sessions import click_sessions
@@ -164,3 +167,19 @@ def daily_sales_usd(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(F.col("reason") == Q.UNKNOWN_CURRENCY).alias("unconverted_lines"),
         )
     )
+
+
+def source_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows delivered per day by orders, payments and clicks against the usual number for
+    the weekday, to find missing or doubled loads."""
+    raw = RawSource(spark, data_dir)
+    days = {
+        "purchases": F.col("event_date"),
+        "payments": utc_date("received_at"),
+        "clickstream": utc_date("received_ts"),
+    }
+    counts = [
+        raw.table(name).groupBy(day.alias("day")).agg(F.count(F.lit(1)).alias("rows")).withColumn("source", F.lit(name))
+        for name, day in days.items()
+    ]
+    return Q.volume_alerts(reduce(DataFrame.unionByName, counts))
