@@ -239,6 +239,10 @@ def test_streams_resume_and_equal_batch(spark, sf0001):
     con = duck(sf0001)
     assert_same_rows(spark_rows(jobs.read_dedup(lake)), duck_rows(con, reference_sql("on_time_unique_clicks")))
     assert_same_rows(spark_rows(jobs.read_hourly_traffic(lake)), duck_rows(con, reference_sql("hourly_event_counts")))
+    done = jobs.read_finished_hours(lake)
+    last = jobs.read_hourly_traffic(lake).agg(F.max("window_start")).first()[0]
+    finished = jobs.read_hourly_traffic(lake).where(F.col("window_start") < F.lit(last - dt.timedelta(hours=1)))
+    assert done.exceptAll(finished).count() == 0 and finished.exceptAll(done).count() == 0
     assert_same_rows(spark_rows(jobs.read_sessions(lake)), duck_rows(con, reference_sql("on_time_sessions")))
     assert_same_rows(spark_rows(jobs.read_closed_sessions(lake)), duck_rows(con, reference_sql("closed_sessions")))
     ingested = jobs.read_click_ingest(lake).drop("_ingest_ts", "_source_file")
@@ -257,6 +261,28 @@ def test_payment_upserts_replay_safely(spark, sf0001):
     assert first.exceptAll(again).count() == 0 and again.exceptAll(first).count() == 0
 
 
+def test_payment_merge_rewrites_touched_months_and_survives_a_stop(spark, sf0001):
+    lake = fresh_lake(spark)
+    payments = RawSource(spark, sf0001).payments
+    merge = jobs.payment_merge(lake)
+    ids = payments.select("payment_id").distinct().count()
+    late = F.col("payment_id") % 2 == 0
+    merge(payments.where(~late), 0)
+    files = set(lake.read("silver", "payments").inputFiles())
+    first = payments.where(late).orderBy("payment_id").limit(1)
+    merge(first, 1)
+    changed = files - set(lake.read("silver", "payments").inputFiles())
+    assert len({os.path.dirname(f) for f in changed}) == 1
+    # A stop after the old months were removed, before the new ones were in place.
+    merge(payments.where(late), 2)
+    table = lake.batch_dir("silver", "payments")
+    lake.read("silver", "payments").limit(0).write.mode("overwrite").parquet(table)
+    merge(payments.where(late), 2)
+    touched = payments.where(late).select(F.date_format("paid_at_local", "yyyy-MM")).distinct().count()
+    assert touched == payments.select(F.date_format("paid_at_local", "yyyy-MM")).distinct().count()
+    assert jobs.read_payments(lake).count() == jobs.read_payments(lake).select("payment_id").distinct().count() == ids
+
+
 def test_cutoff_features_ignore_later_lines(spark, sf0001):
     valid = medallion.valid_order_lines(RawSource(spark, sf0001))
     cutoff = dt.date(2025, 7, 1)

@@ -21,6 +21,7 @@ that no on-time event can precede any more, and stream from there (see
 from __future__ import annotations
 
 import contextlib
+import datetime as dt
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -242,6 +243,7 @@ def _hour_rows(df: DataFrame) -> DataFrame:
         utc_hour("event_ts").alias("window_start"),
         clean_event_type("event_type").alias("event_type"),
         F.coalesce((F.col("is_bot") == F.lit(False)).cast("long"), F.lit(0)).alias("_human"),
+        F.least("event_ts", "received_ts").alias("_seen"),
     )
 
 
@@ -255,6 +257,26 @@ def _summed(counts: DataFrame) -> DataFrame:
     )
 
 
+def finish_hours(lake: Lake, batch_id: int, latest: dt.datetime) -> None:
+    """Append the hours that no on-time event can change after one at ``latest``.
+
+    Each hour is appended once, with its counts, to ``gold.hourly_traffic_finished``."""
+    name = "hourly_traffic_finished"
+    end = F.lit(latest) - F.expr(f"INTERVAL {LATE_SECONDS + 3600} SECONDS")
+    counts = read_batches(lake, "gold", "hourly_traffic").where(F.col("_batch") <= batch_id)
+    hours = counts.where(F.col("window_start") <= end)
+    if lake.exists("gold", name):
+        earlier = read_batches(lake, "gold", name).where(F.col("_batch") < batch_id)
+        before = earlier.agg(F.max("window_start")).first()[0]
+        if before is not None:
+            hours = hours.where(F.col("window_start") > F.lit(before))
+    batch_sink(lake, "gold", name)(_summed(hours).where("events > 0"), batch_id)
+
+
+def read_finished_hours(lake: Lake) -> DataFrame:
+    return read_batches(lake, "gold", "hourly_traffic_finished").drop("_batch")
+
+
 def hourly_sink(lake: Lake):
     """``foreachBatch`` writer keeping hourly counts exact under re-emitted events.
 
@@ -271,7 +293,9 @@ def hourly_sink(lake: Lake):
     def write(batch: DataFrame, batch_id: int) -> None:
         cur = _hour_rows(batch).persist()
         try:
-            span = cur.agg(F.min("event_ts").alias("lo"), F.max("event_ts").alias("hi")).collect()[0]
+            span = cur.agg(
+                F.min("event_ts").alias("lo"), F.max("event_ts").alias("hi"), F.max("_seen").alias("seen")
+            ).first()
             if span["lo"] is None:
                 return
             plus = _event_counts(cur)
@@ -288,7 +312,7 @@ def hourly_sink(lake: Lake):
                     (-F.col("_human")).alias("human_events"),
                 )
                 deltas = plus.unionByName(minus)
-            for df, path in ((cur, events_path), (_summed(deltas), counts_path)):
+            for df, path in ((cur.drop("_seen"), events_path), (_summed(deltas), counts_path)):
                 (
                     df.withColumn("_batch", F.lit(batch_id).cast("long"))
                     .write.mode("overwrite")
@@ -296,6 +320,7 @@ def hourly_sink(lake: Lake):
                     .partitionBy("_batch")
                     .parquet(path)
                 )
+            finish_hours(lake, batch_id, span["seen"])
         finally:
             cur.unpersist()
 
@@ -446,19 +471,53 @@ def read_daily_sales_stream(lake: Lake) -> DataFrame:
 
 
 # -------------------------------------------------------------- payment upsert
+def payment_merge(lake: Lake):
+    """``foreachBatch`` writer that merges payments into ``silver.payments`` by id.
+
+    The table is partitioned by the month of payment, on which copies of a payment
+    agree, and only the months that arriving rows fall in are rewritten.  They are written
+    aside first: a merge that stopped while it replaced the months is finished from
+    there, so no stored payment can be lost, and merging rows twice changes nothing.
+    """
+    spark = lake.spark
+    aside = f"{lake.root}/_streams/payments/merging"
+
+    def merged(batch: DataFrame, batch_id: int) -> DataFrame:
+        rows = batch.withColumn("paid_month", F.date_format("paid_at_local", "yyyy-MM"))
+        months = [r.paid_month for r in rows.select("paid_month").distinct().collect()]
+        if lake.exists("silver", "payments"):
+            stored = lake.read("silver", "payments").withColumn("paid_month", F.date_format("paid_at_local", "yyyy-MM"))
+            rows = rows.unionByName(stored.where(F.col("paid_month").isin(months)))
+        return latest_per_key(rows, ["payment_id"], [F.col("received_at").desc()]).withColumn("_batch", F.lit(batch_id))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
+        whole = lake._exists(f"{aside}/_SUCCESS")
+        if not whole or spark.read.parquet(aside).first()["_batch"] != batch_id:
+            merged(batch, batch_id).write.mode("overwrite").parquet(aside)
+        lake.write_batch(spark.read.parquet(aside).drop("_batch"), "silver", "payments", ["paid_month"])
+
+    return write
+
+
 def payment_upsert(spark: SparkSession, source: str, lake: Lake, files_per_batch: int | None = None,
                    once: bool = True) -> StreamingQuery:
-    """Merge arriving payment rows into silver payments keyed by payment_id.
+    """Merge arriving payment rows into silver payments, however late they come.
 
-    Late rows are merged whenever they come.  Each micro-batch lands in its
-    own partition (a replay rewrites it) and the table reads as the last
-    received row per payment_id.
-    """
-    pays = read_stream(spark, source, "payments", files_per_batch)
-    return start_batches(pays, lake, "silver", "payments_upserts", mode="append", once=once)
+    A known payment_id takes the row received last; see :func:`payment_merge`."""
+    writer = (
+        read_stream(spark, source, "payments", files_per_batch)
+        .writeStream.foreachBatch(payment_merge(lake))
+        .option("checkpointLocation", checkpoint_of(lake, "payments"))
+    )
+    if once:
+        writer = writer.trigger(availableNow=True)
+    query = writer.start()
+    if once:
+        run_to_end(query)
+    return query
 
 
 def read_payments(lake: Lake) -> DataFrame:
-    rows = read_batches(lake, "silver", "payments_upserts")
-    cols = [f.name for f in SCHEMAS["payments"].fields]
-    return latest_per_key(rows, ["payment_id"], [F.col("received_at").desc(), F.col("_batch").desc()]).select(*cols)
+    return lake.read("silver", "payments").select(*[f.name for f in SCHEMAS["payments"].fields])
