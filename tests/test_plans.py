@@ -52,3 +52,11 @@ def test_funnel_and_quality_report_share_reads(spark, sf0001):
     # One read for the whole funnel; per table one read for all rules on single rows.
     assert len(re.findall(r"^\(\d+\) Scan parquet", plan(analytics.purchase_funnel(spark, sf0001)), re.M)) == 1
     assert len(re.findall(r"^\(\d+\) Scan parquet", plan(quality.dq_report(spark, sf0001)), re.M)) <= 16
+
+
+def test_cohorts_read_order_lines_once(spark, sf0001):
+    text = plan(analytics.cohort_retention(spark, sf0001))
+    assert len(re.findall(r"^\(\d+\) Scan parquet", text, re.M)) == 2  # lines and customers
+    # Lines are combined by customer and year before they move.
+    exchanges = re.findall(r"\) Exchange\nInput \[\d+\]: \[([^\]]*)\]", text)
+    assert exchanges and not any("event_date" in columns for columns in exchanges)

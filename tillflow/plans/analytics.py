@@ -91,24 +91,44 @@ def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------- cohorts
-def cohort_retention_of(valid: DataFrame) -> DataFrame:
-    """Active customers and share of cohort by first-order month and months since."""
-    first = valid.groupBy("customer_id").agg(F.trunc(F.min("event_date"), "month").alias("cohort_month"))
-    active_months = valid.select("customer_id", F.trunc("event_date", "month").alias("_m")).distinct()
-    active = (
-        active_months.join(first, "customer_id")
-        .withColumn("months_since", F.months_between("_m", "cohort_month").cast("int"))
-        .groupBy("cohort_month", "months_since")
-        .agg(F.count(F.lit(1)).alias("active_customers"))
-    )
-    sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
-    return active.join(sizes, "cohort_month").withColumn(
+def ordering_years(lines: DataFrame) -> DataFrame:
+    """One row per customer and year of their order lines: the first day with a line,
+    and the months with lines as bits 1 to 12 of ``months`` (bit 0: no date)."""
+    month_bit = F.expr("shiftleft(1, coalesce(month(event_date), 0))")
+    return lines.groupBy("customer_id", F.year("event_date").alias("year")).agg(
+        F.min("event_date").alias("first_date"), F.bit_or(month_bit).alias("months")
+    )
+
+
+def cohort_retention_of(years: DataFrame) -> DataFrame:
+    """Active customers and share of cohort by first-order month and months since,
+    from :func:`ordering_years` of the valid lines."""
+    first_date = F.min("first_date").over(Window.partitionBy("customer_id"))
+    counts = (
+        years.withColumn("cohort_month", F.trunc(first_date, "month"))
+        .where(F.col("cohort_month").isNotNull())
+        .groupBy("cohort_month", "year")
+        .agg(*[F.count_if(F.getbit("months", F.lit(m)) == 1).alias(f"_m{m}") for m in range(13)])
+    )
+
+    def row(m: int) -> F.Column:
+        month = F.make_date("year", F.lit(m), F.lit(1)) if m else F.lit(None).cast("date")
+        since = F.months_between(month, "cohort_month").cast("int")
+        return F.struct(since.alias("months_since"), F.col(f"_m{m}").alias("active_customers"))
+
+    active = counts.select("cohort_month", F.inline(F.array(*[row(m) for m in range(13)]))).where("active_customers > 0")
+    # All customers of a cohort are active in its first month.
+    started = F.when(F.col("months_since") == 0, F.col("active_customers"))
+    return active.withColumn("cohort_size", F.max(started).over(Window.partitionBy("cohort_month"))).withColumn(
         "retention", F.col("active_customers") / F.col("cohort_size")
     )
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cohort_retention_of(valid_order_lines(RawSource(spark, data_dir)))
+    """Lines are summed up by customer and year before the split, which looks only at
+    the customer, so that no task has to sort whole order lines."""
+    raw = RawSource(spark, data_dir)
+    return cohort_retention_of(valid_order_lines(raw, ordering_years(raw.purchases)))
 
 
 # ----------------------------------------------------------------------- fraud
