@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ from tillflow.operators.sessions import click_sessions
 from tillflow.plans.medallion import AS_OF, LOAD_TS, ingest_bronze, layer_inventory, read_bronze
 from tillflow.sources.lake import Lake, lake_for
 from tillflow.sources.raw import RAW_TABLES, RawSource
+from tillflow.sources.together import run_together
 
 TABLES = {
     "bronze": list(RAW_TABLES),
@@ -150,7 +152,13 @@ class DailyRun:
         self.lake.publish(named_customers(rfm, self.lake.read("silver", "dim_customer")), "gold", "customer_360", batch=self.batch)
 
 
-STAGES = ("bronze", "dim_customer", "dim_product", "order_split", "click_sessions", "daily_sales", "customer_360")
+# Stages in one group need nothing of each other and run at the same time.
+STAGE_GROUPS = (
+    ("bronze",),
+    ("dim_customer", "dim_product", "order_split", "click_sessions"),
+    ("daily_sales", "customer_360"),
+)
+STAGES = tuple(stage for group in STAGE_GROUPS for stage in group)
 
 
 def run_daily(
@@ -162,8 +170,8 @@ def run_daily(
     records itself in the run log.  Started again with the same batch id and raw
     files, the run skips finished stages, so a stop at any point followed by a restart
     ends with the same tables as an uninterrupted run.  Run one batch at a time on a
-    lake; that is left to the job scheduler.  ``stop_after`` ends the run after the
-    named stage (used to exercise restarts).
+    lake; that is left to the job scheduler.  ``stop_after`` leaves out the stages after
+    the named one in ``STAGES`` (used to exercise restarts).
     """
     log = RunLog(lake, batch, raw.signature())
     started = log.done("started")
@@ -171,16 +179,21 @@ def run_daily(
         started = {"rebuild": lake.has_batch("bronze", RAW_TABLES[0], "_ingest_batch", batch)}
         log.mark("started", started)
     run = DailyRun(raw, lake, batch, run_ts, as_of, started["rebuild"])
-    for stage in STAGES:
-        if log.done(stage) is None:
-            getattr(run, stage)()
-            log.mark(stage, {})
-        if stage == stop_after:
-            break
-    counts = [
-        (layer, name, lake.read(layer, name).count())
-        for layer, names in TABLES.items() for name in names if lake.exists(layer, name)
-    ]
+    wanted = STAGES if stop_after is None else STAGES[: STAGES.index(stop_after) + 1]
+
+    def finish(stage: str) -> None:
+        getattr(run, stage)()
+        log.mark(stage, {})
+
+    for group in STAGE_GROUPS:
+        left = [stage for stage in group if stage in wanted and log.done(stage) is None]
+        run_together(lake.spark, [partial(finish, stage) for stage in left])
+
+    def counted(layer: str, name: str) -> tuple[str, str, int]:
+        return layer, name, lake.read(layer, name).count()
+
+    tables = [(layer, name) for layer, names in TABLES.items() for name in names if lake.exists(layer, name)]
+    counts = run_together(lake.spark, [partial(counted, *table) for table in tables])
     return lake.spark.createDataFrame(counts, "layer string, table_name string, rows bigint")
 
 
